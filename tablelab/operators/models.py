@@ -135,7 +135,8 @@ def _label_std(train: DataFrame, label: str) -> float:
 
 
 def fit(train: DataFrame, label: str, numeric: list[str], categorical: list[str], model: str,
-        seed: int = 0, weight: str | None = None, scale: bool | None = None, **params) -> FittedModel:
+        seed: int = 0, weight: str | None = None, scale: bool | None = None, prep: Prep | None = None,
+        **params) -> FittedModel:
     """Fit one of the model families on prepared features.
 
     ``model`` is one of: logistic (L2, strength C), ridge (alpha), lasso
@@ -144,7 +145,8 @@ def fit(train: DataFrame, label: str, numeric: list[str], categorical: list[str]
     """
     task = params.pop("task", "classification")
     linear = model in ("logistic", "ridge", "lasso", "poisson", "svm")
-    prep = fit_prep(train, numeric, categorical, scale=linear if scale is None else scale)
+    if prep is None:
+        prep = fit_prep(train, numeric, categorical, scale=linear if scale is None else scale)
     x = apply_prep(prep, train.filter(F.col(label).isNotNull()))
     x = x.withColumn("label", F.col(label).cast("double"))
     n = x.count()
@@ -175,9 +177,13 @@ def fit(train: DataFrame, label: str, numeric: list[str], categorical: list[str]
         cls = RandomForestClassifier if task == "classification" else RandomForestRegressor
         est = cls(numTrees=params.get("numTrees", 100), maxDepth=params.get("maxDepth", 5), seed=seed)
     elif model == "boosted":
-        cls = GBTClassifier if task == "classification" else GBTRegressor
-        est = cls(maxIter=params.get("maxIter", 50), maxDepth=params.get("maxDepth", 4),
-                  stepSize=params.get("stepSize", 0.1), seed=seed)
+        if task == "classification":
+            est = GBTClassifier(maxIter=params.get("maxIter", 50), maxDepth=params.get("maxDepth", 4),
+                                stepSize=params.get("stepSize", 0.1), seed=seed)
+        else:
+            est = GBTRegressor(maxIter=params.get("maxIter", 50), maxDepth=params.get("maxDepth", 4),
+                               stepSize=params.get("stepSize", 0.1), seed=seed,
+                               lossType=params.get("lossType", "squared"))
     elif model == "svm":
         est = LinearSVC(regParam=params.get("regParam", 1.0 / n), maxIter=200, standardization=False)
         kind = "svm"
@@ -196,11 +202,16 @@ def fit(train: DataFrame, label: str, numeric: list[str], categorical: list[str]
 
 
 def out_of_fold_scores(train: DataFrame, key: str, label: str, numeric, categorical, model: str,
-                       fold: str, k: int, **params) -> DataFrame:
-    """Scores of each training row from a model fitted on the other folds (key, fold, score)."""
+                       fold: str, k: int, prep: Prep | None = None, **params) -> DataFrame:
+    """Scores of each training row from a model fitted on the other folds (key, score).
+
+    Preparation never looks at labels, so one ``prep`` learned on all training
+    rows may be shared by the fold models without leaking any label.
+    """
     parts = []
     for f in range(k):
-        fitted = fit(train.filter(F.col(fold) != f), label, numeric, categorical, model, **dict(params))
+        fitted = fit(train.filter(F.col(fold) != f), label, numeric, categorical, model, prep=prep,
+                     **dict(params))
         parts.append(fitted.score(train.filter(F.col(fold) == f)).select(key, "score"))
     out = parts[0]
     for p in parts[1:]:
