@@ -112,3 +112,32 @@ def ranking_metrics(recs: DataFrame, truth: DataFrame, user: str, item: str, k:
         (F.coalesce(F.col("__dcg"), F.lit(0.0)) / ideal).alias("ndcg"))
     return per_user.agg(F.count("*").alias("n_users"), F.avg("ap").alias("map_at_k"),
                         F.avg("recall").alias("recall_at_k"), F.avg("ndcg").alias("ndcg_at_k"))
+
+
+def candidate_features(events: DataFrame, candidates: DataFrame, user: str, item: str, ts: str,
+                       as_of: datetime, half_life_days: float = 14.0) -> DataFrame:
+    """Pointwise features of (user, item) candidates from events before ``as_of``:
+    list rank and source, the user's past orders of the item, days since the user's
+    last order of it, the user's total orders and the item's decayed popularity."""
+    before = events.filter((F.col(ts) < utc_ts(as_of)) & F.col(item).isNotNull())
+    ui = before.groupBy(user, item).agg(F.count("*").alias("user_item_orders"), F.max(ts).alias("__last"))
+    u = before.groupBy(user).agg(F.count("*").alias("user_orders"))
+    pop = decayed_popularity(before, item, ts, as_of, half_life_days)
+    c = candidates.join(ui, [user, item], "left").join(u, user, "left").join(pop, item, "left")
+    days_since = (epoch_seconds(utc_ts(as_of)) - epoch_seconds("__last")) / F.lit(86400.0)
+    return (c.withColumn("user_item_orders", F.coalesce("user_item_orders", F.lit(0)).cast("double"))
+            .withColumn("days_since_item", F.coalesce(days_since, F.lit(365.0)))
+            .withColumn("user_orders", F.coalesce("user_orders", F.lit(0)).cast("double"))
+            .withColumn("popularity", F.coalesce("popularity", F.lit(0.0)))
+            .withColumn("is_recent", (F.col("source") == "recent").cast("double"))
+            .withColumn("list_rank", F.col("rank").cast("double"))
+            .drop("__last"))
+
+
+CANDIDATE_FEATURES = ["list_rank", "is_recent", "user_item_orders", "days_since_item", "user_orders", "popularity"]
+
+
+def purchased_in(events: DataFrame, user: str, item: str, ts: str, start: datetime, end: datetime) -> DataFrame:
+    """Distinct (user, item) pairs with an event in [start, end)."""
+    return events.filter((F.col(ts) >= utc_ts(start)) & (F.col(ts) < utc_ts(end)) & F.col(item).isNotNull()) \
+        .select(user, item).distinct()

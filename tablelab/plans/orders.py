@@ -246,3 +246,42 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     o = _interactions(spark, data_dir)
     recs = ranking.popular_recent_candidates(o, "account_id", "sku", "order_at", AUGUST)
     return ranking.ranking_metrics(recs, _august_truth(o), "account_id", "sku", 20)
+
+
+def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's August candidates re-ordered by a learned model of purchase.
+
+    Training examples are the candidate lists as of 2022-07-01 labelled by July
+    purchases; the fitted boosted-tree model then scores the lists as of
+    2022-08-01. Ranks follow the score, ties by sku.
+    """
+    from tablelab.operators import models
+    from tablelab.operators.errors import top_k
+    o = _interactions(spark, data_dir)
+    july = datetime(2022, 7, 1, tzinfo=timezone.utc)
+    feats = ranking.CANDIDATE_FEATURES
+    train = ranking.candidate_features(
+        o, ranking.popular_recent_candidates(o, "account_id", "sku", "order_at", july),
+        "account_id", "sku", "order_at", july)
+    bought = ranking.purchased_in(o, "account_id", "sku", "order_at", july, AUGUST).withColumn("bought", F.lit(1))
+    train = train.join(bought, ["account_id", "sku"], "left").withColumn("bought", F.coalesce("bought", F.lit(0)))
+    fitted = models.fit(train, "bought", feats, [], "boosted", task="classification", maxIter=30, maxDepth=3)
+    aug = ranking.candidate_features(
+        o, ranking.popular_recent_candidates(o, "account_id", "sku", "order_at", AUGUST),
+        "account_id", "sku", "order_at", AUGUST)
+    scored = fitted.score(aug)
+    return top_k(scored, ["account_id"], [F.col("score").desc(), F.col("sku")], 20, "new_rank").select(
+        "account_id", F.col("new_rank").cast("int").alias("rank"), "sku", "score", "source",
+        F.col("rank").alias("list_rank"))
+
+
+def ingest_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into a current-orders table (newest arrival per order wins) and
+    set aside orders whose newest version has no order time."""
+    from tablelab.session import new_folder
+    from tablelab.sources.feed import merge_feed_batch, quarantined_orders
+    feed = read_table(spark, data_dir, "account_orders")
+    folder = new_folder(spark, "current_orders")
+    current = merge_feed_batch(spark, feed, f"{folder}/table")
+    quarantined_orders(spark, f"{folder}/table").write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return current

@@ -325,3 +325,11 @@ def fourier_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly (order 2) and yearly (order 1) sine and cosine terms per calendar day."""
     days = read_table(spark, data_dir, "calendar_days").select("day").distinct()
     return timeseries.fourier_terms(days, "day", [("week", 7.0, 2), ("year", 365.25, 1)])
+
+
+def account_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families of accounts linked by equal store code or equal normalised name."""
+    from tablelab.operators.families import connected_families, normalise_name
+    a = accounts(spark, data_dir)
+    return connected_families(a, "account_id", {
+        "store": F.col("store_code"), "name": normalise_name(F.col("account_name"))})
