@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablelab.functions.columns import lower_is_better
 
@@ -142,7 +143,7 @@ def validate_missions(missions: DataFrame) -> DataFrame:
         F.coalesce(F.col("model_seed"), F.lit(0)).cast("bigint").alias("model_seed"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def shortest_decimal_text(x: pd.Series) -> pd.Series:
     """The shortest decimal text that reads back to the same double, without an exponent."""
     return x.map(lambda v: None if pd.isna(v) else np.format_float_positional(float(v), trim="-"))
