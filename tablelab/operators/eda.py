@@ -77,7 +77,7 @@ def binned_long(df: DataFrame, numeric: list[str], categorical: list[str], keep:
             b = F.when(x.isNotNull(), F.lit(1))
         else:
             w = (hi - lo) / bins
-            b = F.least(F.floor((x - F.lit(lo)) / F.lit(w)) + 1, F.lit(bins))
+            b = F.when(x.isNotNull(), F.least(F.floor((x - F.lit(lo)) / F.lit(w)) + 1, F.lit(bins)))
         parts.append(F.struct(F.lit(c).alias("feature"), b.cast("string").alias("x")))
     for c in categorical:
         parts.append(F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("x")))

@@ -96,7 +96,7 @@ def classification_breakdown(preds: DataFrame, by: list[str], segment_cols: list
 
 def score_histogram(preds: DataFrame, by: list[str], bins: int = 10, label="label", score="score") -> DataFrame:
     """Counts in ``bins`` equal-width buckets on [0, 1] per group and class; 1.0 is in the last."""
-    bucket = F.least(F.floor(F.col(score) * bins) + 1, F.lit(bins)).cast("int")
+    bucket = F.when(F.col(score).isNotNull(), F.least(F.floor(F.col(score) * bins) + 1, F.lit(bins))).cast("int")
     return (preds.filter(F.col(score).isNotNull()).withColumn("bucket", bucket)
             .groupBy(*by, label, "bucket").agg(F.count("*").alias("n")))
 
@@ -135,7 +135,7 @@ def residual_histogram(preds: DataFrame, by: list[str], bins: int = 10,
     bounds = r.groupBy(*by).agg(F.min("__r").alias("__min"), F.max("__r").alias("__max"))
     j = null_safe_join(r, bounds, by)
     w = (F.col("__max") - F.col("__min")) / bins
-    bucket = F.when(F.col("__max") == F.col("__min"), F.lit(1)).otherwise(
+    bucket = F.when(F.col("__r").isNull(), F.lit(None)).when(F.col("__max") == F.col("__min"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("__r") - F.col("__min")) / w) + 1, F.lit(bins))).cast("int")
     j = j.withColumn("bucket", bucket)
     agg = j.groupBy(*by, "bucket").agg(F.count("*").alias("n"), F.first("__min").alias("__min"),

@@ -192,7 +192,7 @@ def bin_numeric(train: DataFrame, df: DataFrame, col: str, bins: int = 10) -> Da
         width = F.when(x.isNotNull(), F.lit(1))
     else:
         w = (hi - lo) / bins
-        width = F.least(F.greatest(F.floor((x - F.lit(lo)) / F.lit(w)) + 1, F.lit(1)), F.lit(bins))
+        width = F.when(x.isNotNull(), F.least(F.greatest(F.floor((x - F.lit(lo)) / F.lit(w)) + 1, F.lit(1)), F.lit(bins)))
     passed = [F.when(x >= F.lit(edges[(col, f"e{i}")]), 1).otherwise(0)
               for i in range(1, bins) if edges.get((col, f"e{i}")) is not None]
     qbin = F.when(x.isNotNull(), 1 + sum(passed[1:], passed[0]) if passed else F.lit(1))
@@ -220,7 +220,7 @@ def handle_outliers(train: DataFrame, df: DataFrame, col: str, action: str = "cl
     if action == "drop":
         return out.filter(~F.coalesce(F.col("is_outlier"), F.lit(False))).drop("is_outlier")
     if action == "clip":
-        out = out.withColumn(f"clipped_{col}", F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))
+        out = out.withColumn(f"clipped_{col}", F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(lo)), F.lit(hi))))
     return out
 
 

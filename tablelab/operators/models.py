@@ -126,7 +126,7 @@ class FittedModel:
                                                 "margin", *self.prep.feature_columns)
         p = p.drop("features", *self.prep.feature_columns)
         if self.log_target:
-            p = p.withColumn("prediction", F.greatest(F.expm1("prediction"), F.lit(0.0)))
+            p = p.withColumn("prediction", F.when(F.col("prediction").isNotNull(), F.greatest(F.expm1("prediction"), F.lit(0.0))))
         return p
 
 

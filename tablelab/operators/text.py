@@ -64,7 +64,7 @@ def fit_text_classifier(train: DataFrame, text: str, label: str, categorical: li
 def prepare_text_rows(df: DataFrame, text: str, numeric: list[str], label: str | None = None) -> DataFrame:
     out = df.withColumn("__terms", terms(F.col(text)))
     for c in numeric:
-        out = out.withColumn(f"__{c}_log", F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))))
+        out = out.withColumn(f"__{c}_log", F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))))
     if label:
         out = out.withColumn("__label", F.col(label).cast("double"))
     return out

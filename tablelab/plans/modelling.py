@@ -102,7 +102,7 @@ def residual_model(spark: SparkSession, data_dir: str) -> DataFrame:
     first = models.fit(train, SPEND, SPEND_NUMERIC, [], "ridge", task="regression", alpha=1.0)
     tr = first.score(train).withColumn("__resid", F.col(SPEND) - F.col("prediction")).drop("prediction")
     lo, hi = features.iqr_bounds(tr, "__resid", 1.5)
-    tr = tr.withColumn("__resid", F.least(F.greatest(F.col("__resid"), F.lit(lo)), F.lit(hi)))
+    tr = tr.withColumn("__resid", F.when(F.col("__resid").isNotNull(), F.least(F.greatest(F.col("__resid"), F.lit(lo)), F.lit(hi))))
     second = models.fit(tr, "__resid", SPEND_NUMERIC, CATEGORICAL, "boosted", task="regression",
                         maxIter=20, maxDepth=3, stepSize=0.1)
     te = first.score(test).withColumnRenamed("prediction", "first_prediction")

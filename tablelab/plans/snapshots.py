@@ -333,3 +333,283 @@ def account_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     a = accounts(spark, data_dir)
     return connected_families(a, "account_id", {
         "store": F.col("store_code"), "name": normalise_name(F.col("account_name"))})
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each job returns, used by the test suite.
+
+_TRAIN = "snapshot_at < TIMESTAMPTZ '2022-06-01 00:00:00+00'"
+
+
+def _nn(c: str) -> str:
+    """NaN as NULL for a numeric column, in DuckDB."""
+    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+def _seeded_hash_sql(seed: str, *keys: str) -> str:
+    parts = " || ':' || ".join([f"'{seed}'"] + [f"CAST({k} AS VARCHAR)" for k in keys])
+    return f"CAST(('0x' || substr(md5({parts}), 1, 8)) AS BIGINT)"
+
+
+GROUP_STATS_SQL = f"""
+SELECT segment, region, count(*) AS n_rows, count(s) AS n_values, avg(s) AS mean, stddev_samp(s) AS std,
+  min(s) AS min, quantile_cont(s, 0.5) AS median, max(s) AS max
+FROM (SELECT segment, region, {_nn('spend_90d')} AS s FROM account_snapshots) GROUP BY ALL
+"""
+
+CONDITIONAL_DISTRIBUTION_SQL = """
+SELECT segment, channel_mix, n, n / sum(n) OVER (PARTITION BY segment) AS share
+FROM (SELECT segment, channel_mix, count(*) AS n FROM account_snapshots GROUP BY segment, channel_mix)
+"""
+
+CROSSTAB_SQL = """
+SELECT segment, churned, grouping(segment) = 1 AS is_total_a, grouping(churned) = 1 AS is_total_b, count(*) AS n
+FROM account_snapshots WHERE churned IS NOT NULL GROUP BY CUBE (segment, churned)
+"""
+
+MATH_TRANSFORMS_SQL = f"""
+SELECT snapshot_id, CASE WHEN x > 0 THEN ln(x) END AS log_spend, CASE WHEN x > -1 THEN ln(1 + x) END AS log1p_spend,
+  CASE WHEN x >= 0 THEN sqrt(x) END AS sqrt_spend
+FROM (SELECT snapshot_id, {_nn('spend_90d')} AS x FROM account_snapshots)
+"""
+
+INTERACTION_TERMS_SQL = """
+SELECT snapshot_id, orders_90d * support_tickets AS orders_x_tickets,
+  CASE WHEN orders_90d <> 0 THEN spend_90d / orders_90d END AS spend_per_order,
+  distinct_skus - orders_90d AS sku_minus_orders, segment || '|' || region AS segment_region
+FROM account_snapshots
+"""
+
+MISSING_INDICATORS_SQL = """
+SELECT snapshot_id,
+  CASE WHEN spend_90d IS NULL OR isnan(spend_90d) THEN 1 ELSE 0 END AS spend_90d_missing,
+  CASE WHEN avg_basket IS NULL OR isnan(avg_basket) THEN 1 ELSE 0 END AS avg_basket_missing,
+  CASE WHEN days_since_last_order IS NULL THEN 1 ELSE 0 END AS days_since_last_order_missing,
+  CASE WHEN segment IS NULL THEN 1 ELSE 0 END AS segment_missing,
+  CASE WHEN region IS NULL THEN 1 ELSE 0 END AS region_missing
+FROM account_snapshots
+"""
+
+CLASS_DISTRIBUTION_SQL = """
+WITH c AS (SELECT churned, count(*) AS n FROM account_snapshots WHERE churned IS NOT NULL GROUP BY churned)
+SELECT churned, n, CASE WHEN (SELECT count(*) FROM c) >= 2
+  THEN (SELECT max(n) FROM c)::DOUBLE / (SELECT min(n) FROM c) ELSE 1.0 END AS imbalance_ratio
+FROM c
+"""
+
+STANDARD_SCALE_SQL = f"""
+WITH v AS (SELECT snapshot_id, snapshot_at, {_nn('orders_90d')} AS o, {_nn('spend_90d')} AS s,
+             {_nn('tenure_days')} AS t, {_nn('discount_share')} AS d FROM account_snapshots),
+m AS (SELECT avg(o) AS mo, stddev_pop(o) AS so, avg(s) AS ms, stddev_pop(s) AS ss, avg(t) AS mt,
+        stddev_pop(t) AS st, avg(d) AS md, stddev_pop(d) AS sd FROM v WHERE {_TRAIN})
+SELECT snapshot_id,
+  (o - mo) / CASE WHEN coalesce(so, 0) = 0 THEN 1 ELSE so END AS orders_90d,
+  (s - ms) / CASE WHEN coalesce(ss, 0) = 0 THEN 1 ELSE ss END AS spend_90d,
+  (t - mt) / CASE WHEN coalesce(st, 0) = 0 THEN 1 ELSE st END AS tenure_days,
+  (d - md) / CASE WHEN coalesce(sd, 0) = 0 THEN 1 ELSE sd END AS discount_share
+FROM v, m
+"""
+
+ROBUST_SCALE_SQL = f"""
+WITH v AS (SELECT snapshot_id, snapshot_at, {_nn('orders_90d')} AS o, {_nn('spend_90d')} AS s,
+             {_nn('tenure_days')} AS t FROM account_snapshots),
+q AS (SELECT quantile_cont(o, 0.5) AS mo, quantile_cont(o, 0.75) - quantile_cont(o, 0.25) AS io,
+        quantile_cont(s, 0.5) AS ms, quantile_cont(s, 0.75) - quantile_cont(s, 0.25) AS is_,
+        quantile_cont(t, 0.5) AS mt, quantile_cont(t, 0.75) - quantile_cont(t, 0.25) AS it
+      FROM v WHERE {_TRAIN})
+SELECT snapshot_id,
+  (o - mo) / CASE WHEN coalesce(io, 0) = 0 THEN 1 ELSE io END AS orders_90d,
+  (s - ms) / CASE WHEN coalesce(is_, 0) = 0 THEN 1 ELSE is_ END AS spend_90d,
+  (t - mt) / CASE WHEN coalesce(it, 0) = 0 THEN 1 ELSE it END AS tenure_days
+FROM v, q
+"""
+
+IMPUTE_COLUMNS_SQL = f"""
+WITH t AS (SELECT * FROM account_snapshots WHERE {_TRAIN}),
+q AS (SELECT quantile_cont({_nn('spend_90d')}, 0.5) AS ms, quantile_cont({_nn('avg_basket')}, 0.5) AS ma,
+        quantile_cont({_nn('days_since_last_order')}, 0.5) AS md FROM t),
+sg AS (SELECT segment AS v FROM t WHERE segment IS NOT NULL GROUP BY segment ORDER BY count(*) DESC, segment LIMIT 1),
+rg AS (SELECT region AS v FROM t WHERE region IS NOT NULL GROUP BY region ORDER BY count(*) DESC, region LIMIT 1)
+SELECT snapshot_id, coalesce({_nn('spend_90d')}, ms) AS spend_90d, coalesce({_nn('avg_basket')}, ma) AS avg_basket,
+  coalesce({_nn('days_since_last_order')}, md) AS days_since_last_order,
+  coalesce(segment, (SELECT v FROM sg)) AS segment, coalesce(region, (SELECT v FROM rg)) AS region
+FROM account_snapshots, q
+"""
+
+ORDINAL_ENCODE_SQL = f"""
+WITH t AS (SELECT * FROM account_snapshots WHERE {_TRAIN}),
+a AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code
+      FROM (SELECT DISTINCT segment AS v FROM t WHERE segment IS NOT NULL)),
+b AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code
+      FROM (SELECT DISTINCT channel_mix AS v FROM t WHERE channel_mix IS NOT NULL)),
+c AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code
+      FROM (SELECT DISTINCT region AS v FROM t WHERE region IS NOT NULL))
+SELECT s.snapshot_id,
+  CASE WHEN s.segment IS NULL THEN NULL ELSE coalesce(a.code, -1) END AS segment_code,
+  CASE WHEN s.channel_mix IS NULL THEN NULL ELSE coalesce(b.code, -1) END AS channel_mix_code,
+  CASE WHEN s.region IS NULL THEN NULL ELSE coalesce(c.code, -1) END AS region_code
+FROM account_snapshots s LEFT JOIN a ON a.v = s.segment LEFT JOIN b ON b.v = s.channel_mix
+LEFT JOIN c ON c.v = s.region
+"""
+
+CATEGORY_PAIR_STATS_SQL = f"""
+WITH t AS (SELECT * FROM account_snapshots WHERE {_TRAIN} AND segment IS NOT NULL AND region IS NOT NULL),
+p AS (SELECT segment, region, count(*) AS pair_count FROM t GROUP BY ALL),
+g AS (SELECT segment, sum(pair_count) AS n, count(*) AS k FROM p GROUP BY segment)
+SELECT s.snapshot_id,
+  CASE WHEN s.segment IS NULL OR s.region IS NULL THEN NULL ELSE coalesce(p.pair_count, 0) END AS pair_count,
+  CASE WHEN s.segment IS NULL OR s.region IS NULL THEN NULL
+       ELSE coalesce(coalesce(p.pair_count, 0) / g.n, 0.0) END AS pair_share,
+  CASE WHEN s.segment IS NULL OR s.region IS NULL THEN NULL ELSE coalesce(g.k, 0) END AS regions_per_segment
+FROM account_snapshots s LEFT JOIN p ON p.segment = s.segment AND p.region = s.region
+LEFT JOIN g ON g.segment = s.segment
+"""
+
+TARGET_ENCODE_SQL = f"""
+WITH l AS (SELECT snapshot_id, segment, region, churned::DOUBLE AS y, snapshot_id % 5 AS fold,
+             {_TRAIN} AS is_train FROM account_snapshots WHERE churned IS NOT NULL),
+t AS (SELECT * FROM l WHERE is_train),
+g AS (SELECT sum(y) AS S, count(*) AS N FROM t),
+f AS (SELECT fold, sum(y) AS Sf, count(*) AS Nf FROM t GROUP BY fold),
+sv AS (SELECT segment AS v, sum(y) AS s, count(*) AS n FROM t WHERE segment IS NOT NULL GROUP BY 1),
+svf AS (SELECT segment AS v, fold, sum(y) AS s, count(*) AS n FROM t WHERE segment IS NOT NULL GROUP BY 1, 2),
+rv AS (SELECT region AS v, sum(y) AS s, count(*) AS n FROM t WHERE region IS NOT NULL GROUP BY 1),
+rvf AS (SELECT region AS v, fold, sum(y) AS s, count(*) AS n FROM t WHERE region IS NOT NULL GROUP BY 1, 2),
+pri AS (SELECT l.*, CASE WHEN l.is_train THEN
+          CASE WHEN g.N - coalesce(f.Nf, 0) > 0 THEN (g.S - coalesce(f.Sf, 0)) / (g.N - coalesce(f.Nf, 0)) END
+        ELSE g.S / g.N END AS prior
+        FROM l CROSS JOIN g LEFT JOIN f ON f.fold = l.fold)
+SELECT p.snapshot_id,
+  CASE WHEN p.segment IS NULL THEN p.prior
+       WHEN p.is_train THEN CASE WHEN coalesce(sv.n, 0) - coalesce(svf.n, 0) = 0 THEN p.prior
+            ELSE (coalesce(sv.s, 0) - coalesce(svf.s, 0) + 10 * p.prior) / (coalesce(sv.n, 0) - coalesce(svf.n, 0) + 10) END
+       ELSE CASE WHEN sv.n IS NULL THEN p.prior ELSE (sv.s + 10 * p.prior) / (sv.n + 10) END END AS segment_te,
+  CASE WHEN p.region IS NULL THEN p.prior
+       WHEN p.is_train THEN CASE WHEN coalesce(rv.n, 0) - coalesce(rvf.n, 0) = 0 THEN p.prior
+            ELSE (coalesce(rv.s, 0) - coalesce(rvf.s, 0) + 10 * p.prior) / (coalesce(rv.n, 0) - coalesce(rvf.n, 0) + 10) END
+       ELSE CASE WHEN rv.n IS NULL THEN p.prior ELSE (rv.s + 10 * p.prior) / (rv.n + 10) END END AS region_te
+FROM pri p LEFT JOIN sv ON sv.v = p.segment LEFT JOIN svf ON svf.v = p.segment AND svf.fold = p.fold
+LEFT JOIN rv ON rv.v = p.region LEFT JOIN rvf ON rvf.v = p.region AND rvf.fold = p.fold
+"""
+
+TARGET_HISTORY_SQL = """
+SELECT snapshot_id,
+  count(churned) OVER w AS prior_labels, avg(churned::DOUBLE) OVER w AS prior_churn_rate
+FROM account_snapshots
+WINDOW w AS (PARTITION BY account_id ORDER BY epoch_us(snapshot_at)
+             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH t AS (SELECT snapshot_id, churned FROM account_snapshots WHERE churned IS NOT NULL AND {_TRAIN}),
+c AS (SELECT churned, count(*) AS k FROM t GROUP BY churned)
+SELECT t.snapshot_id, t.churned, (SELECT count(*) FROM t)::DOUBLE / (2 * c.k) AS weight
+FROM t JOIN c USING (churned)
+"""
+
+VALIDATE_FEATURE_SQL = f"""
+WITH l AS (SELECT CASE WHEN {_TRAIN} THEN 'train' ELSE 'test' END AS split,
+             CASE WHEN orders_90d <> 0 THEN {_nn('spend_90d')} / orders_90d END AS f, churned::DOUBLE AS y
+           FROM account_snapshots WHERE churned IS NOT NULL),
+a AS (SELECT split, avg(CASE WHEN f IS NOT NULL THEN 1.0 ELSE 0.0 END) AS coverage, count(DISTINCT f) AS n_unique,
+        CASE WHEN regr_sxx(y, f) > 0 AND regr_syy(y, f) > 0
+             THEN abs(regr_sxy(y, f) / sqrt(regr_sxx(y, f) * regr_syy(y, f))) END AS association
+      FROM l GROUP BY split)
+SELECT split, coverage, n_unique, association, coalesce(association > 0.95, false) AS leak FROM a
+"""
+
+MUTUAL_INFORMATION_SQL = f"""
+WITH l AS (SELECT {_nn('orders_90d')} AS o, {_nn('spend_90d')} AS s, {_nn('tenure_days')} AS t,
+             segment, region, churned AS y FROM account_snapshots WHERE churned IS NOT NULL),
+b AS (SELECT min(o) AS lo_o, max(o) AS hi_o, min(s) AS lo_s, max(s) AS hi_s, min(t) AS lo_t, max(t) AS hi_t FROM l),
+long AS (
+  SELECT 'orders_90d' AS feature, CAST(CASE WHEN o IS NULL THEN NULL WHEN hi_o = lo_o THEN 1
+           ELSE least(floor((o - lo_o) / ((hi_o - lo_o) / 10)) + 1, 10) END AS BIGINT)::VARCHAR AS x, y FROM l, b
+  UNION ALL
+  SELECT 'spend_90d', CAST(CASE WHEN s IS NULL THEN NULL WHEN hi_s = lo_s THEN 1
+           ELSE least(floor((s - lo_s) / ((hi_s - lo_s) / 10)) + 1, 10) END AS BIGINT)::VARCHAR, y FROM l, b
+  UNION ALL
+  SELECT 'tenure_days', CAST(CASE WHEN t IS NULL THEN NULL WHEN hi_t = lo_t THEN 1
+           ELSE least(floor((t - lo_t) / ((hi_t - lo_t) / 10)) + 1, 10) END AS BIGINT)::VARCHAR, y FROM l, b
+  UNION ALL SELECT 'segment', segment, y FROM l
+  UNION ALL SELECT 'region', region, y FROM l),
+j AS (SELECT feature, x, y, count(*)::DOUBLE AS nxy FROM long GROUP BY ALL),
+m AS (SELECT *, sum(nxy) OVER (PARTITION BY feature, x) AS nx, sum(nxy) OVER (PARTITION BY feature, y) AS ny,
+        sum(nxy) OVER (PARTITION BY feature) AS n FROM j)
+SELECT feature, sum((nxy / n) * ln(nxy * n / (nx * ny))) AS mutual_information FROM m GROUP BY feature
+"""
+
+SPEND_TARGET_STATS_SQL = f"""
+WITH v AS (SELECT y FROM (SELECT {_nn('next_month_spend')} AS y FROM account_snapshots) WHERE y IS NOT NULL),
+a AS (SELECT count(*) AS n, min(y) AS min, max(y) AS max, avg(y) AS mean, quantile_cont(y, 0.5) AS median,
+        stddev_samp(y) AS std, quantile_cont(y, 0.25) AS q25, quantile_cont(y, 0.75) AS q75,
+        CASE WHEN count(*) < 3 THEN NULL WHEN min(y) = max(y) THEN 0.0 ELSE skewness(y) END AS skewness,
+        CASE WHEN count(*) < 4 THEN NULL WHEN min(y) = max(y) THEN 0.0 ELSE kurtosis(y) END AS kurtosis,
+        avg(CASE WHEN y = 0 THEN 1.0 ELSE 0.0 END) AS pct_zeros,
+        avg(CASE WHEN y < 0 THEN 1.0 ELSE 0.0 END) AS pct_negative FROM v)
+SELECT *, coalesce(abs(skewness) > 1.5, false) AS is_heavy_skew FROM a
+"""
+
+BIN_NUMERIC_SQL = f"""
+WITH t AS (SELECT {_nn('tenure_days')} AS x FROM account_snapshots WHERE {_TRAIN}),
+e AS (SELECT min(x) AS lo, max(x) AS hi,
+        quantile_cont(x, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges FROM t)
+SELECT snapshot_id,
+  CAST(CASE WHEN x IS NULL THEN NULL WHEN hi = lo THEN 1
+       ELSE least(greatest(floor((x - lo) / ((hi - lo) / 10)) + 1, 1), 10) END AS INTEGER) AS width_bin,
+  CAST(CASE WHEN x IS NULL THEN NULL ELSE 1 + len(list_filter(edges, lambda q: x >= q)) END AS INTEGER) AS quantile_bin
+FROM (SELECT snapshot_id, {_nn('tenure_days')} AS x FROM account_snapshots), e
+"""
+
+TIME_SPLIT_SQL = """
+SELECT snapshot_id, snapshot_at,
+  CASE WHEN snapshot_at < TIMESTAMPTZ '2022-06-30 23:59:59+00' THEN 'train' ELSE 'test' END AS split
+FROM account_snapshots
+"""
+
+FOURIER_TERMS_SQL = """
+WITH d AS (SELECT DISTINCT day, CAST(day - DATE '1970-01-01' AS DOUBLE) AS t FROM calendar_days)
+SELECT day, sin(2 * pi() * t / 7) AS week_sin_1, cos(2 * pi() * t / 7) AS week_cos_1,
+  sin(2 * pi() * 2 * t / 7) AS week_sin_2, cos(2 * pi() * 2 * t / 7) AS week_cos_2,
+  sin(2 * pi() * t / 365.25) AS year_sin_1, cos(2 * pi() * t / 365.25) AS year_cos_1
+FROM d
+"""
+
+WALK_FORWARD_FOLDS_SQL = """
+WITH m AS (SELECT DISTINCT date_trunc('month', snapshot_at) AS month FROM account_snapshots),
+i AS (SELECT month, row_number() OVER (ORDER BY month) AS k, count(*) OVER () AS K FROM m),
+r AS (SELECT s.snapshot_id, i.k, i.K FROM account_snapshots s JOIN i ON date_trunc('month', s.snapshot_at) = i.month),
+f AS (SELECT range AS fold FROM range(1, (SELECT max(K) FROM i)))
+SELECT CAST(f.fold AS INTEGER) AS fold, r.snapshot_id, CASE WHEN r.k <= f.fold THEN 'train' ELSE 'test' END AS role
+FROM r JOIN f ON r.k <= f.fold + 1
+"""
+
+DOWNSAMPLE_NEGATIVES_SQL = f"""
+SELECT snapshot_id, churned, CASE WHEN churned = 1 THEN 1.0 ELSE 10.0 END AS weight
+FROM account_snapshots
+WHERE churned IS NOT NULL AND (churned = 1 OR {_seeded_hash_sql('7:neg', 'snapshot_id')} / 4294967296.0 < 0.1)
+"""
+
+RANDOM_SPLIT_SQL = f"""
+WITH l AS (SELECT snapshot_id FROM account_snapshots WHERE churned IS NOT NULL)
+SELECT snapshot_id, CASE WHEN row_number() OVER (ORDER BY {_seeded_hash_sql('42:split', 'snapshot_id')}, snapshot_id)
+  <= ceil(0.2 * (SELECT count(*) FROM l)) THEN 'test' ELSE 'train' END AS split
+FROM l
+"""
+
+KFOLD_ASSIGN_SQL = f"""
+WITH l AS (SELECT snapshot_id, churned, r.range AS rep FROM account_snapshots, range(0, 2) r
+           WHERE churned IS NOT NULL)
+SELECT snapshot_id, CAST(rep AS INTEGER) AS repeat,
+  CAST((row_number() OVER (PARTITION BY rep, churned ORDER BY {_seeded_hash_sql('42:fold', 'rep', 'snapshot_id')},
+       snapshot_id) - 1) % 5 AS INTEGER) AS fold
+FROM l
+"""
+
+LEAKAGE_SCAN_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, p AS pearson, coalesce(p > 0.95, false) AS leak FROM (
+  SELECT CASE WHEN regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+    THEN abs(regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x))) END AS p
+  FROM (SELECT {_nn(c)} AS x, churned::DOUBLE AS y FROM account_snapshots WHERE churned IS NOT NULL))"""
+    for c in ["account_id", "orders_90d", "spend_90d", "avg_basket", "days_since_last_order", "distinct_skus",
+              "tenure_days", "support_tickets", "discount_share", "price_list", "winback_offer", "next_month_spend"])
