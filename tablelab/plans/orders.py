@@ -285,3 +285,245 @@ def ingest_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     current = merge_feed_batch(spark, feed, f"{folder}/table")
     quarantined_orders(spark, f"{folder}/table").write.mode("overwrite").parquet(f"{folder}/quarantine")
     return current
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each job returns, used by the test suite.
+
+
+def _utc_day(c: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor(epoch_us({c}) / 86400000000) AS INTEGER))"
+
+
+_CURRENT = """cur AS (
+  SELECT order_id, account_id, order_at, ingested_at, sku, quantity,
+         CASE WHEN lower(CAST(amount AS VARCHAR)) = 'nan' THEN NULL ELSE amount END AS amount, channel, promo_code, note
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn FROM account_orders)
+  WHERE rn = 1 AND order_at IS NOT NULL)"""
+
+_TRAIN_ORDERS = "order_at < TIMESTAMPTZ '2022-07-01 00:00:00+00'"
+_AUG = "TIMESTAMPTZ '2022-08-01 00:00:00+00'"
+
+TOP_SKUS_SQL = f"""
+WITH {_CURRENT},
+c AS (SELECT lower(trim(channel)) AS channel, sku, count(*) AS n_orders FROM cur WHERE sku IS NOT NULL GROUP BY ALL)
+SELECT * FROM (SELECT channel, CAST(row_number() OVER (PARTITION BY channel ORDER BY n_orders DESC, sku) AS INTEGER)
+  AS rank, sku, n_orders FROM c) WHERE rank <= 10
+"""
+
+DATETIME_PARTS_SQL = f"""
+WITH {_CURRENT}, d AS (SELECT order_id, order_at, {_utc_day('order_at')} AS d FROM cur)
+SELECT order_id, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+  CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day, CAST(isodow(d) - 1 AS INTEGER) AS weekday,
+  CAST(floor((epoch_us(order_at) % 86400000000) / 3600000000) AS INTEGER) AS hour,
+  CAST(last_day(d) - d AS INTEGER) AS days_to_month_end
+FROM d
+"""
+
+GROUP_RELATIVE_SQL = f"""
+WITH {_CURRENT},
+s AS (SELECT account_id, avg(amount) AS m, quantile_cont(amount, 0.5) AS med, stddev_samp(amount) AS sd
+      FROM cur WHERE {_TRAIN_ORDERS} GROUP BY account_id)
+SELECT order_id, account_id, CASE WHEN m <> 0 THEN amount / m END AS ratio_to_mean, amount - med AS diff_to_median,
+  CASE WHEN sd <> 0 THEN (amount - m) / sd END AS zscore
+FROM cur LEFT JOIN s USING (account_id)
+"""
+
+TIME_POSITION_SQL = f"""
+WITH {_CURRENT}
+SELECT order_id, account_id, row_number() OVER w AS position,
+  (epoch_us(order_at) - min(epoch_us(order_at)) OVER (PARTITION BY account_id)) / 1e6 AS seconds_since_first,
+  (epoch_us(order_at) - lag(epoch_us(order_at)) OVER w) / 1e6 AS seconds_since_previous
+FROM cur WINDOW w AS (PARTITION BY account_id ORDER BY order_at, order_id)
+"""
+
+ORDER_SESSIONS_SQL = f"""
+WITH {_CURRENT},
+g AS (SELECT order_id, account_id, order_at,
+        CASE WHEN lag(order_at) OVER w IS NULL
+               OR (epoch_us(order_at) - lag(epoch_us(order_at)) OVER w) / 1e6 > 1800 THEN 1 ELSE 0 END AS s
+      FROM cur WINDOW w AS (PARTITION BY account_id ORDER BY order_at, order_id))
+SELECT order_id, account_id, order_at,
+  sum(s) OVER (PARTITION BY account_id ORDER BY order_at, order_id ROWS UNBOUNDED PRECEDING) AS session_no
+FROM g
+"""
+
+FREQUENCY_ENCODE_SQL = f"""
+WITH {_CURRENT},
+c AS (SELECT sku, count(*) AS k FROM cur WHERE {_TRAIN_ORDERS} AND sku IS NOT NULL GROUP BY sku),
+t AS (SELECT count(sku) AS n FROM cur WHERE {_TRAIN_ORDERS})
+SELECT order_id, cur.sku, CASE WHEN cur.sku IS NULL THEN NULL ELSE coalesce(c.k, 0) END AS sku_count,
+  CASE WHEN cur.sku IS NULL THEN NULL ELSE coalesce(c.k, 0)::DOUBLE / t.n END AS sku_share
+FROM cur LEFT JOIN c ON c.sku = cur.sku, t
+"""
+
+HANDLE_OUTLIERS_SQL = f"""
+WITH {_CURRENT},
+q AS (SELECT quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3 FROM cur WHERE {_TRAIN_ORDERS}),
+b AS (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT order_id, amount, CASE WHEN amount IS NULL THEN NULL ELSE least(greatest(amount, lo), hi) END AS clipped_amount,
+  CASE WHEN amount IS NULL THEN NULL ELSE amount < lo OR amount > hi END AS is_outlier
+FROM cur, b
+"""
+
+WITHIN_GROUP_DISTRIBUTION_SQL = f"""
+WITH {_CURRENT}
+SELECT channel, count(amount) AS n, quantile_cont(amount, 0.25) AS q25, quantile_cont(amount, 0.5) AS q50,
+  quantile_cont(amount, 0.75) AS q75, quantile_cont(amount, 0.75) - quantile_cont(amount, 0.25) AS iqr,
+  var_samp(amount) AS variance
+FROM cur GROUP BY channel
+"""
+
+LATE_ORDER_REPORT_SQL = f"""
+WITH f AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at) AS rn FROM account_orders)
+  WHERE rn = 1 AND order_at IS NOT NULL),
+d AS (SELECT {_utc_day('order_at')} AS day, channel, (epoch_us(ingested_at) - epoch_us(order_at)) / 1e6 AS delay FROM f)
+SELECT day, channel, count(*) AS n_orders, count(*) FILTER (WHERE delay > 259200) AS n_late,
+  max(delay) AS max_delay_seconds
+FROM d GROUP BY ALL
+"""
+
+CALENDAR_COVARIATES_SQL = f"""
+WITH {_CURRENT}, o AS (SELECT order_id, order_at, {_utc_day('order_at')} AS day FROM cur),
+m AS (SELECT o.order_id, o.day, c.is_holiday, c.promo_weight,
+        row_number() OVER (PARTITION BY o.order_id ORDER BY c.published_at DESC) AS rn
+      FROM o LEFT JOIN calendar_days c ON c.day = o.day AND c.published_at <= o.order_at)
+SELECT order_id, day, is_holiday, promo_weight FROM m WHERE rn = 1
+"""
+
+HIERARCHICAL_AGGREGATES_SQL = f"""
+WITH {_CURRENT}, j AS (SELECT a.region, a.segment, cur.account_id, cur.amount FROM cur JOIN accounts a USING (account_id))
+SELECT CAST(3 - bit_count(grouping(region, segment, account_id)) AS INTEGER) AS level, region, segment, account_id,
+  count(*) AS n_orders, sum(amount) AS total_amount, avg(amount) AS mean_amount
+FROM j GROUP BY ROLLUP (region, segment, account_id)
+"""
+
+_PANEL = f"""daily AS (SELECT account_id, {_utc_day('order_at')} AS day, count(*) AS n_orders,
+                    sum(coalesce(amount, 0.0)) AS amount FROM cur GROUP BY ALL),
+first AS (SELECT account_id, min(day) AS d0 FROM daily GROUP BY account_id),
+cal AS (SELECT account_id, CAST(unnest(generate_series(d0, DATE '2022-08-31', INTERVAL 1 DAY)) AS DATE) AS day
+        FROM first WHERE d0 <= DATE '2022-08-31'),
+panel AS (SELECT cal.account_id, cal.day, coalesce(daily.n_orders, 0) AS n_orders,
+            coalesce(daily.amount, 0.0) AS amount FROM cal LEFT JOIN daily USING (account_id, day))"""
+
+DAILY_ORDER_PANEL_SQL = f"""
+WITH {_CURRENT}, {_PANEL}
+SELECT account_id, day, n_orders, amount FROM panel
+"""
+
+LAG_FEATURES_SQL = f"""
+WITH {_CURRENT}, {_PANEL}
+SELECT p.account_id, p.day, a.n_orders AS lag_1, b.n_orders AS lag_7, c.n_orders AS lag_28
+FROM panel p LEFT JOIN panel a ON a.account_id = p.account_id AND a.day = p.day - 1
+LEFT JOIN panel b ON b.account_id = p.account_id AND b.day = p.day - 7
+LEFT JOIN panel c ON c.account_id = p.account_id AND c.day = p.day - 28
+"""
+
+ROLLING_FEATURES_SQL = f"""
+WITH {_CURRENT}, {_PANEL}
+SELECT account_id, day,
+  avg(n_orders) OVER w7 AS mean_7, stddev_samp(n_orders) OVER w7 AS std_7, min(n_orders) OVER w7 AS min_7,
+  max(n_orders) OVER w7 AS max_7, avg(n_orders) OVER w28 AS mean_28, stddev_samp(n_orders) OVER w28 AS std_28,
+  min(n_orders) OVER w28 AS min_28, max(n_orders) OVER w28 AS max_28
+FROM panel
+WINDOW w7 AS (PARTITION BY account_id ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING),
+       w28 AS (PARTITION BY account_id ORDER BY day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+"""
+
+HORIZON_TARGETS_SQL = f"""
+WITH {_CURRENT}, {_PANEL}, h AS (SELECT unnest([1, 7, 14]) AS horizon)
+SELECT p.account_id, p.day AS origin, CAST(h.horizon AS INTEGER) AS horizon, p.n_orders AS origin_orders,
+  t.n_orders AS target
+FROM panel p CROSS JOIN h JOIN panel t ON t.account_id = p.account_id AND t.day = p.day + h.horizon
+"""
+
+REMAINING_ORDER_DAYS_SQL = f"""
+WITH {_CURRENT}, d AS (SELECT DISTINCT account_id, {_utc_day('order_at')} AS day FROM cur),
+past AS (SELECT account_id, count(*) AS past_order_days FROM d WHERE day < DATE '2022-08-01' GROUP BY account_id),
+cal AS (SELECT account_id, past_order_days,
+          CAST(unnest(generate_series(DATE '2022-08-01', DATE '2022-08-31', INTERVAL 1 DAY)) AS DATE) AS day FROM past)
+SELECT c.account_id, c.day,
+  (SELECT count(*) FROM d WHERE d.account_id = c.account_id AND d.day >= c.day AND d.day <= DATE '2022-08-31')
+    AS remaining_order_days,
+  (SELECT count(*) FROM d WHERE d.account_id = c.account_id AND d.day >= DATE '2022-08-01' AND d.day < c.day)
+    AS order_days_so_far,
+  c.past_order_days
+FROM cal c
+"""
+
+GROUP_AGGREGATES_SQL = f"""
+WITH {_CURRENT},
+s AS (SELECT account_id, count(*) AS n_orders, avg(amount) AS mean_amount, stddev_samp(amount) AS std_amount,
+        min(amount) AS min_amount, max(amount) AS max_amount
+      FROM cur WHERE order_at < TIMESTAMPTZ '2022-06-01 00:00:00+00' GROUP BY account_id)
+SELECT snapshot_id, a.account_id, coalesce(s.n_orders, 0) AS n_orders, mean_amount, std_amount, min_amount, max_amount
+FROM account_snapshots a LEFT JOIN s USING (account_id)
+"""
+
+TIME_GROUP_SPLIT_SQL = f"""
+WITH {_CURRENT},
+h AS (SELECT *, CAST(('0x' || substr(md5('42:accounts:' || CAST(account_id AS VARCHAR)), 1, 8)) AS BIGINT)
+        / 4294967296.0 < 0.2 AS held FROM cur)
+SELECT order_id, account_id, order_at,
+  CASE WHEN held AND order_at >= TIMESTAMPTZ '2022-07-01 00:00:00+00' THEN 'test' WHEN held THEN 'excluded'
+       ELSE 'train' END AS split
+FROM h
+"""
+
+COVISITATION_SQL = f"""
+WITH {_CURRENT},
+b AS (SELECT DISTINCT account_id, {_utc_day('order_at')} AS day, sku FROM cur WHERE sku IS NOT NULL),
+ok AS (SELECT account_id, day FROM b GROUP BY ALL HAVING count(*) <= 30),
+bb AS (SELECT b.* FROM b JOIN ok USING (account_id, day)),
+p AS (SELECT x.sku, y.sku AS partner, count(*) AS n_baskets FROM bb x JOIN bb y
+        ON x.account_id = y.account_id AND x.day = y.day AND x.sku <> y.sku GROUP BY ALL)
+SELECT * FROM (SELECT sku, CAST(row_number() OVER (PARTITION BY sku ORDER BY n_baskets DESC, partner) AS INTEGER)
+  AS rank, partner, n_baskets FROM p) WHERE rank <= 10
+"""
+
+_CANDIDATES = f"""before AS (SELECT * FROM cur WHERE order_at < {_AUG} AND sku IS NOT NULL),
+last AS (SELECT account_id, sku, max(order_at) AS t FROM before GROUP BY ALL),
+recent AS (SELECT * FROM (SELECT account_id, sku, row_number() OVER (PARTITION BY account_id ORDER BY t DESC, sku) AS rank
+           FROM last) WHERE rank <= 5),
+pop AS (SELECT sku, sum(pow(0.5, ((epoch_us({_AUG}) - epoch_us(order_at)) / 1e6 / 86400.0) / 14.0)) AS popularity
+        FROM before GROUP BY sku),
+nrec AS (SELECT account_id, count(*) AS k FROM recent GROUP BY account_id),
+popc AS (SELECT n.account_id, p.sku, n.k,
+           row_number() OVER (PARTITION BY n.account_id ORDER BY p.popularity DESC, p.sku) AS r
+         FROM nrec n CROSS JOIN pop p
+         WHERE NOT EXISTS (SELECT 1 FROM recent x WHERE x.account_id = n.account_id AND x.sku = p.sku)),
+cands AS (SELECT account_id, CAST(rank AS INTEGER) AS rank, sku, 'recent' AS source FROM recent
+          UNION ALL SELECT account_id, CAST(r + k AS INTEGER), sku, 'popular' FROM popc WHERE r + k <= 20)"""
+
+POPULAR_RECENT_CANDIDATES_SQL = f"""
+WITH {_CURRENT}, {_CANDIDATES}
+SELECT account_id, rank, sku, source FROM cands
+"""
+
+RANKING_METRICS_SQL = f"""
+WITH {_CURRENT}, {_CANDIDATES},
+truth AS (SELECT DISTINCT account_id, sku FROM cur WHERE order_at >= {_AUG}
+          AND order_at < TIMESTAMPTZ '2022-09-01 00:00:00+00' AND sku IS NOT NULL),
+t AS (SELECT account_id, count(*) AS tn FROM truth GROUP BY account_id),
+h AS (SELECT c.account_id, c.rank, CASE WHEN tr.sku IS NULL THEN 0 ELSE 1 END AS hit, t.tn
+      FROM cands c JOIN t USING (account_id) LEFT JOIN truth tr ON tr.account_id = c.account_id AND tr.sku = c.sku),
+r AS (SELECT *, sum(hit) OVER (PARTITION BY account_id ORDER BY rank ROWS UNBOUNDED PRECEDING) AS hits FROM h),
+u AS (SELECT account_id, any_value(tn) AS tn,
+        coalesce(sum(CASE WHEN hit = 1 THEN hits / rank END), 0) / least(any_value(tn), 20) AS ap,
+        sum(hit) / any_value(tn) AS recall,
+        coalesce(sum(CASE WHEN hit = 1 THEN 1 / log2(rank + 1) END), 0)
+          / (SELECT sum(1 / log2(i + 1)) FROM range(1, least(any_value(tn), 20) + 1) g(i)) AS ndcg
+      FROM r GROUP BY account_id)
+SELECT count(*) AS n_users, avg(ap) AS map_at_k, avg(recall) AS recall_at_k, avg(ndcg) AS ndcg_at_k FROM u
+"""
+
+INGEST_ORDER_FEED_SQL = f"""
+WITH {_CURRENT} SELECT * FROM cur
+"""
+
+ORDER_STREAM_DAILY_SQL = f"""
+WITH {_CURRENT}
+SELECT account_id, {_utc_day('order_at')} AS day, count(*) AS n_orders, sum(amount) AS amount
+FROM cur GROUP BY ALL
+"""

@@ -342,8 +342,12 @@ _TRAIN = "snapshot_at < TIMESTAMPTZ '2022-06-01 00:00:00+00'"
 
 
 def _nn(c: str) -> str:
-    """NaN as NULL for a numeric column, in DuckDB."""
-    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+    """NaN as NULL for a numeric column, in DuckDB.
+
+    The test goes through the text form: DuckDB trusts Parquet min/max
+    statistics, which leave NaN out, and would otherwise fold ``isnan`` away.
+    """
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' THEN NULL ELSE CAST({c} AS DOUBLE) END"
 
 
 def _seeded_hash_sql(seed: str, *keys: str) -> str:
@@ -382,8 +386,8 @@ FROM account_snapshots
 
 MISSING_INDICATORS_SQL = """
 SELECT snapshot_id,
-  CASE WHEN spend_90d IS NULL OR isnan(spend_90d) THEN 1 ELSE 0 END AS spend_90d_missing,
-  CASE WHEN avg_basket IS NULL OR isnan(avg_basket) THEN 1 ELSE 0 END AS avg_basket_missing,
+  CASE WHEN spend_90d IS NULL OR lower(CAST(spend_90d AS VARCHAR)) = 'nan' THEN 1 ELSE 0 END AS spend_90d_missing,
+  CASE WHEN avg_basket IS NULL OR lower(CAST(avg_basket AS VARCHAR)) = 'nan' THEN 1 ELSE 0 END AS avg_basket_missing,
   CASE WHEN days_since_last_order IS NULL THEN 1 ELSE 0 END AS days_since_last_order_missing,
   CASE WHEN segment IS NULL THEN 1 ELSE 0 END AS segment_missing,
   CASE WHEN region IS NULL THEN 1 ELSE 0 END AS region_missing
