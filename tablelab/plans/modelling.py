@@ -19,7 +19,7 @@ from tablelab.session import new_folder
 from tablelab.sources.feed import read_current_orders
 from tablelab.sources.ledger import log_event
 from tablelab.sources.tables import read_table
-from tablelab.functions.columns import utc_ts
+from tablelab.functions.columns import utc_date, utc_ts
 
 TRAIN_END = datetime(2022, 6, 1, tzinfo=timezone.utc)
 KEY = "snapshot_id"
@@ -176,7 +176,7 @@ def batch_score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
                         task="classification", C=1.0)
     scores = fitted.score(d.filter(F.col(CHURN).isNull())).select(
         KEY, "score", F.lit(exp_id).alias("experiment_id"),
-        F.date_format(F.col("snapshot_at"), "yyyy-MM").alias("snapshot_month"))
+        F.date_format(utc_date("snapshot_at"), "yyyy-MM").alias("snapshot_month"))
     folder = new_folder(spark, "scores")
     scores.write.mode("overwrite").partitionBy("snapshot_month").parquet(f"{folder}/table")
     written = spark.read.parquet(f"{folder}/table")

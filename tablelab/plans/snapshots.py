@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.functions.columns import nan_to_null, utc_ts
+from tablelab.functions.columns import nan_to_null, utc_date, utc_ts
 from tablelab.operators import eda, features, profile, splits, timeseries
 from tablelab.sources.tables import read_table
 
@@ -130,7 +130,7 @@ def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanding-window monthly folds: train on earlier months, test on the next."""
     d = snapshots(spark, data_dir).select(KEY, "snapshot_at")
-    month = F.date_trunc("month", F.col("snapshot_at"))
+    month = F.trunc(utc_date("snapshot_at"), "month")
     return splits.walk_forward_folds(d, month).select("fold", KEY, "role")
 
 
@@ -580,9 +580,11 @@ FROM d
 """
 
 WALK_FORWARD_FOLDS_SQL = """
-WITH m AS (SELECT DISTINCT date_trunc('month', snapshot_at) AS month FROM account_snapshots),
+WITH m AS (SELECT DISTINCT date_trunc('month', (DATE '1970-01-01' + CAST(floor(epoch_us(snapshot_at) / 86400000000)
+             AS INTEGER))) AS month FROM account_snapshots),
 i AS (SELECT month, row_number() OVER (ORDER BY month) AS k, count(*) OVER () AS K FROM m),
-r AS (SELECT s.snapshot_id, i.k, i.K FROM account_snapshots s JOIN i ON date_trunc('month', s.snapshot_at) = i.month),
+r AS (SELECT s.snapshot_id, i.k, i.K FROM account_snapshots s JOIN i ON date_trunc('month',
+        (DATE '1970-01-01' + CAST(floor(epoch_us(s.snapshot_at) / 86400000000) AS INTEGER))) = i.month),
 f AS (SELECT range AS fold FROM range(1, (SELECT max(K) FROM i)))
 SELECT CAST(f.fold AS INTEGER) AS fold, r.snapshot_id, CASE WHEN r.k <= f.fold THEN 'train' ELSE 'test' END AS role
 FROM r JOIN f ON r.k <= f.fold + 1
