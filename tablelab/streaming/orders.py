@@ -5,7 +5,9 @@ possibly moving an order to another day, so a plain streaming aggregation
 (which cannot retract) is not enough. The job keeps, per order_id, the
 newest version seen (``applyInPandasWithState``) and emits signed deltas:
 -1 and the old amount for the replaced version, +1 and the new amount for the
-new one. A streaming aggregation sums the deltas per (account, day) in
+new one. Orders are grouped into hash buckets of order_id for the state, so
+one Python call handles a whole bucket's rows with vectorised pandas. A
+streaming aggregation sums the deltas per (account, day) in
 update mode; each micro-batch's changed keys are written under their batch
 id, and readers take the newest batch per key. Amounts are summed as
 integer millionths so retractions cancel exactly. Lateness is unbounded by design, so
@@ -25,39 +27,63 @@ from tablelab.sources.tables import SCHEMAS
 
 # Amounts travel as integer millionths so that retractions cancel exactly.
 AMOUNT_SCALE = 1_000_000
+# Orders are spread over this many state keys; size it so that a key holds tens
+# of thousands of orders at most (about total orders / 10,000).
+DEFAULT_STATE_BUCKETS = 1024
 DELTA_SCHEMA = "account_id long, day_number int, d_orders long, d_units long, d_amount_n long"
-STATE_SCHEMA = "ingested_us long, account_id long, day_number int, units long, has_amount boolean, live boolean"
+STATE_SCHEMA = ("order_ids array<long>, ingested_us array<long>, account_ids array<long>, day_numbers array<int>, "
+                "units array<long>, has_amount array<boolean>, live array<boolean>")
+_STATE_COLS = ["order_id", "ingested_us", "account_id", "day_number", "units", "has_amount", "live"]
 
 
-def _order_deltas(key, batches, state):
-    """Per order_id: compare the newest version in this batch with the stored one."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("ingested_us")
-    newest = pdf.iloc[-1]
-    old = state.get if state.exists else None
-    if old is not None and int(old[0]) >= int(newest["ingested_us"]):
-        return
-    rows = []
-    if old is not None and old[5]:
-        rows.append((int(old[1]), int(old[2]), -1, -int(old[3]), -1 if old[4] else 0))
-    live = not pd.isna(newest["day_number"])
-    has_amount = live and not pd.isna(newest["units"])
-    units = int(newest["units"]) if has_amount else 0
-    day = int(newest["day_number"]) if live else 0
-    if live:
-        rows.append((int(newest["account_id"]), day, 1, units, 1 if has_amount else 0))
-    state.update((int(newest["ingested_us"]), int(newest["account_id"]), day, units, bool(has_amount), bool(live)))
-    if rows:
-        yield pd.DataFrame(rows, columns=["account_id", "day_number", "d_orders", "d_units", "d_amount_n"])
+def _bucket_deltas(key, batches, state):
+    """For one state bucket: merge this micro-batch's newest versions into the stored
+    versions and emit signed deltas for every order whose newest version changed."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf = pdf.sort_values(["order_id", "ingested_us"]).drop_duplicates("order_id", keep="last")
+    if state.exists:
+        old = pd.DataFrame(dict(zip(_STATE_COLS, state.get)))
+    else:
+        old = pd.DataFrame({c: pd.Series(dtype="object") for c in _STATE_COLS})
+    m = pdf.merge(old.rename(columns={c: f"{c}_old" for c in _STATE_COLS if c != "order_id"}),
+                  on="order_id", how="left")
+    newer = m["ingested_us_old"].isna() | (m["ingested_us"] > m["ingested_us_old"].fillna(-1))
+    changed = m[newer]
+    retract = changed[changed["live_old"].fillna(False).astype(bool)]
+    live_new = changed["day_number"].notna()
+    insert = changed[live_new]
+    deltas = pd.concat([
+        pd.DataFrame({"account_id": retract["account_id_old"].astype("int64"),
+                      "day_number": retract["day_number_old"].astype("int32"),
+                      "d_orders": -1, "d_units": -retract["units_old"].astype("int64"),
+                      "d_amount_n": -retract["has_amount_old"].astype(bool).astype("int64")}),
+        pd.DataFrame({"account_id": insert["account_id"].astype("int64"),
+                      "day_number": insert["day_number"].astype("int32"),
+                      "d_orders": 1, "d_units": insert["units"].fillna(0).astype("int64"),
+                      "d_amount_n": insert["units"].notna().astype("int64")}),
+    ], ignore_index=True)
+    fresh = pd.DataFrame({
+        "order_id": changed["order_id"].astype("int64"), "ingested_us": changed["ingested_us"].astype("int64"),
+        "account_id": changed["account_id"].astype("int64"),
+        "day_number": changed["day_number"].fillna(0).astype("int32"),
+        "units": changed["units"].fillna(0).astype("int64"), "has_amount": changed["units"].notna(),
+        "live": live_new})
+    kept = old[~old["order_id"].isin(fresh["order_id"])]
+    new_state = pd.concat([kept, fresh], ignore_index=True)
+    state.update(tuple(new_state[c].tolist() for c in _STATE_COLS))
+    if len(deltas):
+        yield deltas
 
 
-def daily_counts_stream(feed: DataFrame) -> DataFrame:
-    """Streaming (account_id, day, n_orders, amount units, n_amounts) totals from a feed stream."""
+def daily_counts_stream(feed: DataFrame, buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
+    """Streaming (account_id, day_number, n_orders, amount units, n_amounts) totals from a feed stream."""
     rows = feed.select(
         "order_id", "account_id", F.unix_micros("ingested_at").alias("ingested_us"),
         F.unix_date(utc_date("order_at")).alias("day_number"),
-        F.round(nan_to_null("amount") * AMOUNT_SCALE).cast("long").alias("units"))
-    deltas = rows.groupBy("order_id").applyInPandasWithState(
-        _order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        F.round(nan_to_null("amount") * AMOUNT_SCALE).cast("long").alias("units"),
+        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"))
+    deltas = rows.groupBy("bucket").applyInPandasWithState(
+        _bucket_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return deltas.groupBy("account_id", "day_number").agg(
         F.sum("d_orders").alias("n_orders"), F.sum("d_units").alias("units"),
         F.sum("d_amount_n").alias("n_amounts"))
