@@ -111,9 +111,10 @@ class FittedModel:
     calibrator: object = None
     log_target: bool = False
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add ``score`` (probability of class 1) or ``prediction`` to ``df``."""
-        x = apply_prep(self.prep, df)
+    def score(self, df: DataFrame, prepared: bool = False) -> DataFrame:
+        """Add ``score`` (probability of class 1) or ``prediction`` to ``df``
+        (``prepared``: ``df`` already carries the prepared ``features``)."""
+        x = df if prepared else apply_prep(self.prep, df)
         p = self.model.transform(x)
         if self.kind == "classifier":
             return positive_probability(p).drop("features", "rawPrediction", "probability", "prediction",
@@ -136,7 +137,7 @@ def _label_std(train: DataFrame, label: str) -> float:
 
 def fit(train: DataFrame, label: str, numeric: list[str], categorical: list[str], model: str,
         seed: int = 0, weight: str | None = None, scale: bool | None = None, prep: Prep | None = None,
-        **params) -> FittedModel:
+        prepared: DataFrame | None = None, **params) -> FittedModel:
     """Fit one of the model families on prepared features.
 
     ``model`` is one of: logistic (L2, strength C), ridge (alpha), lasso
@@ -147,7 +148,7 @@ def fit(train: DataFrame, label: str, numeric: list[str], categorical: list[str]
     linear = model in ("logistic", "ridge", "lasso", "poisson", "svm")
     if prep is None:
         prep = fit_prep(train, numeric, categorical, scale=linear if scale is None else scale)
-    x = apply_prep(prep, train.filter(F.col(label).isNotNull()))
+    x = prepared if prepared is not None else apply_prep(prep, train.filter(F.col(label).isNotNull()))
     x = x.withColumn("label", F.col(label).cast("double"))
     n = x.count()
     est: Estimator
@@ -208,11 +209,14 @@ def out_of_fold_scores(train: DataFrame, key: str, label: str, numeric, categori
     Preparation never looks at labels, so one ``prep`` learned on all training
     rows may be shared by the fold models without leaking any label.
     """
+    linear = model in ("logistic", "ridge", "lasso", "poisson", "svm")
+    prep = prep or fit_prep(train, numeric, categorical, scale=linear)
+    x_all = apply_prep(prep, train.filter(F.col(label).isNotNull())).persist()
     parts = []
     for f in range(k):
-        fitted = fit(train.filter(F.col(fold) != f), label, numeric, categorical, model, prep=prep,
-                     **dict(params))
-        parts.append(fitted.score(train.filter(F.col(fold) == f)).select(key, "score"))
+        fitted = fit(None, label, numeric, categorical, model, prep=prep,
+                     prepared=x_all.filter(F.col(fold) != f), **dict(params))
+        parts.append(fitted.score(x_all.filter(F.col(fold) == f), prepared=True).select(key, "score"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -141,3 +141,21 @@ def purchased_in(events: DataFrame, user: str, item: str, ts: str, start: dateti
     """Distinct (user, item) pairs with an event in [start, end)."""
     return events.filter((F.col(ts) >= utc_ts(start)) & (F.col(ts) < utc_ts(end)) & F.col(item).isNotNull()) \
         .select(user, item).distinct()
+
+
+def pair_similarity(pairs: DataFrame, vectors: DataFrame, left: str, right: str, key: str,
+                    vector: str) -> DataFrame:
+    """Cosine similarity of given candidate pairs (left, right) of vector ids.
+
+    Two equi-joins attach the vectors, and the dot product and norms are
+    array expressions, so only the listed pairs are ever compared. NULL when a
+    norm is 0 or the lengths differ.
+    """
+    v = vectors.select(F.col(key), F.col(vector).cast("array<double>").alias("__v"))
+    a = pairs.join(v.withColumnRenamed(key, left).withColumnRenamed("__v", "__a"), left)
+    b = a.join(v.withColumnRenamed(key, right).withColumnRenamed("__v", "__b"), right)
+    dot = F.aggregate(F.zip_with("__a", "__b", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    na = F.sqrt(F.aggregate("__a", F.lit(0.0), lambda s, x: s + x * x))
+    nb = F.sqrt(F.aggregate("__b", F.lit(0.0), lambda s, x: s + x * x))
+    same = F.size("__a") == F.size("__b")
+    return b.withColumn("similarity", F.when(same & (na > 0) & (nb > 0), dot / (na * nb))).drop("__a", "__b")

@@ -134,7 +134,7 @@ def stack_models(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _split(spark, data_dir, CHURN)
     train = train.withColumn("__fold", F.pmod(F.col(KEY), F.lit(5)).cast("int"))
     bases = {"lr": ("logistic", {"C": 1.0}), "dt": ("tree", {"maxDepth": 5}),
-             "rf": ("forest", {"numTrees": 50, "seed": 0})}
+             "rf": ("forest", {"numTrees": 20, "seed": 0})}
     prep = models.fit_prep(train, NUMERIC, CATEGORICAL, scale=True)
     oof = train.select(KEY, CHURN)
     scored_test = test.select(KEY, CHURN)

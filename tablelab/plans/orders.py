@@ -30,13 +30,14 @@ def _orders(spark, data_dir, cols):
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct non-null values of every feed column, exact for small counts.
 
-    One HyperLogLog++ pass (1% relative standard error) over all columns;
+    One HyperLogLog++ pass (2% relative standard error, so 95% of estimates
+    fall within 4%) over all columns;
     columns estimated at 100 or fewer values are then counted exactly with a
     second, bounded pass.
     """
     feed = read_table(spark, data_dir, "account_orders")
     cols = feed.columns
-    est = scalar_row(feed.agg(*[F.approx_count_distinct(F.col(c), rsd=0.01).alias(c) for c in cols]))
+    est = scalar_row(feed.agg(*[F.approx_count_distinct(F.col(c), rsd=0.02).alias(c) for c in cols]))
     small = [c for c in cols if (est.get(c) or 0) <= 100]
     exact = {}
     if small:

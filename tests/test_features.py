@@ -122,3 +122,14 @@ def test_tfidf_matches_brute_force(spark):
         exp.update({(d, t): v / norm for t, v in w.items()})
     assert got.keys() == exp.keys()
     assert all(got[k] == pytest.approx(exp[k]) for k in exp)
+
+
+def test_pair_similarity_matches_numpy(spark):
+    from tablelab.operators.ranking import pair_similarity
+    vecs = [(1, [1.0, 0.0, 2.0]), (2, [2.0, 1.0, 0.0]), (3, [0.0, 0.0, 0.0]), (4, [1.0, 1.0])]
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 1), (1, 4)], "a long, b long")
+    got = {(r.a, r.b): r.similarity for r in pair_similarity(
+        pairs, spark.createDataFrame(vecs, "id long, v array<float>"), "a", "b", "id", "v").collect()}
+    exp = 2.0 / (math.sqrt(5) * math.sqrt(5))
+    assert got[(1, 2)] == pytest.approx(exp) and got[(2, 1)] == pytest.approx(exp)
+    assert got[(1, 3)] is None and got[(1, 4)] is None
