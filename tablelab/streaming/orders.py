@@ -49,14 +49,14 @@ def _bucket_deltas(key, batches, state):
                   on="order_id", how="left")
     newer = m["ingested_us_old"].isna() | (m["ingested_us"] > m["ingested_us_old"].fillna(-1))
     changed = m[newer]
-    retract = changed[changed["live_old"].fillna(False).astype(bool)]
+    retract = changed[changed["live_old"].eq(True)]
     live_new = changed["day_number"].notna()
     insert = changed[live_new]
     deltas = pd.concat([
         pd.DataFrame({"account_id": retract["account_id_old"].astype("int64"),
                       "day_number": retract["day_number_old"].astype("int32"),
                       "d_orders": -1, "d_units": -retract["units_old"].astype("int64"),
-                      "d_amount_n": -retract["has_amount_old"].astype(bool).astype("int64")}),
+                      "d_amount_n": -retract["has_amount_old"].eq(True).astype("int64")}),
         pd.DataFrame({"account_id": insert["account_id"].astype("int64"),
                       "day_number": insert["day_number"].astype("int32"),
                       "d_orders": 1, "d_units": insert["units"].fillna(0).astype("int64"),

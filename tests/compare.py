@@ -1,4 +1,4 @@
-"""Compare a Spark result with rows from DuckDB (or any reference) as multisets."""
+"""Compare a Spark result with the rows DuckDB returns for the same question, as multisets."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def _close(a, b, rel, abs_):
 
 
 def assert_same_rows(spark_df, cols, rows, rel=1e-6, abs_=1e-9, sort_cols=None):
-    """Rows equal as multisets on the reference's columns, floats within tolerance."""
+    """Rows equal as multisets on the expected columns, floats within tolerance."""
     got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.select(*cols).collect()]
     exp = [tuple(_norm(x) for x in r) for r in rows]
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"

@@ -1,4 +1,4 @@
-"""Profiling operators on small built tables, including the reference's own fixtures."""
+"""Profiling operators on small built tables with known answers."""
 
 import os
 
