@@ -619,3 +619,52 @@ LEAKAGE_SCAN_SQL = "\nUNION ALL\n".join(
   FROM (SELECT {_nn(c)} AS x, churned::DOUBLE AS y FROM account_snapshots WHERE churned IS NOT NULL))"""
     for c in ["account_id", "orders_90d", "spend_90d", "avg_basket", "days_since_last_order", "distinct_skus",
               "tenure_days", "support_tickets", "discount_share", "price_list", "winback_offer", "next_month_spend"])
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH l AS (SELECT snapshot_id, churned FROM account_snapshots WHERE churned IS NOT NULL),
+c AS (SELECT churned, count(*) AS n FROM l GROUP BY churned),
+t AS (SELECT CAST(ceil(0.2 * sum(n)) AS BIGINT) AS tot_test, sum(n) AS tot_rows FROM c),
+b AS (SELECT churned, floor(tot_test * n / tot_rows) AS base,
+        tot_test * n / tot_rows - floor(tot_test * n / tot_rows) AS rem FROM c, t),
+q AS (SELECT churned, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, churned)
+        <= (SELECT tot_test FROM t) - (SELECT sum(base) FROM b) THEN 1 ELSE 0 END AS quota FROM b)
+SELECT l.snapshot_id, l.churned,
+  CASE WHEN row_number() OVER (PARTITION BY l.churned ORDER BY {_seeded_hash_sql('42:strat', 'l.snapshot_id')},
+       l.snapshot_id) <= q.quota THEN 'test' ELSE 'train' END AS split
+FROM l JOIN q USING (churned)
+"""
+
+GROUP_SPLIT_SQL = f"""
+WITH g AS (SELECT DISTINCT account_id FROM account_snapshots),
+r AS (SELECT account_id, row_number() OVER (ORDER BY {_seeded_hash_sql('42:group', 'account_id')}, account_id) AS p,
+        count(*) OVER () AS n FROM g)
+SELECT s.snapshot_id, s.account_id, CASE WHEN r.p <= floor(0.2 * r.n + 0.5) THEN 'test' ELSE 'train' END AS split
+FROM account_snapshots s JOIN r USING (account_id)
+"""
+
+GROUP_KFOLD_SQL = f"""
+WITH l AS (SELECT snapshot_id, account_id, churned FROM account_snapshots WHERE churned IS NOT NULL),
+g AS (SELECT account_id, avg(churned::DOUBLE) AS rate, count(*) AS n FROM l GROUP BY account_id),
+r AS (SELECT account_id, CAST((row_number() OVER (ORDER BY rate, n, {_seeded_hash_sql('42:gfold', 'account_id')},
+        account_id) - 1) % 5 AS INTEGER) AS fold FROM g)
+SELECT l.snapshot_id, l.account_id, r.fold FROM l JOIN r USING (account_id)
+"""
+
+LATENCY_PROBE_SAMPLE_SQL = f"""
+WITH p AS (SELECT snapshot_id, row_number() OVER (ORDER BY snapshot_id) AS pos FROM account_snapshots),
+n AS (SELECT count(*) AS N FROM account_snapshots),
+d AS (SELECT range AS position, CAST(floor({_seeded_hash_sql('0:draw', 'range')} / 4294967296.0 * N) AS BIGINT) + 1
+        AS pos FROM range(1000), n)
+SELECT d.position, p.snapshot_id FROM d JOIN p USING (pos)
+"""
+
+CAST_COLUMNS_SQL = """
+SELECT account_id,
+  CASE WHEN regexp_full_match(trim(employees_text, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+       THEN TRY_CAST(trim(employees_text, ' ') AS DOUBLE) END AS employees,
+  CASE WHEN regexp_full_match(substr(store_code, 2), '[0-9]+') THEN TRY_CAST(substr(store_code, 2) AS BIGINT)
+       END AS store_number,
+  CASE WHEN strpos(zone, '/') > 0 AND regexp_full_match(substr(zone, strpos(zone, '/') + 1), '[0-9]+')
+       THEN TRY_CAST(substr(zone, strpos(zone, '/') + 1) AS BIGINT) END AS zone_number
+FROM accounts
+"""

@@ -20,7 +20,9 @@ CASES = [
     (S.bin_numeric, S.BIN_NUMERIC_SQL), (S.time_split, S.TIME_SPLIT_SQL), (S.fourier_terms, S.FOURIER_TERMS_SQL),
     (S.walk_forward_folds, S.WALK_FORWARD_FOLDS_SQL), (S.downsample_negatives, S.DOWNSAMPLE_NEGATIVES_SQL),
     (S.random_split, S.RANDOM_SPLIT_SQL), (S.kfold_assign, S.KFOLD_ASSIGN_SQL),
-    (S.leakage_scan, S.LEAKAGE_SCAN_SQL),
+    (S.leakage_scan, S.LEAKAGE_SCAN_SQL), (S.stratified_split, S.STRATIFIED_SPLIT_SQL),
+    (S.group_split, S.GROUP_SPLIT_SQL), (S.group_kfold, S.GROUP_KFOLD_SQL),
+    (S.latency_probe_sample, S.LATENCY_PROBE_SAMPLE_SQL), (S.cast_columns, S.CAST_COLUMNS_SQL),
 ]
 
 
