@@ -78,22 +78,41 @@ def column_types(df: DataFrame, columns: list[str] | None = None) -> dict[str, s
 def profile_columns(df: DataFrame, target: str, key: str | None = None, task: str = "binary_classification",
                     types: dict | None = None) -> DataFrame:
     """One row per column (key and target left out) with type, missing fraction,
-    distinct count, skewness, target association and flags."""
+    distinct count, skewness, target association and flags.
+
+    Types and every per-column statistic come from one wide aggregate; the
+    correlation ratio of non-numeric columns adds one grouped pass.
+    """
     spark = df.sparkSession
     cols = [c for c in df.columns if c not in (target, key)]
-    types = types or column_types(df, cols)
     y = nan_to_null(F.col(_q(target)).cast("double"))
     aggs = [F.count("*").alias("__rows")]
     for i, c in enumerate(cols):
+        dt = df.schema[c].dataType
         v = _value(df, c)
         aggs.append(F.count_if(v.isNull()).alias(f"miss_{i}"))
         aggs.append(F.count_distinct(v).alias(f"nu_{i}"))
-        if types[c] == "numeric":
+        if isinstance(dt, NUMERIC_TYPES):
+            aggs.append(F.count_if(v.isNotNull() & ~v.isin(0, 1)).alias(f"n01_{i}"))
             aggs.append(sample_skewness(v.cast("double")).alias(f"sk_{i}"))
-        if types[c] in ("numeric", "boolean") and task != "other":
+        if isinstance(dt, NUMERIC_TYPES + (T.BooleanType,)) and task != "other":
             aggs.append(abs_pearson(v.cast("double"), y).alias(f"r_{i}"))
     stats = scalar_row(df.agg(*aggs))
     rows = stats["__rows"]
+    if types is None:
+        types = {}
+        for i, c in enumerate(cols):
+            dt = df.schema[c].dataType
+            if isinstance(dt, T.BooleanType):
+                types[c] = "boolean"
+            elif isinstance(dt, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+                types[c] = "datetime"
+            elif isinstance(dt, NUMERIC_TYPES):
+                types[c] = "boolean" if stats[f"n01_{i}"] == 0 else "numeric"
+            elif isinstance(dt, TEXT_TYPES):
+                types[c] = "id-like" if rows and stats[f"nu_{i}"] / rows > ID_LIKE_RATIO else "categorical"
+            else:
+                types[c] = "other"
     eta_cols = [c for c in cols if types[c] in ("categorical", "id-like", "datetime")]
     etas = correlation_ratios(df, eta_cols, target) if eta_cols else {}
     out = []
