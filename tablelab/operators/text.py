@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IDF, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators.features import scalar_row
 from tablelab.operators.models import positive_probability
+from tablelab.session import shared_dir
 
 # A term is a maximal run of Unicode letters and decimal digits.
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
@@ -23,18 +24,23 @@ def terms(text) -> F.Column:
 def tfidf(docs: DataFrame, key: str, text: str) -> DataFrame:
     """L2-normalised tf * (ln((1 + N) / (1 + df)) + 1) per (document, term).
 
-    N counts every document; documents without terms have no rows. Term
-    counts and document frequencies are hash aggregates with map-side
-    combining, so frequent terms do not concentrate work.
+    N counts every document; documents without terms have no rows. Texts are
+    tokenised once: the (document, term, count) table is written to the shared
+    checkpoint folder and both document frequencies and weights read it.
+    Document frequencies are a hash aggregate with map-side combining, so
+    frequent terms do not concentrate work; the norm is a window over one
+    document's own terms, which are bounded by that document's length.
     """
     n_docs = scalar_row(docs.agg(F.count("*").alias("n")))["n"]
-    tok = docs.select(key, F.explode(terms(F.col(text))).alias("term"))
-    tf = tok.groupBy(key, "term").agg(F.count("*").alias("tf"))
+    shared_dir(docs.sparkSession)
+    tf = (docs.select(key, F.explode(terms(F.col(text))).alias("term"))
+          .groupBy(key, "term").agg(F.count("*").alias("tf"))
+          .checkpoint(eager=True))
     df = tf.groupBy("term").agg(F.count("*").alias("df"))
     w = tf.join(df, "term").withColumn(
         "__w", F.col("tf") * (F.log(F.lit(1.0 + n_docs) / (F.col("df") + 1)) + 1))
-    norms = w.groupBy(key).agg(F.sqrt(F.sum(F.col("__w") * F.col("__w"))).alias("__norm"))
-    return w.join(norms, key).select(key, "term", (F.col("__w") / F.col("__norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("__w") * F.col("__w")).over(Window.partitionBy(key)))
+    return w.select(key, "term", (F.col("__w") / norm).alias("weight"))
 
 
 def fit_text_classifier(train: DataFrame, text: str, label: str, categorical: list[str], numeric: list[str],
