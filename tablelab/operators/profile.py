@@ -80,24 +80,28 @@ def profile_columns(df: DataFrame, target: str, key: str | None = None, task: st
     """One row per column (key and target left out) with type, missing fraction,
     distinct count, skewness, target association and flags.
 
-    Types and every per-column statistic come from one wide aggregate; the
-    correlation ratio of non-numeric columns adds one grouped pass.
+    Types and per-column statistics come from two wide aggregates (moments and
+    counts, then distinct counts); the correlation ratio of non-numeric columns
+    adds one grouped pass.
     """
     spark = df.sparkSession
     cols = [c for c in df.columns if c not in (target, key)]
     y = nan_to_null(F.col(_q(target)).cast("double"))
     aggs = [F.count("*").alias("__rows")]
+    distinct = []
     for i, c in enumerate(cols):
         dt = df.schema[c].dataType
         v = _value(df, c)
         aggs.append(F.count_if(v.isNull()).alias(f"miss_{i}"))
-        aggs.append(F.count_distinct(v).alias(f"nu_{i}"))
+        distinct.append(F.count_distinct(v).alias(f"nu_{i}"))
         if isinstance(dt, NUMERIC_TYPES):
             aggs.append(F.count_if(v.isNotNull() & ~v.isin(0, 1)).alias(f"n01_{i}"))
             aggs.append(sample_skewness(v.cast("double")).alias(f"sk_{i}"))
         if isinstance(dt, NUMERIC_TYPES + (T.BooleanType,)) and task != "other":
             aggs.append(abs_pearson(v.cast("double"), y).alias(f"r_{i}"))
-    stats = scalar_row(df.agg(*aggs))
+    # Distinct counts run as their own aggregate: mixed with the moments, Spark
+    # would copy every row once per distinct column and carry all moment inputs along.
+    stats = {**scalar_row(df.agg(*aggs)), **scalar_row(df.agg(*distinct))}
     rows = stats["__rows"]
     if types is None:
         types = {}
