@@ -3,7 +3,11 @@
 Preparation (median/mode imputation, standard scaling, ordinal codes) is
 learned from training rows only: per-column scalars reach the driver and are
 inlined as literals, and category dictionaries stay DataFrames that are
-joined, so a high-cardinality column never becomes a driver-side map.
+joined, so a high-cardinality column never becomes a driver-side map. A
+dictionary is broadcast when its counted size is at most
+``BROADCAST_VOCAB_ROWS`` rows, so encoding does not shuffle the rows by
+category value (where one value may hold a third of them); larger
+dictionaries are joined by shuffle, with AQE splitting hot values.
 Estimators are MLlib's distributed implementations; scoring is a plain
 ``transform`` and never looks at other rows, so changing one held-out row
 cannot change another's score.
@@ -30,6 +34,7 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +42,10 @@ from tablelab.functions.columns import nan_to_null
 from tablelab.operators.features import column_quantiles, scalar_row, training_mode
 from tablelab.operators.ordered import positions
 
+# Category dictionaries up to this many (column, value) rows are broadcast to
+# every task (a few MB); larger ones are joined by shuffle.
+BROADCAST_VOCAB_ROWS = 200_000
+
 
 @dataclass
 class Prep:
@@ -50,6 +59,7 @@ class Prep:
     stds: dict = field(default_factory=dict)
     modes: dict = field(default_factory=dict)
     vocab: DataFrame | None = None
+    vocab_rows: int = 0
 
     @property
     def feature_columns(self) -> list[str]:
@@ -78,6 +88,7 @@ def fit_prep(train: DataFrame, numeric: list[str], categorical: list[str], scale
         vocab = long.filter(F.col("value").isNotNull()).distinct()
         prep.vocab = positions(vocab, ["column_name"], [F.col("value")], "__pos") \
             .select("column_name", "value", (F.col("__pos") - 1).cast("double").alias("code"))
+        prep.vocab_rows = prep.vocab.count()
     return prep
 
 
@@ -92,6 +103,8 @@ def apply_prep(prep: Prep, df: DataFrame) -> DataFrame:
     for c in prep.categorical:
         d = prep.vocab.filter(F.col("column_name") == c).select(
             F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__cat_{c}"))
+        if prep.vocab_rows <= BROADCAST_VOCAB_ROWS:
+            d = F.broadcast(d)
         filled = F.coalesce(F.col(c).cast("string"), F.lit(prep.modes[c]))
         out = out.withColumn(f"__raw_{c}", filled).join(d, F.col(f"__raw_{c}") == F.col(f"__v_{c}"), "left")
         out = out.withColumn(f"__cat_{c}", F.coalesce(F.col(f"__cat_{c}"), F.lit(-1.0))).drop(f"__v_{c}", f"__raw_{c}")
@@ -149,7 +162,17 @@ def fit(train: DataFrame, label: str, numeric: list[str], categorical: list[str]
     if prep is None:
         prep = fit_prep(train, numeric, categorical, scale=linear if scale is None else scale)
     x = prepared if prepared is not None else apply_prep(prep, train.filter(F.col(label).isNotNull()))
-    x = x.withColumn("label", F.col(label).cast("double"))
+    # The prepared rows are read by the count, the fit and (for svm) the
+    # calibration; keep them once instead of recomputing the preparation.
+    kept = x.withColumn("label", F.col(label).cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_estimator(kept, model, task, seed, weight, prep, params)
+    finally:
+        kept.unpersist()
+
+
+def _fit_estimator(x: DataFrame, model: str, task: str, seed: int, weight: str | None, prep: Prep,
+                   params: dict) -> FittedModel:
     n = x.count()
     est: Estimator
     log_target = params.pop("log_target", False)
