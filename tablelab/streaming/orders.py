@@ -33,7 +33,9 @@ DEFAULT_STATE_BUCKETS = 1024
 DELTA_SCHEMA = "account_id long, day_number int, d_orders long, d_units long, d_amount_n long"
 STATE_SCHEMA = ("order_ids array<long>, ingested_us array<long>, account_ids array<long>, day_numbers array<int>, "
                 "units array<long>, has_amount array<boolean>, live array<boolean>")
-_STATE_COLS = ["order_id", "ingested_us", "account_id", "day_number", "units", "has_amount", "live"]
+_STATE_DTYPES = {"order_id": "int64", "ingested_us": "int64", "account_id": "int64", "day_number": "int32",
+                 "units": "int64", "has_amount": "bool", "live": "bool"}
+_STATE_COLS = list(_STATE_DTYPES)
 
 
 def _bucket_deltas(key, batches, state):
@@ -44,7 +46,7 @@ def _bucket_deltas(key, batches, state):
     if state.exists:
         old = pd.DataFrame(dict(zip(_STATE_COLS, state.get)))
     else:
-        old = pd.DataFrame({c: pd.Series(dtype="object") for c in _STATE_COLS})
+        old = pd.DataFrame({c: pd.Series(dtype=t) for c, t in _STATE_DTYPES.items()})
     m = pdf.merge(old.rename(columns={c: f"{c}_old" for c in _STATE_COLS if c != "order_id"}),
                   on="order_id", how="left")
     newer = m["ingested_us_old"].isna() | (m["ingested_us"] > m["ingested_us_old"].fillna(-1))
