@@ -40,9 +40,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep their output tables under it. When neither the
-    setting nor a context checkpoint folder exists (a local session), a fresh
-    folder is made and registered as the context's checkpoint folder so that
-    later calls agree.
+    setting nor a context checkpoint folder exists, a local session gets a
+    fresh folder, registered as the context's checkpoint folder so that later
+    calls agree; a cluster session raises instead, since a folder on one
+    machine is not visible to the executors.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -52,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
         return path.rstrip("/")
     current = sc.getCheckpointDir()
     if current is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablelab-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
