@@ -133,3 +133,27 @@ def test_pair_similarity_matches_numpy(spark):
     exp = 2.0 / (math.sqrt(5) * math.sqrt(5))
     assert got[(1, 2)] == pytest.approx(exp) and got[(2, 1)] == pytest.approx(exp)
     assert got[(1, 3)] is None and got[(1, 4)] is None
+
+
+def test_category_codes_agree_with_and_without_broadcast(spark, monkeypatch):
+    # a hot value holding most rows, a NULL (filled with the mode) and a value unseen in training
+    train = spark.createDataFrame(
+        [(i, "hot" if i % 5 else ("b" if i % 2 else "a"), float(i)) for i in range(1, 41)] + [(41, None, 1.0)],
+        "k long, seg string, x double")
+    applied = spark.createDataFrame([(1, "a"), (2, "hot"), (3, "zz"), (4, None)], "k long, seg string") \
+        .withColumn("x", F.lit(1.0))
+    prep = models.fit_prep(train, ["x"], ["seg"])
+    assert prep.vocab_rows == 3
+
+    def codes():
+        out = models.apply_prep(prep, applied)
+        return out, {r.k: r["__cat_seg"] for r in out.collect()}
+
+    broadcast_plan, with_broadcast = codes()
+    monkeypatch.setattr(models, "BROADCAST_VOCAB_ROWS", 0)
+    _, with_shuffle = codes()
+    # sorted training values a, b, hot get 0, 1, 2; unseen gets -1; NULL takes the mode (hot)
+    assert with_broadcast == with_shuffle == {1: 0.0, 2: 2.0, 3: -1.0, 4: 2.0}
+    # the rows meet the dictionary in a broadcast join, never shuffled by category value
+    plan = broadcast_plan._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [__raw_seg" in plan and "SortMergeJoin [__raw_seg" not in plan
