@@ -1,11 +1,8 @@
 """Families of linked records: connected components by iterated minimum labels.
 
 Records sharing any link key (e.g. the same store code or the same
-normalised name) belong to one family, chains included. Keys are joined to
-records as a star, never as all pairs within a key, and labels spread by
-alternating two aggregates (the smallest label per key, then the smallest
-label over a record's keys) until nothing changes, which takes about as many
-rounds as the longest chain. Each round is checkpointed to cut lineage.
+normalised name) belong to one family, chains included. Each key links its
+records to the first of them, never all pairs.
 """
 
 from __future__ import annotations
@@ -22,26 +19,43 @@ def normalise_name(c: Column) -> Column:
     return F.lower(F.regexp_replace(trimmed, r"(?U)\s+", " "))
 
 
-def connected_families(records: DataFrame, key: str, links: dict[str, Column], max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of the edges; component is the smallest node it is connected with.
+
+    Each round takes the smallest label among a node's neighbours and then the
+    label of that label, so a chain of n nodes needs about log(n) rounds. The
+    loop ends when nothing changes. Each round is checkpointed to cut lineage.
+    """
+    shared_dir(edges.sparkSession)
+    one_way = edges.select(F.col(a).alias("node"), F.col(b).alias("other"))
+    both = one_way.unionByName(one_way.select(F.col("other").alias("node"), F.col("node").alias("other"))) \
+        .filter("node != other").distinct().checkpoint()
+    labels = edges.select(F.explode(F.array(a, b)).alias("node")).filter("node is not null").distinct() \
+        .withColumn("component", F.col("node"))
+    while True:
+        near = both.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node") \
+            .agg(F.min("component").alias("near"))
+        lower = labels.join(near, "node", "left") \
+            .select("node", F.least("component", "near").alias("via"), F.col("component").alias("before")).checkpoint()
+        labels = lower.join(lower.select(F.col("node").alias("via"), F.col("via").alias("next")), "via") \
+            .select("node", F.least("via", "next").alias("component"), "before").checkpoint()
+        changed = labels.filter("component != before").limit(1).count()
+        labels = labels.drop("before")
+        if not changed:
+            return labels
+
+
+def connected_families(records: DataFrame, key: str, links: dict[str, Column]) -> DataFrame:
     """(key, group_id, group_size): group_id is the smallest key of the record's family."""
-    shared_dir(records.sparkSession)
+    keys = records.select(F.col(key).alias("node"), *links.values()).toDF("node", *links)
     edges = None
-    for name, expr in links.items():
-        e = records.select(F.col(key).alias("node"), F.concat(F.lit(f"{name}\u0001"), expr).alias("link")) \
-            .filter(F.col("link").isNotNull())
-        edges = e if edges is None else edges.unionByName(e)
-    edges = edges.distinct().checkpoint(eager=True)
-    labels = records.select(F.col(key).alias("node"), F.col(key).alias("label")).distinct()
-    for _ in range(max_rounds):
-        per_link = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        via = edges.join(per_link, "link").groupBy("node").agg(F.min("label").alias("__via"))
-        new = labels.join(via, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("__via"), F.col("label"))).alias("label"),
-            (F.col("__via") < F.col("label")).alias("__changed")).checkpoint(eager=True)
-        changed = new.filter("__changed").limit(1).count()
-        labels = new.drop("__changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias(key), F.col("label").alias("group_id"),
-                                              "group_size")
+    for name in links:
+        first = keys.filter(F.col(name).isNotNull()).groupBy(name).agg(F.min("node").alias("hub"))
+        found = keys.join(first, name).select("node", "hub")
+        edges = found if edges is None else edges.unionByName(found)
+    labels = connected_components(edges, "node", "hub")
+    found = keys.select("node").distinct().join(labels, "node", "left") \
+        .select("node", F.coalesce("component", "node").alias("component"))
+    sizes = found.groupBy("component").agg(F.count("*").alias("group_size"))
+    return found.join(sizes, "component").select(F.col("node").alias(key), F.col("component").alias("group_id"),
+                                                 "group_size")
