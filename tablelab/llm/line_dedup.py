@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm.rarity import bucket, token_counts
-from tablelab.llm.set_join import can_match, prefix_length, shared_postings, similar
+from tablelab.llm.set_join import can_match, prefix_length, shared_postings
 from tablelab.llm.tables import batch_of, keep, utf8
 from tablelab.llm.words import Words, blocks, distinct, mix, ngrams, words_of
 from tablelab.sources.tables import read_table
 
 BITS = 20
-LINE = "row long, line int, item long, size int, prefix array<long>"
-WANTED_BITS = 24
+TABLE_BITS = 26
 
 
 def line_numbers(w: Words) -> np.ndarray:
@@ -58,86 +57,97 @@ def line_ngrams(texts: list[bytes], k: int, least_words: int) -> tuple[np.ndarra
     return token, group, text[enough], in_text[enough], item[enough]
 
 
-def matched_lines(docs: DataFrame, k: int = 5, percent: int = 80, least_words: int = 5) -> DataFrame:
-    """(``row``, ``lines``): the numbers of the lines to remove from each text; see ``dedup_lines``."""
+def shared_tokens(prefixes: DataFrame) -> np.ndarray:
+    """A bit table of fixed size with the leading bits of each ``token`` that at least two items have."""
+    shared = prefixes.groupBy("token").agg(F.min("item").alias("low"), F.max("item").alias("high")).filter("low < high")
+    slot = F.shiftrightunsigned("token", 64 - TABLE_BITS)
+    bits = shared.groupBy(F.shiftright(slot, 3).alias("byte")) \
+        .agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(token, {64 - TABLE_BITS}) % 8 as int))")).alias("bits"))
+    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
+    for part in bits.toArrow().to_batches():
+        table[part.column(0).to_numpy()] = part.column(1).to_numpy()
+    return table
+
+
+def _lists(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(tokens.view(np.int64)))
+
+
+def comparable_lines(docs: DataFrame, k: int, percent: int, least_words: int) -> DataFrame:
+    """Every line with enough words: where it stands, its ``item`` (equal lines have one) and ``size``.
+
+    Lines whose first tokens occur in other lines also carry their ``tokens``,
+    rare ones first. The texts are read three times: to count tokens, to find
+    the shared ones among the first, and to collect the lines.
+    """
     sc = docs.sparkSession.sparkContext
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     counts = sc.broadcast(token_counts(docs, "text", lambda t: line_ngrams(t, k, least_words)[0], BITS))
+
+    def ordered(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        token, line, text, number, item = line_ngrams(texts, k, least_words)
+        token, line = distinct(token, line, np.minimum(counts.value[bucket(token, BITS)], 65535))
+        sizes = np.bincount(line, minlength=len(item))
+        first = np.arange(len(token)) - (np.cumsum(sizes) - sizes)[line] < prefix_length(sizes, percent)[line]
+        return token, line, first, sizes, text, number, item
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("token", pa.int64()), ("item", pa.int64())])
+        for batch in batches:
+            for _, texts in blocks(utf8(batch.column(0))):
+                token, line, first, *_, item = ordered(texts)
+                yield batch_of(schema, token[first].view(np.int64), item[line[first]].view(np.int64))
+
+    table = sc.broadcast(shared_tokens(docs.select("text").mapInArrow(prefixes, "token long, item long")))
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32()), ("item", pa.int64()),
-                        ("size", pa.int32()), ("prefix", pa.list_(pa.int64()))])
+                        ("size", pa.int32()), ("tokens", pa.list_(pa.int64()))])
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in blocks(utf8(batch.column("text"))):
-                token, line, text, number, item = line_ngrams(texts, k, least_words)
-                token, line = distinct(token, line, counts.value[bucket(token, BITS)])
-                sizes = np.bincount(line, minlength=len(item))
-                lengths = prefix_length(sizes, percent)
-                start = np.cumsum(sizes) - sizes
-                heads = np.arange(len(token)) - start[line] < lengths[line]
-                prefix = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32()),
-                                                  pa.array(token[heads].view(np.int64)))
-                where = pa.array(text + first)
+            for start, texts in blocks(utf8(batch.column("text"))):
+                token, line, first, sizes, text, number, item = ordered(texts)
+                slot = (token >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+                shared = first & ((table.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0)
+                use = np.bincount(line[shared], minlength=len(item)) > 0
+                where = pa.array(text + start)
                 yield batch_of(schema, batch.column("row").take(where), batch.column("doc_id").take(where), number,
-                               item.view(np.int64), sizes, prefix)
+                               item.view(np.int64), sizes, _lists(token[use[line]], np.where(use, sizes, 0)))
+
+    return docs.mapInArrow(collect, "row long, doc_id long, line int, item long, size int, tokens array<long>")
+
 
-    lines = keep(docs.mapInArrow(sign, "row long, doc_id long, line int, item long, size int, prefix array<long>"), "lines")
-    place = F.struct(F.col("doc_id"), F.col("row"), F.col("line"))
-    items = lines.groupBy("item").agg(F.min(place).alias("first"))
-    firsts = lines.join(items.select("item", "first.*").withColumnRenamed("doc_id", "first_id"), ["item", "row", "line"])
-    postings = keep(shared_postings(
-        firsts.select("item", "size", F.struct("doc_id", "row", "line").alias("at"),
-                      F.posexplode("prefix").alias("place", "token")).withColumn("place", F.col("place") + 1)), "postings")
+def matched_lines(docs: DataFrame, k: int = 5, percent: int = 80, least_words: int = 5) -> DataFrame:
+    """(``row``, ``lines``): the numbers of the lines to remove from each text; see ``dedup_lines``."""
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    lines = keep(comparable_lines(docs, k, percent, least_words), "lines")
+    at = F.struct("doc_id", "row", "line")
+    items = keep(lines.groupBy("item").agg(F.min(at).alias("at")), "items")
+    sets = lines.filter(F.size("tokens") > 0).join(items, "item").filter(at == F.col("at")).dropDuplicates(["item"])
+    sets = keep(sets.select("item", "at", "size", "tokens"), "line_sets")
+    first = F.expr(f"slice(tokens, 1, size - cast(ceil({percent} * size / 100) as int) + 1)")
+    postings = keep(shared_postings(sets.select("item", "at", "size", F.posexplode(first).alias("place", "token"))
+                                    .withColumn("place", F.col("place") + 1)), "postings")
 
     # every item against the earliest with the same token, then those still unmatched against all earlier ones
     hubs = postings.groupBy("token").agg(F.min(F.struct("at", "item", "size", "place")).alias("hub")).select("token", "hub.*")
     pair = F.col("x.item").alias("later"), F.col("h.item").alias("earlier")
     earlier = can_match("x", "h", percent) & (F.col("h.at") < F.col("x.at"))
     tried = keep(postings.alias("x").join(hubs.alias("h"), "token").filter(earlier).select(*pair).distinct(), "tried")
-    gone = keep(matching_lines(tried, docs, k, percent, least_words), "matched")
-    waiting = postings.join(gone.withColumnRenamed("later", "item"), "item", "left_anti")
+    gone = keep(matching_items(tried, sets, percent), "matched")
+    waiting = postings.join(gone, "item", "left_anti")
     rest = waiting.alias("x").join(postings.alias("h"), (F.col("x.token") == F.col("h.token")) & earlier).select(*pair).distinct()
-    rest = keep(rest.join(tried, ["later", "earlier"], "left_anti"), "rest")
-    gone = gone.unionByName(matching_lines(rest, docs, k, percent, least_words)).withColumnRenamed("later", "item")
+    gone = gone.unionByName(matching_items(rest.join(tried, ["later", "earlier"], "left_anti"), sets, percent))
 
-    copies = lines.join(items, "item").filter(place != F.col("first")).select("row", "line")
-    near = firsts.join(gone, "item", "left_semi").select("row", "line")
+    copies = lines.drop("tokens").join(items, "item").filter(at != F.col("at")).select("row", "line")
+    near = items.join(gone, "item", "left_semi").select("at.row", "at.line")
     return copies.unionByName(near).groupBy("row").agg(F.collect_set("line").alias("lines"))
 
 
-def matching_lines(pairs: DataFrame, docs: DataFrame, k: int, percent: int, least_words: int) -> DataFrame:
-    """The distinct ``later`` items that are similar to their ``earlier`` partner in at least one pair.
-
-    The n-grams of the items are taken from the texts again. A bit table of
-    fixed size tells each task which lines are wanted, so that hardly any others are passed on.
-    """
-    wanted = keep(pairs.select(F.explode(F.array("later", "earlier")).alias("item")).distinct(), "wanted")
-    slot = F.shiftrightunsigned("item", 64 - WANTED_BITS)
-    bytes_ = wanted.groupBy(F.floor(slot / 8).alias("byte")).agg(
-        F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(item, {64 - WANTED_BITS}) % 8 as int))")).alias("bits"))
-    table = np.zeros(1 << (WANTED_BITS - 3), np.uint8)
-    for part in bytes_.select("byte", "bits").toArrow().to_batches():
-        table[part.column(0).to_numpy()] = part.column(1).to_numpy()
-    bits = docs.sparkSession.sparkContext.broadcast(table)
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("item", pa.int64()), ("tokens", pa.list_(pa.int64()))])
-        for batch in batches:
-            for _, texts in blocks(utf8(batch.column(0))):
-                token, line, _, _, item = line_ngrams(texts, k, least_words)
-                at = (item >> np.uint64(64 - WANTED_BITS)).astype(np.int64)
-                use = (bits.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
-                number = np.cumsum(use) - 1
-                token, line = distinct(token[use[line]], number[line[use[line]]])
-                ends = np.concatenate(([0], np.cumsum(np.bincount(line, minlength=use.sum()))))
-                yield batch_of(schema, item[use].view(np.int64),
-                               pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token.view(np.int64))))
-
-    sets = docs.select("text").mapInArrow(tokens, "item long, tokens array<long>").join(wanted, "item", "left_semi")
-    sets = keep(sets.groupBy("item").agg(F.first("tokens").alias("tokens")), "line_sets")
-    both = pairs.join(sets.toDF("later", "x"), "later").join(sets.toDF("earlier", "h"), "earlier")
+def matching_items(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``later`` items, as ``item``, that are similar to their ``earlier`` partner in at least one pair."""
+    both = pairs.join(sets.select(F.col("item").alias("later"), F.col("tokens").alias("x")), "later") \
+        .join(sets.select(F.col("item").alias("earlier"), F.col("tokens").alias("h")), "earlier")
     shared = F.size(F.array_intersect("x", "h"))
-    return both.filter(100 * shared >= percent * (F.size("x") + F.size("h") - shared)).select("later").distinct()
+    return both.filter(100 * shared >= percent * (F.size("x") + F.size("h") - shared)).select(F.col("later").alias("item")).distinct()
 
 
 def dedup_lines(docs: DataFrame, k: int = 5, percent: int = 80, least_words: int = 5) -> DataFrame:

@@ -65,7 +65,8 @@ def signatures(docs: DataFrame, k: int, percent: int) -> DataFrame:
                 token, text = text_ngrams(texts, k)
                 sizes = np.bincount(text, minlength=len(texts))
                 lengths = np.where(sizes > 0, prefix_length(sizes, percent), 0)
-                ranks = [counts.value[bucket(token, BITS)], *(mix(token ^ np.uint64(o)) for o in HASH_ORDERS)]
+                ranks = [np.minimum(counts.value[bucket(token, BITS)], 65535),
+                         *(mix(token ^ np.uint64(o)) >> np.uint64(48) for o in HASH_ORDERS)]
                 heads = [_heads(distinct(token, text, rank)[0], sizes, lengths) for rank in ranks]
                 keys = [batch.column(c).slice(first, len(texts)) for c in ("row", "item", "doc_id")]
                 yield batch_of(schema, *keys, sizes, *heads)

@@ -141,7 +141,7 @@ def _scores(forest: Forest) -> Column:
     return score(*STATISTICS)
 
 
-def fit_forest(stats: DataFrame, labels: DataFrame, sample_rows: int = 20_000, most_lost: float = 0.002) -> Forest | None:
+def fit_forest(stats: DataFrame, labels: DataFrame, sample_rows: int = 5000, most_lost: float = 0.002) -> Forest | None:
     """A forest on the good ones of at most ``sample_rows`` labelled documents, with its threshold from all labelled ones.
 
     The threshold is the lowest score (to three places) that rejects at most

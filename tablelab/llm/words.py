@@ -117,10 +117,20 @@ def ngrams(hashes: np.ndarray, group: np.ndarray, k: int) -> tuple[np.ndarray, n
 
 
 def distinct(token: np.ndarray, group: np.ndarray, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (group, token) pairs, ordered by group, then rank of the token if given, then token."""
-    keys = (token, group) if rank is None else (token, rank, group)
-    order = np.lexsort(keys)
-    token, group = token[order], group[order]
+    """Distinct (group, token) pairs, ordered by group, then rank of the token (below 2**16) if given, then token.
+
+    One number holds the group, the rank and the leading bits of the token, so
+    a single sort does, unless different tokens then look the same.
+    """
+    rank = np.zeros(1, np.uint64) if rank is None else rank.astype(np.uint64)
+    order = np.argsort((group.astype(np.uint64) << np.uint64(44)) | (rank << np.uint64(28)) | (token >> np.uint64(36)))
+    sorted_token, sorted_group = token[order], group[order]
+    same_group = sorted_group[1:] == sorted_group[:-1]
+    close = same_group & (sorted_token[1:] >> np.uint64(36) == sorted_token[:-1] >> np.uint64(36))
+    if (close & (sorted_token[1:] != sorted_token[:-1])).any() or (len(group) and group.max() >= 1 << 20):
+        order = np.lexsort((token, np.broadcast_to(rank, token.shape), group))
+        sorted_token, sorted_group = token[order], group[order]
+        same_group = sorted_group[1:] == sorted_group[:-1]
     first = np.ones(len(token), bool)
-    first[1:] = (token[1:] != token[:-1]) | (group[1:] != group[:-1])
-    return token[first], group[first]
+    first[1:] = ~same_group | (sorted_token[1:] != sorted_token[:-1])
+    return sorted_token[first], sorted_group[first]
