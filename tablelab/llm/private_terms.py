@@ -85,18 +85,23 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, reach: int = 80, least_c
     near = spans.select("row", F.struct("s.kind", "s.value").alias("entity"),
                         F.concat_ws(" ", F.regexp_replace(left, r"^\S+", ""), F.regexp_replace(right, r"\S+$", "")).alias("context")).distinct()
     near = keep(near.select("row", "entity", F.xxhash64("context").alias("context"), F.explode(_terms(F.col("context"))).alias("term")), "near")
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both")) \
-        .filter(F.col("contexts") >= least_contexts)
-    pairs = keep(pairs, "term_pairs")
     entities = found.select("row", F.explode("spans").alias("s")).select("row", F.struct("s.kind", "s.value").alias("entity")) \
         .distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    terms = docs.select(F.explode(_terms(F.col("text"))).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi") \
-        .groupBy("term").agg(F.count("*").alias("with_term"))
     n = F.lit(float(found.count()))
     information = F.log(n / F.col("with_entity"))
-    mutual = F.log(F.col("both") * n / (F.col("with_term") * F.col("with_entity")))
-    return pairs.join(terms, "term").join(entities, "entity").filter((information > 0) & (mutual >= disclosure * information)) \
-        .select("term").distinct()
+
+    def discloses(with_term: str) -> Column:
+        mutual = F.log(F.col("both") * n / (F.col(with_term) * F.col("with_entity")))
+        return (information > 0) & (mutual >= disclosure * information)
+
+    # a term is at least as frequent as near entities alone, which already rules out the common ones
+    seen = near.groupBy("term").agg(F.count_distinct("row").alias("near_any"))
+    pairs = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both")) \
+        .filter(F.col("contexts") >= least_contexts).join(seen, "term").join(entities, "entity").filter(discloses("near_any"))
+    pairs = keep(pairs, "term_pairs")
+    terms = docs.select(F.explode(_terms(F.col("text"))).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi") \
+        .groupBy("term").agg(F.count("*").alias("with_term"))
+    return pairs.join(terms, "term").filter(discloses("with_term")).select("term").distinct()
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
