@@ -45,7 +45,10 @@ def abs_pearson(x: Column, y: Column) -> Column:
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
     sxy = F.regr_sxy(y, x)
-    return F.when((sxx > 0) & (syy > 0), F.abs(sxy / F.sqrt(sxx * syy)))
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    # rounding can leave a constant column with a tiny spread, so its ends are compared
+    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varied & (sxx > 0) & (syy > 0), F.abs(sxy / F.sqrt(sxx * syy)))
 
 
 def safe_ratio(num: Column, den: Column, zero=0.0) -> Column:

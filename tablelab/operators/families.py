@@ -22,9 +22,9 @@ def normalise_name(c: Column) -> Column:
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """(node, component) for every node of the edges; component is the smallest node it is connected with.
 
-    Each round takes the smallest label among a node's neighbours and then the
-    label of that label, so a chain of n nodes needs about log(n) rounds. The
-    loop ends when nothing changes. Each round is checkpointed to cut lineage.
+    In each round every component joins the smallest one that its nodes touch,
+    and then the one that has joined, so the number of components falls by a
+    factor. The loop ends when none touch. Each round is checkpointed to cut lineage.
     """
     shared_dir(edges.sparkSession)
     one_way = edges.select(F.col(a).alias("node"), F.col(b).alias("other"))
@@ -35,14 +35,12 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     while True:
         near = both.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node") \
             .agg(F.min("component").alias("near"))
-        lower = labels.join(near, "node", "left") \
-            .select("node", F.least("component", "near").alias("via"), F.col("component").alias("before")).checkpoint()
-        labels = lower.join(lower.select(F.col("node").alias("via"), F.col("via").alias("next")), "via") \
-            .select("node", F.least("via", "next").alias("component"), "before").checkpoint()
-        changed = labels.filter("component != before").limit(1).count()
-        labels = labels.drop("before")
-        if not changed:
+        hooks = labels.join(near, "node", "left").groupBy("component") \
+            .agg(F.least("component", F.min("near")).alias("next")).checkpoint()
+        if not hooks.filter("next < component").limit(1).count():
             return labels
+        further = hooks.select(F.col("component").alias("next"), F.col("next").alias("last"))
+        labels = labels.join(hooks.join(further, "next"), "component").select("node", F.col("last").alias("component")).checkpoint()
 
 
 def connected_families(records: DataFrame, key: str, links: dict[str, Column]) -> DataFrame:

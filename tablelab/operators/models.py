@@ -188,8 +188,7 @@ def _fit_estimator(x: DataFrame, model: str, task: str, seed: int, weight: str |
         est = LinearRegression(regParam=params.get("alpha", 1.0) * sy / n, elasticNetParam=0.0,
                                standardization=False, solver="normal")
     elif model == "lasso":
-        sy = _label_std(x, "label")
-        est = LinearRegression(regParam=params.get("alpha", 1.0) / sy, elasticNetParam=1.0,
+        est = LinearRegression(regParam=params.get("alpha", 1.0), elasticNetParam=1.0,
                                standardization=False, maxIter=200)
     elif model == "poisson":
         est = GeneralizedLinearRegression(family="poisson", link="log", maxIter=50,
@@ -207,6 +206,7 @@ def _fit_estimator(x: DataFrame, model: str, task: str, seed: int, weight: str |
         else:
             est = GBTRegressor(maxIter=params.get("maxIter", 50), maxDepth=params.get("maxDepth", 4),
                                stepSize=params.get("stepSize", 0.1), seed=seed,
+                               minInstancesPerNode=params.get("minInstancesPerNode", 1),
                                lossType=params.get("lossType", "squared"))
     elif model == "svm":
         est = LinearSVC(regParam=params.get("regParam", 1.0 / n), maxIter=200, standardization=False)

@@ -31,8 +31,8 @@ HEAVY_SKEW = 1.5
 def _value(df: DataFrame, c: str):
     dt = df.schema[c].dataType
     if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return nan_to_null(F.col(c))
-    return F.col(c)
+        return nan_to_null(F.col(_q(c)))
+    return F.col(_q(c))
 
 
 def _q(c: str) -> str:

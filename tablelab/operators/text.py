@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IDF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (IDF, ElementwiseProduct, HashingTF, Normalizer, OneHotEncoder, StringIndexer,
+                                VectorAssembler)
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,16 +46,21 @@ def tfidf(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def fit_text_classifier(train: DataFrame, text: str, label: str, categorical: list[str], numeric: list[str],
-                        vocab_size: int = 1 << 18, min_df: float = 2.0, C: float = 1.0):
+                        slots: int = 1 << 20, C: float = 1.0):
     """TF-IDF of terms plus one-hot categories and log1p numbers into an L2 logistic regression.
 
-    Vocabulary and IDF come from training documents only. Returns a fitted
+    Every term counts: terms are hashed to ``slots`` places, so no vocabulary is
+    collected. IDF comes from training documents only. Returns a fitted
     PipelineModel that reads ``text``, the categorical and numeric columns.
     """
     n = train.count()
+    rows = prepare_text_rows(train, text, numeric, label)
+    counts = HashingTF(inputCol="__terms", outputCol="__tf", numFeatures=slots)
+    idf = IDF(inputCol="__tf", outputCol="__idf").fit(counts.transform(rows)).idf
     stages = [
-        CountVectorizer(inputCol="__terms", outputCol="__tf", vocabSize=vocab_size, minDF=min_df),
-        IDF(inputCol="__tf", outputCol="__tfidf"),
+        counts,
+        ElementwiseProduct(scalingVec=Vectors.dense(idf.toArray() + 1), inputCol="__tf", outputCol="__weights"),
+        Normalizer(inputCol="__weights", outputCol="__tfidf"),
     ]
     for c in categorical:
         stages.append(StringIndexer(inputCol=c, outputCol=f"__{c}_idx", handleInvalid="keep"))
@@ -63,7 +70,7 @@ def fit_text_classifier(train: DataFrame, text: str, label: str, categorical: li
     stages.append(VectorAssembler(inputCols=["__tfidf"] + [f"__{c}_oh" for c in categorical]
                                   + [f"__{c}_log" for c in numeric], outputCol="features", handleInvalid="keep"))
     stages.append(LogisticRegression(labelCol="__label", regParam=1.0 / (C * max(n, 1)), maxIter=100))
-    model = Pipeline(stages=stages).fit(prepare_text_rows(train, text, numeric, label))
+    model = Pipeline(stages=stages).fit(rows)
     return model
 
 

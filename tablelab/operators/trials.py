@@ -46,8 +46,8 @@ def is_improvement(new: Column, old: Column, metric: Column) -> Column:
 
 
 def best_per_run(trials: DataFrame) -> DataFrame:
-    """Best feasible trial per run (needs ``__sign``); ties to the lower iteration."""
-    f = trials.filter(F.col("feasible") & F.col("primary_metric_value").isNotNull())
+    """Best feasible trial per run (needs ``__sign``); ties to the lower iteration, null values last."""
+    f = trials.filter("feasible")
     best = f.groupBy("run_id").agg(F.max(F.struct(
         (F.col("primary_metric_value") * F.col("__sign")).alias("s"), (-F.col("iteration")).alias("ni"),
         "iteration", "experiment_id", "primary_metric_value", "mission_id", "__sign")).alias("__b"))

@@ -83,7 +83,7 @@ def fit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (squared loss) of next-month spend with coded categories."""
-    return _regress(spark, data_dir, "boosted", categorical=CATEGORICAL, maxIter=50, maxDepth=4)
+    return _regress(spark, data_dir, "boosted", categorical=CATEGORICAL, maxIter=50, maxDepth=4, minInstancesPerNode=50)
 
 
 def log_target_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,17 +94,13 @@ def log_target_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline ridge plus a shallow boosted model fitted on its training residuals.
 
-    The second model learns from residuals winsorised at the training IQR
-    fences, so its correction stays within the typical residual range instead
-    of chasing the few extreme spends that dominate squared residuals.
+    Leaves of at least 50 rows keep the second model from chasing single extreme spends.
     """
     train, test = _split(spark, data_dir, SPEND)
     first = models.fit(train, SPEND, SPEND_NUMERIC, [], "ridge", task="regression", alpha=1.0)
     tr = first.score(train).withColumn("__resid", F.col(SPEND) - F.col("prediction")).drop("prediction")
-    lo, hi = features.iqr_bounds(tr, "__resid", 1.5)
-    tr = tr.withColumn("__resid", F.when(F.col("__resid").isNotNull(), F.least(F.greatest(F.col("__resid"), F.lit(lo)), F.lit(hi))))
     second = models.fit(tr, "__resid", SPEND_NUMERIC, CATEGORICAL, "boosted", task="regression",
-                        maxIter=20, maxDepth=3, stepSize=0.1)
+                        maxIter=20, maxDepth=3, stepSize=0.1, minInstancesPerNode=50)
     te = first.score(test).withColumnRenamed("prediction", "first_prediction")
     out = second.score(te)
     return out.select(KEY, F.col(SPEND).alias("label"), "first_prediction",

@@ -33,7 +33,7 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     column holding ``NA`` stays numeric and date-like text stays text.
     """
     _check_path(path, ".csv")
-    raw = spark.read.csv(path, header=True, inferSchema=False)
+    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
     cleaned = raw.select([
         F.when(F.col(f"`{c}`").isin(MISSING_TOKENS), None).otherwise(F.col(f"`{c}`")).alias(c)
         for c in raw.columns
