@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.columns import epoch_seconds, nan_to_null, null_safe_join, utc_date, utc_hour
 from tablelab.operators.ordered import exact_quantiles, positions, previous_value, running_sums
+from tablelab.session import shared_dir
 
 
 def _num(c: str) -> Column:
@@ -119,9 +120,9 @@ def cast_columns(df: DataFrame, employees: str, store_code: str, zone: str) -> D
 # -- learned scalars -------------------------------------------------------------
 
 def standard_scale(train: DataFrame, df: DataFrame, cols: list[str]) -> DataFrame:
-    """(x - mean) / population std from training values; a zero std counts as 1."""
+    """(x - mean) / population std from training values; the std of a constant column counts as 1."""
     stats = scalar_row(train.agg(*[F.avg(_num(c)).alias(f"m_{c}") for c in cols],
-                                 *[F.stddev_pop(_num(c)).alias(f"s_{c}") for c in cols]))
+                                 *[F.when(F.min(_num(c)) < F.max(_num(c)), F.stddev_pop(_num(c))).alias(f"s_{c}") for c in cols]))
     out = df
     for c in cols:
         m, s = stats.get(f"m_{c}"), stats.get(f"s_{c}")
@@ -274,9 +275,10 @@ def group_aggregates(train: DataFrame, df: DataFrame, by: list[str], value: str,
 
 def group_relative(train: DataFrame, df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Value relative to its group's training statistics: ratio to mean,
-    difference from the (exact, interpolated) median, and z-score."""
+    difference from the (exact, interpolated) median, and z-score (NULL in a
+    group whose values are all equal)."""
     x = _num(value)
-    moments = train.groupBy(*by).agg(F.avg(x).alias("__mean"), F.stddev_samp(x).alias("__std"))
+    moments = train.groupBy(*by).agg(F.avg(x).alias("__mean"), F.when(F.min(x) < F.max(x), F.stddev_samp(x)).alias("__std"))
     med = exact_quantiles(train, by, x, {"__median": 0.5})
     stats = moments.join(med, by, "left")
     out = df.join(stats, by, "left")
@@ -286,6 +288,17 @@ def group_relative(train: DataFrame, df: DataFrame, by: list[str], value: str) -
             .drop("__mean", "__std", "__median"))
 
 
+def lookup_table(table: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """An aggregated lookup, stored once and broadcast if it has at most ``most_rows`` rows.
+
+    Joining on a column of a few values then does not shuffle the large side
+    by them; a larger lookup is joined by shuffle.
+    """
+    shared_dir(table.sparkSession)
+    stored = table.checkpoint()
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
 def target_encode(train: DataFrame, applied: DataFrame, cols: list[str], target: str, fold: str,
                   m: float = 10.0, suffix: str = "_te") -> tuple[DataFrame, DataFrame]:
     """Smoothed target mean (sum + m prior) / (n + m) per value.
@@ -296,7 +309,7 @@ def target_encode(train: DataFrame, applied: DataFrame, cols: list[str], target:
     (train, applied) pair.
     """
     y = F.col(target).cast("double")
-    fold_tot = train.groupBy(fold).agg(F.sum(y).alias("__Sf"), F.count("*").alias("__Nf"))
+    fold_tot = lookup_table(train.groupBy(fold).agg(F.sum(y).alias("__Sf"), F.count("*").alias("__Nf")))
     grand = scalar_row(train.agg(F.sum(y).alias("S"), F.count("*").alias("N")))
     S, N = grand.get("S") or 0.0, grand.get("N") or 0
     prior_all = (S / N) if N else None
@@ -304,9 +317,9 @@ def target_encode(train: DataFrame, applied: DataFrame, cols: list[str], target:
         "__prior", F.when(F.lit(N) - F.col("__Nf") > 0, (F.lit(S) - F.col("__Sf")) / (F.lit(N) - F.col("__Nf"))))
     ap = applied.withColumn("__prior", F.lit(prior_all).cast("double"))
     for c in cols:
-        vf = train.filter(F.col(c).isNotNull()).groupBy(c, fold).agg(
-            F.sum(y).alias("__svf"), F.count("*").alias("__nvf"))
-        v = vf.groupBy(c).agg(F.sum("__svf").alias("__sv"), F.sum("__nvf").alias("__nv"))
+        vf = lookup_table(train.filter(F.col(c).isNotNull()).groupBy(c, fold).agg(
+            F.sum(y).alias("__svf"), F.count("*").alias("__nvf")))
+        v = lookup_table(vf.groupBy(c).agg(F.sum("__svf").alias("__sv"), F.sum("__nvf").alias("__nv")))
         tr = tr.join(v, c, "left").join(vf, [c, fold], "left")
         s = F.coalesce(F.col("__sv"), F.lit(0.0)) - F.coalesce(F.col("__svf"), F.lit(0.0))
         n = F.coalesce(F.col("__nv"), F.lit(0)) - F.coalesce(F.col("__nvf"), F.lit(0))
@@ -343,7 +356,7 @@ def category_pair_stats(train: DataFrame, df: DataFrame, a: str, b: str) -> Data
 def time_position(df: DataFrame, by: list[str], ts: str, key: str) -> DataFrame:
     """Position in the group by (ts, key), seconds since the group's first and previous row."""
     order = [F.col(ts), F.col(key)]
-    prev = previous_value(df, by, order, ts, "__prev_ts", position="position")
+    prev = previous_value(df, by, order, "__prev_ts", position="position")
     first = df.groupBy(*by).agg(F.min(ts).alias("__first_ts"))
     out = prev.join(first, by, "left")
     return (out.withColumn("seconds_since_first", epoch_seconds(ts) - epoch_seconds("__first_ts"))
@@ -355,7 +368,7 @@ def sessions(df: DataFrame, by: list[str], ts: str, key: str, gap_seconds: float
     """Session number per group: a new session at the first row and after a gap
     strictly greater than ``gap_seconds`` (rows ordered by ts, then key)."""
     order = [F.col(ts), F.col(key)]
-    prev = previous_value(df, by, order, ts, "__prev_ts", position="__pos")
+    prev = previous_value(df, by, order, "__prev_ts", position="__pos")
     starts = prev.withColumn("__start", F.when(
         F.col("__prev_ts").isNull() | ((epoch_seconds(ts) - epoch_seconds("__prev_ts")) > gap_seconds), 1)
         .otherwise(0).cast("bigint"))

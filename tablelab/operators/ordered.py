@@ -32,16 +32,23 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def running_sums(df: DataFrame, by: list[str], order: list[Column], sums: dict[str, Column],
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, total: dict[str, str] | None = None,
+                 previous: str | None = None) -> DataFrame:
     """Add inclusive running sums of each ``sums`` expression within ``by`` groups.
 
     ``order`` must make rows of a group totally ordered (break ties with a key)
-    when the caller needs a deterministic running value per row.
+    when the caller needs a deterministic running value per row. ``total`` maps
+    names of further columns to the running sums whose group totals they hold.
+    ``previous`` names a column for the first ``order`` column's value on the
+    preceding row (NULL on the first); that column must then be ascending.
     """
+    total = total or {}
     n = _partitions(df, partitions)
     tmp = df
     for name, expr in sums.items():
         tmp = tmp.withColumn(f"__v_{name}", expr)
+    if previous:
+        tmp = tmp.withColumn("__first", order[0])
     # The slice of every row is fixed once and written to the shared checkpoint
     # folder: range bounds come from sampling, so two evaluations of the same
     # plan (or a retried stage) could otherwise cut slices differently.
@@ -55,16 +62,25 @@ def running_sums(df: DataFrame, by: list[str], order: list[Column], sums: dict[s
     for name in sums:
         local = local.withColumn(f"__l_{name}", F.sum(f"__v_{name}").over(w_local))
     totals = ranged.groupBy(*by, "__slice").agg(
-        *[F.sum(f"__v_{name}").alias(f"__t_{name}") for name in sums])
+        *[F.sum(f"__v_{name}").alias(f"__t_{name}") for name in sums],
+        *([F.max("__first").alias("__end")] if previous else []))
     w_prev = (Window.partitionBy(*[F.col(b) for b in by]).orderBy("__slice")
               .rowsBetween(Window.unboundedPreceding, -1))
+    w_group = Window.partitionBy(*[F.col(b) for b in by])
     offsets = totals.select(
-        *by, "__slice",
+        *by, "__slice", *[F.sum(f"__t_{name}").over(w_group).alias(whole) for whole, name in total.items()],
+        *([F.max("__end").over(w_prev).alias("__before")] if previous else []),
         *[F.coalesce(F.sum(f"__t_{name}").over(w_prev), F.lit(0)).alias(f"__o_{name}") for name in sums])
+    if previous:
+        w_order = Window.partitionBy(*[F.col(b) for b in by], F.col("__slice")).orderBy(*order)
+        local = local.withColumn(previous, F.lag("__first").over(w_order))
     joined = null_safe_join(local, offsets, list(by) + ["__slice"])
     out = joined
     for name in sums:
         out = out.withColumn(name, F.col(f"__l_{name}") + F.col(f"__o_{name}"))
+    if previous:
+        # the rows are sorted, so the last value of the earlier slices is their largest
+        out = out.withColumn(previous, F.coalesce(previous, "__before")).drop("__first", "__before")
     drop = ["__slice"] + [f"__{p}_{name}" for name in sums for p in ("v", "l", "o")]
     return out.drop(*drop)
 
@@ -75,17 +91,9 @@ def positions(df: DataFrame, by: list[str], order: list[Column], name: str = "po
     return running_sums(df, by, order, {name: F.lit(1).cast("bigint")}, partitions)
 
 
-def previous_value(df: DataFrame, by: list[str], order: list[Column], value: str, name: str,
-                   position: str = "__pos") -> DataFrame:
-    """Value of ``value`` on the preceding row of the group (NULL for the first row).
-
-    Implemented as an equi-join on (group, position - 1), which spreads a hot
-    group over all tasks instead of a lag window over the whole group.
-    """
-    with_pos = positions(df, by, order, position)
-    prev = with_pos.select(*by, (F.col(position) + 1).alias(position), F.col(value).alias(name))
-    out = null_safe_join(with_pos, prev, list(by) + [position], "left")
-    return out
+def previous_value(df: DataFrame, by: list[str], order: list[Column], name: str, position: str = "__pos") -> DataFrame:
+    """Position of each row, and the value of the first ``order`` column on the preceding row (NULL for the first)."""
+    return running_sums(df, by, order, {position: F.lit(1).cast("bigint")}, previous=name)
 
 
 def exact_quantiles(df: DataFrame, by: list[str], value: Column, qs: dict[str, float],
@@ -96,36 +104,28 @@ def exact_quantiles(df: DataFrame, by: list[str], value: Column, qs: dict[str, f
     is x[floor h] + (x[floor h + 1] - x[floor h]) (h - floor h), the rule used
     by pandas and DuckDB's ``quantile_cont``. NULL values are ignored. Returns one
     row per group with a column per entry of ``qs`` (and the count when
-    ``with_count`` names it). Only the needed order statistics are fetched, by
-    an equi-join on (group, position), so no group is gathered in one place.
+    ``with_count`` names it). Equal values are counted first, so a value that
+    fills the column is one row from then on; an order statistic is the value
+    whose running count reaches its position.
     """
-    data = df.select(*by, value.cast("double").alias("__x")).filter(F.col("__x").isNotNull())
-    ranked = positions(data, by, [F.col("__x")], "__pos", partitions)
-    counts = data.groupBy(*by).agg(F.count("*").alias("__n"))
-    specs = F.array(*[F.struct(F.lit(k).alias("q_name"), F.lit(float(q)).alias("q"))
-                      for k, q in qs.items()])
-    wanted = (counts.select(*by, "__n", F.explode(specs).alias("__spec"))
-              .select(*by, "__n", "__spec.q_name", "__spec.q")
-              .withColumn("__h", F.col("q") * (F.col("__n") - 1))
-              .withColumn("__lo", F.floor("__h").cast("bigint") + 1)
-              .withColumn("__frac", F.col("__h") - F.floor("__h"))
-              .withColumn("__hi", F.least(F.col("__lo") + 1, F.col("__n"))))
-    needed = wanted.select(*by, "q_name", F.explode(F.array(
-        F.struct(F.lit("lo").alias("role"), F.col("__lo").alias("__pos")),
-        F.struct(F.lit("hi").alias("role"), F.col("__hi").alias("__pos")))).alias("__r"))
-    needed = needed.select(*by, "q_name", "__r.role", "__r.__pos")
-    picked = null_safe_join(ranked, needed, list(by) + ["__pos"])
-    vals = picked.groupBy(*by, "q_name").agg(
-        F.max(F.when(F.col("role") == "lo", F.col("__x"))).alias("__xlo"),
-        F.max(F.when(F.col("role") == "hi", F.col("__x"))).alias("__xhi"))
-    vals = null_safe_join(vals, wanted.select(*by, "q_name", "__frac", "__n"), list(by) + ["q_name"])
-    vals = vals.withColumn(
-        "__val",
-        F.when(F.col("__frac") == 0, F.col("__xlo"))
-        .otherwise(F.col("__xlo") + (F.col("__xhi") - F.col("__xlo")) * F.col("__frac")))
-    aggs = [F.max(F.when(F.col("q_name") == k, F.col("__val"))).alias(k) for k in qs]
+    counted = (df.select(*by, value.cast("double").alias("__x")).filter(F.col("__x").isNotNull())
+               .groupBy(*by, "__x").agg(F.count("*").alias("__c")))
+    ranked = running_sums(counted, by, [F.col("__x")], {"__upto": F.col("__c")}, partitions, total={"__n": "__upto"})
+
+    def value_at(position: Column) -> Column:
+        here = (F.col("__upto") - F.col("__c") < position) & (position <= F.col("__upto"))
+        return F.max(F.when(here, F.col("__x")))
+
+    n, aggs = F.col("__n"), [F.max("__n").alias("__count")]
+    for i, q in enumerate(qs.values()):
+        low = F.floor(F.lit(float(q)) * (n - 1)).cast("bigint") + 1
+        aggs += [value_at(low).alias(f"__lo{i}"), value_at(F.least(low + 1, n)).alias(f"__hi{i}")]
+    found = ranked.groupBy(*by).agg(*aggs)
+    out = []
+    for i, (name, q) in enumerate(qs.items()):
+        h = F.lit(float(q)) * (F.col("__count") - 1)
+        low, high, part = F.col(f"__lo{i}"), F.col(f"__hi{i}"), h - F.floor(h)
+        out.append(F.when(part == 0, low).otherwise(low + (high - low) * part).alias(name))
     if with_count:
-        aggs.append(F.max("__n").alias(with_count))
-    if by:
-        return vals.groupBy(*by).agg(*aggs)
-    return vals.agg(*aggs)
+        out.append(F.col("__count").alias(with_count))
+    return found.select(*by, *out)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.stats import abs_pearson
 from tablelab.operators.families import connected_components
+from tablelab.operators.features import group_relative, standard_scale
 from tablelab.operators.metrics import regression_metrics
 from tablelab.operators.models import fit
+from tablelab.operators.ordered import exact_quantiles, previous_value, running_sums
 from tablelab.operators.splits import class_quotas
 from tablelab.operators.trials import best_per_run
 from tablelab.plans import streams
@@ -58,3 +60,29 @@ def test_streams_read_folder_tables(spark, small_dir, tmp_path):
 def test_remainders_are_compared_exactly():
     big = 10 ** 17
     assert class_quotas({0: big + 1, 1: big - 1}, 1) == {0: 1, 1: 0}
+
+
+@pytest.mark.parametrize("parts", [3, 5, 19, 38])
+def test_equal_values_are_scaled_without_their_rounding(spark, parts):
+    t = spark.range(997).select("id", F.lit(0.1).alias("c"), F.lit(1).alias("g")).repartition(parts)
+    assert standard_scale(t, t, ["c"]).agg(F.max(F.abs("c"))).first()[0] < 1e-9
+    assert group_relative(t, t, ["g"], "c").filter("zscore is not null").count() == 0
+
+
+def test_quantiles_sort_each_distinct_value_once(spark):
+    t = spark.range(10_000).select(F.when(F.col("id") < 9_990, 7.0).otherwise(F.col("id").cast("double")).alias("x"))
+    got = exact_quantiles(t, [], F.col("x"), {"low": 0.0, "mid": 0.5, "high": 1.0}, with_count="n")
+    assert got.first()[:] == (7.0, 7.0, 9_999.0, 10_000)
+    assert exact_quantiles(t.filter("x < 0"), [], F.col("x"), {"mid": 0.5}, with_count="n").first()[:] == (None, None)
+    plan = running_sums(t.groupBy("x").agg(F.count("*").alias("c")), [], [F.col("x")], {"upto": F.col("c")})
+    assert plan.count() == 11
+
+
+def test_previous_rows_are_found_across_slices(spark):
+    rows = [(g, (i * 37) % 101, i) for g in (1, 1, 1, 2, None) for i in range(60)]
+    t = spark.createDataFrame(rows, "g int, t int, id int").withColumn("id", F.monotonically_increasing_id())
+    got = previous_value(t, ["g"], [F.col("t"), F.col("id")], "before", "place").toPandas()
+    for _, part in got.groupby("g", dropna=False):
+        part = part.sort_values(["t", "id"])
+        assert list(part.place) == list(range(1, len(part) + 1))
+        assert list(part.before)[1:] == list(part.t)[:-1] and part.before.isna().iloc[0]
