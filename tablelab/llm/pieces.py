@@ -4,8 +4,9 @@ A text is taken as single characters; of all adjacent symbols whose joint form
 is in the vocabulary, the pair with the best score is merged first, the
 leftmost on ties, until none is left. The open pairs wait in an agenda ordered
 by score. Pieces hardly ever join punctuation with other characters, so every run of
-either is worked out once per task and remembered. The sentencepiece library
-encodes the same batch, and each row tells whether both agree.
+either is worked out once per task and remembered, and so is every word made of
+such runs. The sentencepiece library encodes the same batch, and each row tells
+whether both agree.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import heapq
 import os
 import re
 import unicodedata
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,63 +29,79 @@ SPACE = "▁"
 RESULT = "n_tokens long, ids_sha256 string, decoded_sha256 string, agrees boolean"
 
 
-class MergeVocabulary(dict):
-    """Comma-joined ids of each part of a text, found by merging; at most ``limit`` parts are remembered."""
+class Remembered(dict):
+    """Results of a function of a string; all are forgotten when there are more than ``limit``."""
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, work: Callable[[str], str], limit: int = 1_000_000):
+        self.work, self.limit = work, limit
+
+    def __missing__(self, key: str) -> str:
+        if len(self) > self.limit:
+            self.clear()
+        found = self[key] = self.work(key)
+        return found
+
+
+class MergeVocabulary:
+    """Encodes texts by merging, as comma-joined ids."""
+
+    def __init__(self, path: str):
         import sentencepiece
 
-        self.library, self.limit = sentencepiece.SentencePieceProcessor(model_file=path), limit
+        self.library = sentencepiece.SentencePieceProcessor(model_file=path)
         numbers = range(self.library.get_piece_size())
+        self.decimal = [str(i) for i in numbers]
         self.ids = {self.library.id_to_piece(i): i for i in numbers
                     if not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i))}
-        self.score = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
+        self.cost = {piece: -self.library.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         marks = {c for piece in self.ids for c in piece if unicodedata.category(c)[0] not in "LMN"} - {SPACE, "\n"}
         marks = re.escape("".join(sorted(marks)))
         # a line break, or a run of marks or of other characters with the space marks before it
         self.parts = re.compile(rf"{SPACE}*[{marks}]+|{SPACE}*[^{SPACE}\n{marks}]+|{SPACE}+|\n").findall
         self.crossing = [piece for piece in self.ids if len(self.parts(piece)) > 1]
+        self.of_part = Remembered(lambda part: self.join(self.merge(part)))
+        self.of_word = Remembered(lambda word: self.of_parts(SPACE + word))
 
-    def merge(self, part: str) -> list[int]:
-        symbols: list[str | None] = list(part)
-        after, before = list(range(1, len(part) + 1)), list(range(-1, len(part) - 1))
-        agenda: list[tuple[float, int, int, str]] = []
+    def join(self, ids: list[int]) -> str:
+        return ",".join(map(self.decimal.__getitem__, ids))
 
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < len(symbols):
-                joined = symbols[left] + symbols[right]
-                if joined in self.score:
-                    heapq.heappush(agenda, (-self.score[joined], left, right, joined))
+    def of_parts(self, marked: str) -> str:
+        return ",".join(map(self.of_part.__getitem__, self.parts(marked)))
 
-        for i in range(len(part) - 1):
-            offer(i, i + 1)
+    def merge(self, part: str) -> list[int]:
+        symbols: list[str | None] = list(part)
+        end, cost = len(part), self.cost.get
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        # open pairs as (cost, left, right, joined), best first
+        agenda = [(c, i, i + 1, pair) for i, pair in enumerate(map(str.__add__, part, part[1:]))
+                  if (c := cost(pair)) is not None]
+        heapq.heapify(agenda)
         while agenda:
             _, left, right, joined = heapq.heappop(agenda)
             if symbols[left] is None or symbols[right] is None or symbols[left] + symbols[right] != joined:
                 continue  # one side has since been merged
             symbols[left], symbols[right] = joined, None
-            after[left] = after[right]
-            if after[right] < len(symbols):
-                before[after[right]] = left
-            offer(before[left], left)
-            offer(left, after[left])
+            following = after[left] = after[right]
+            if following < end:
+                before[following] = left
+                if (c := cost(pair := joined + symbols[following])) is not None:
+                    heapq.heappush(agenda, (c, left, following, pair))
+            if (previous := before[left]) >= 0 and (c := cost(pair := symbols[previous] + joined)) is not None:
+                heapq.heappush(agenda, (c, previous, left, pair))
         return [i for s in symbols if s is not None
                 for i in ([self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()])]
 
-    def __missing__(self, part: str) -> str:
-        if len(self) > self.limit:
-            self.clear()
-        found = self[part] = ",".join(map(str, self.merge(part)))
-        return found
-
     def encode(self, text: str) -> str:
         """The ids of a whole text, comma-joined."""
         if not text:
             return ""
-        text = SPACE + text.replace(" ", SPACE)
-        whole = any(piece in text for piece in self.crossing)  # merges could then cross the parts
-        return ",".join(map(self.__getitem__, [text] if whole else self.parts(text)))
+        marked = SPACE + text.replace(" ", SPACE)
+        if any(piece in marked for piece in self.crossing):  # merges could then cross the parts
+            return self.join(self.merge(marked))
+        if SPACE * 2 in marked or SPACE in text or text[-1] == " ":  # a part can then begin with several spaces
+            return self.of_parts(marked)
+        return ",".join(map(self.of_word.__getitem__, text.split(" ")))
 
 
 @functools.cache
@@ -103,7 +121,7 @@ def encode_texts(docs: DataFrame, text: str, model: str) -> DataFrame:
         for t in texts.to_pylist():
             t = t or ""
             theirs, ours = known.library.encode(t), known.encode(t)
-            agrees = ours == ",".join(map(str, theirs))
+            agrees = ours == known.join(theirs)
             ids = theirs if agrees else [int(i) for i in ours.split(",") if i]
             out.append({"n_tokens": len(ids), "ids_sha256": hashlib.sha256(ours.encode()).hexdigest(), "agrees": agrees,
                         "decoded_sha256": hashlib.sha256(known.library.decode(ids).encode()).hexdigest()})
