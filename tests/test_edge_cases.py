@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelab.functions.stats import abs_pearson
+from tablelab.operators.evaluate import probe_latency_ms
 from tablelab.operators.families import connected_components
 from tablelab.operators.features import group_relative, standard_scale
 from tablelab.operators.metrics import regression_metrics
@@ -86,3 +87,14 @@ def test_previous_rows_are_found_across_slices(spark):
         part = part.sort_values(["t", "id"])
         assert list(part.place) == list(range(1, len(part) + 1))
         assert list(part.before)[1:] == list(part.t)[:-1] and part.before.isna().iloc[0]
+
+
+def test_latency_probe_runs_the_model(spark):
+    """A model whose scoring fails must make the probe fail too."""
+    class Broken:
+        def score(self, rows):
+            return rows.withColumn("prediction", F.raise_error(F.lit("scored")).cast("double"))
+
+    rows = spark.range(50).withColumn("x", F.col("id") * 2.0)
+    with pytest.raises(Exception, match="scored"):
+        probe_latency_ms(Broken(), rows, "id", 20)
