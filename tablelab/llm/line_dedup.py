@@ -18,14 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm.rarity import bucket, token_counts
+from tablelab.llm.rarity import bit_table, bucket, in_table, token_counts
 from tablelab.llm.set_join import can_match, prefix_length, shared_postings
 from tablelab.llm.tables import batch_of, keep, utf8
 from tablelab.llm.words import Words, blocks, distinct, mix, ngrams, words_of
 from tablelab.sources.tables import read_table
 
 BITS = 20
-TABLE_BITS = 26
 
 
 def line_numbers(w: Words) -> np.ndarray:
@@ -59,14 +58,7 @@ def line_ngrams(texts: list[bytes], k: int, least_words: int) -> tuple[np.ndarra
 
 def shared_tokens(prefixes: DataFrame) -> np.ndarray:
     """A bit table of fixed size with the leading bits of each ``token`` that at least two items have."""
-    shared = prefixes.groupBy("token").agg(F.min("item").alias("low"), F.max("item").alias("high")).filter("low < high")
-    slot = F.shiftrightunsigned("token", 64 - TABLE_BITS)
-    bits = shared.groupBy(F.shiftright(slot, 3).alias("byte")) \
-        .agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(token, {64 - TABLE_BITS}) % 8 as int))")).alias("bits"))
-    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    for part in bits.toArrow().to_batches():
-        table[part.column(0).to_numpy()] = part.column(1).to_numpy()
-    return table
+    return bit_table(prefixes.groupBy("token").agg(F.min("item").alias("low"), F.max("item").alias("high")).filter("low < high"))
 
 
 def _lists(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -105,8 +97,7 @@ def comparable_lines(docs: DataFrame, k: int, percent: int, least_words: int) ->
         for batch in batches:
             for start, texts in blocks(utf8(batch.column("text"))):
                 token, line, first, sizes, text, number, item = ordered(texts)
-                slot = (token >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-                shared = first & ((table.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0)
+                shared = first & in_table(table.value, token)
                 use = np.bincount(line[shared], minlength=len(item)) > 0
                 where = pa.array(text + start)
                 yield batch_of(schema, batch.column("row").take(where), batch.column("doc_id").take(where), number,

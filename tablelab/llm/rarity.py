@@ -14,11 +14,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablelab.llm.tables import utf8
 from tablelab.llm.words import blocks
 
 PARTS = 64
+TABLE_BITS = 26
 
 
 def bucket(tokens: np.ndarray, bits: int) -> np.ndarray:
@@ -57,3 +59,20 @@ def token_counts(docs: DataFrame, text: str, tokens: Callable[[list[bytes]], np.
     for row in found:
         total[row.part] = np.frombuffer(row.counts, np.int64)
     return total.reshape(-1)
+
+
+def bit_table(tokens: DataFrame) -> np.ndarray:
+    """A bit table of fixed size with the leading bits of each ``token``; see ``in_table``."""
+    slot = F.shiftrightunsigned("token", 64 - TABLE_BITS)
+    bits = tokens.groupBy(F.shiftright(slot, 3).alias("byte")) \
+        .agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(token, {64 - TABLE_BITS}) % 8 as int))")).alias("bits"))
+    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
+    for part in bits.toArrow().to_batches():
+        table[part.column(0).to_numpy()] = part.column(1).to_numpy()
+    return table
+
+
+def in_table(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """True for every token of the table, and for the few others with the same leading bits."""
+    slot = bucket(tokens, TABLE_BITS)
+    return (table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0

@@ -38,6 +38,18 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_ODD, BLOCK_BYTES + 4096), _powers(pow(_ODD, -1, 1 << 64), BLOCK_BYTES + 4096)
 
 
+def _scales(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least n powers of the hash base, and of its inverse."""
+    return (_UP, _DOWN) if n <= len(_UP) else (_powers(_ODD, n), _powers(pow(_ODD, -1, 1 << 64), n))
+
+
+def sequence_hashes(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """One hash for each run of words from ``first`` up to ``stop``, the same wherever the run stands."""
+    up, down = _scales(len(hashes))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[:len(hashes)], dtype=np.uint64)))
+    return mix((sums[stop] - sums[first]) * down[first])
+
+
 @dataclass
 class Words:
     """The words of some texts in order: hash, number of the text, byte offsets in ``data``."""
@@ -55,7 +67,7 @@ def _segment(a: np.ndarray, letter: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     space = _SPACE[a]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     start, end = edges[::2], edges[1::2]
-    up, down = (_UP, _DOWN) if len(a) <= len(_UP) else (_powers(_ODD, len(a)), _powers(pow(_ODD, -1, 1 << 64), len(a)))
+    up, down = _scales(len(a))
     sums = np.cumsum(letter[a] * up[:len(a)], dtype=np.uint64)
     return mix((sums[end - 1] - sums[start - 1]) * down[start]), start, end
 

@@ -105,6 +105,19 @@ def test_repeated_passages_go_and_offsets_hold(spark):
         assert got[key].text == text.replace(passage, "")
 
 
+def test_passages_inside_sentences_go(spark):
+    rng = random.Random(14)
+    made_up = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage = made_up(51)
+    texts = [(i, f"{made_up(rng.randint(5, 30))} {passage} {made_up(rng.randint(5, 30))}") for i in range(30)]
+    loop = " ".join(["again"] * 60)
+    got = {r.doc_id: r for r in unit_dedup.dedup_passages(documents(spark, [*texts, (40, loop)])).collect()}
+    assert got[0].text == texts[0][1] and got[40].text.split() == ["again"] * 20
+    for key, text in texts[1:]:
+        (gone,) = got[key].removed
+        assert text[gone.start:gone.stop] in passage and len(text[gone.start:gone.stop].split()) >= 51 - 2 * (unit_dedup.REACH - 1)
+
+
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
