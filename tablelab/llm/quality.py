@@ -20,9 +20,10 @@ from tablelab.llm.tables import keep, utf8
 from tablelab.llm.words import blocks, ngrams, words_of
 from tablelab.sources.tables import read_table
 
-STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks"]
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_lines", "n_echoes"]
 RULES = ", ".join(f"{c} long" for c in STATISTICS)
 WINDOW = 8
+REPEATS = slice(4, 7)
 
 
 def _per_text(flags: np.ndarray, offset: np.ndarray) -> np.ndarray:
@@ -50,13 +51,16 @@ def rule_statistics(texts: list[bytes]) -> np.ndarray:
     again = at[np.concatenate((same, [False])) | np.concatenate(([False], same))] if len(at) else at
     steps = np.bincount(again, minlength=len(w.text) + 1) - np.bincount(again + WINDOW, minlength=len(w.text) + 1)
     covered = np.cumsum(steps)[:len(w.text)] > 0
-    repeated_lines = np.zeros(n, np.int64)
+    echo = np.zeros(len(w.text), bool)
+    echo[1:] = (w.hash[1:] == w.hash[:-1]) & (w.text[1:] == w.text[:-1])
+    lines, repeated_lines = np.zeros(n, np.int64), np.zeros(n, np.int64)
     for i, text in enumerate(texts):
         own = [x for x in text.split(b"\n") if x and not x.isspace()]
-        repeated_lines[i] = len(own) - len(set(own))
+        lines[i], repeated_lines[i] = len(own), len(own) - len(set(own))
     return np.column_stack((
         np.bincount(w.text, minlength=n), _per_text(chars, w.offset), _per_text(kinds == 1, w.offset), repeated_lines,
-        np.bincount(w.text[covered], minlength=n), _per_text(kinds == 2, w.offset), _per_text(kinds == 3, w.offset)))
+        np.bincount(w.text[covered], minlength=n), _per_text(kinds == 2, w.offset), _per_text(kinds == 3, w.offset),
+        lines, np.bincount(w.text[echo], minlength=n)))
 
 
 def _rules(texts: pa.Array) -> pa.Array:
@@ -71,10 +75,14 @@ def base_failed() -> Column:
 
 
 def features(stats: np.ndarray) -> np.ndarray:
-    """Word length and the shares of symbols, capitals and marks, from counts in STATISTICS order."""
-    words, chars, symbols, _, _, upper, marks = stats.astype(float).T
-    words, chars = np.maximum(words, 1), np.maximum(chars, 1)
-    return np.column_stack((chars / words, symbols / words, upper / chars, marks / words))
+    """Word length and shares, from counts in STATISTICS order.
+
+    The shares are those of symbols, capitals and marks, then, as in REPEATS,
+    of repeated lines, words in repeated windows, and words equal to the one before.
+    """
+    words, chars, symbols, same_lines, repeated, upper, marks, lines, echoes = stats.astype(float).T
+    words, chars, lines = np.maximum(words, 1), np.maximum(chars, 1), np.maximum(lines, 1)
+    return np.column_stack((chars / words, symbols / words, upper / chars, marks / words, same_lines / lines, repeated / words, echoes / words))
 
 
 @dataclass
@@ -154,7 +162,9 @@ def fit_forest(stats: DataFrame, labels: DataFrame, sample_rows: int = 5000, mos
     x, good = features(rows[:, 1:]), rows[:, 0] == 1
     if not good.any():
         return None
-    forest = grow_forest(x[good], x.min(axis=0), x.max(axis=0))
+    low, high = x.min(axis=0), x.max(axis=0)
+    low[REPEATS], high[REPEATS] = 0, 1  # labelled rows may show no repeats, others still can
+    forest = grow_forest(x[good], low, high)
     counts = known.filter("quality = 1").groupBy(F.ceil(_scores(forest) * 1000).alias("s")).count().orderBy("s").collect()
     scores, n = np.array([(r.s, r["count"]) for r in counts]).T
     above = n[::-1].cumsum()[::-1] - n  # good documents with a higher score
@@ -181,7 +191,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows with a null id are judged like others but never serve as labelled rows.
     """
     stats = keep(with_statistics(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"), "rules")
-    return judge(stats, fit_forest(stats, read_table(spark, data_dir, "labels"))).drop("n_upper", "n_marks")
+    return judge(stats, fit_forest(stats, read_table(spark, data_dir, "labels"))).drop("n_upper", "n_marks", "n_lines", "n_echoes")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

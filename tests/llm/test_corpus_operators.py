@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tablelab.llm import line_dedup, ngram_join, packing, pieces, quality, secrets, unit_dedup
-from tests.llm.rows import documents, odd_texts, sentence
+from tests.llm.rows import VOCABULARY, documents, odd_texts, sentence
 
 MODELS = os.environ.get("TOKENIZER_DIR", "")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -188,6 +188,17 @@ def test_rule_statistics_and_forest(spark):
     assert quality.drop_low_quality(docs, labels.limit(0)).count() == sum(not r.base_failed for r in got)
 
 
+def test_words_repeated_in_a_row_are_unusual(spark):
+    rng = random.Random(16)
+    good = [(i, ". ".join(sentence(rng, 12) for _ in range(rng.randint(3, 9)))) for i in range(300)]
+    # deliberately corrupted texts, made up for this test
+    stuck = [(i, ". ".join(" ".join([w] * 7) for w in rng.sample(VOCABULARY, 9))) for i in range(1000, 1020)]
+    labels = spark.createDataFrame([(i, 1) for i, _ in good[:200]], "doc_id long, quality int")
+    got = quality.drop_low_quality(documents(spark, good + stuck), labels)
+    kept = {r.doc_id for r in got.collect()}
+    assert len(kept & {i for i, _ in good}) >= 285 and not kept & {i for i, _ in stuck}
+
+
 def test_secret_formats_are_learned(spark):
     rng = random.Random(7)
     made_up = lambda n: "".join(rng.choice("0123456789ABCDEF") for _ in range(n))  # credentials made up for this test
