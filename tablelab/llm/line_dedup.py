@@ -32,8 +32,8 @@ def line_numbers(w: Words) -> np.ndarray:
     return np.cumsum(w.data == 10)[w.start]
 
 
-def line_ngrams(texts: list[bytes], k: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams of the lines with enough words.
+def line_ngrams(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams of the lines with words; a line of fewer than k words has its whole sequence as one.
 
     Returns token and line of each n-gram, then of each line its text, its number in the text and a hash of its words.
     """
@@ -46,14 +46,10 @@ def line_ngrams(texts: list[bytes], k: int, least_words: int) -> tuple[np.ndarra
     line = np.repeat(np.arange(len(first)), sizes)
     within = np.arange(len(number)) - first[line]
     item = mix(np.add.reduceat(mix(w.hash + mix(within.astype(np.uint64))), first))
-    enough = sizes >= least_words
-    used = enough[line]
-    new = np.cumsum(enough) - 1
-    gram, at = ngrams(w.hash[used], line[used], k)
-    token, group = gram, new[line[used][at]]
+    token, at = ngrams(w.hash, line, k)
     text = w.text[first]
     in_text = number[first] - np.cumsum(w.data == 10)[w.offset - 1][text]
-    return token, group, text[enough], in_text[enough], item[enough]
+    return token, line[at], text, in_text, item
 
 
 def shared_tokens(prefixes: DataFrame) -> np.ndarray:
@@ -65,18 +61,18 @@ def _lists(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(tokens.view(np.int64)))
 
 
-def comparable_lines(docs: DataFrame, k: int, percent: int, least_words: int) -> DataFrame:
-    """Every line with enough words: where it stands, its ``item`` (equal lines have one) and ``size``.
+def comparable_lines(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """Every line with words: where it stands, its ``item`` (equal lines have one) and ``size``.
 
     Lines whose first tokens occur in other lines also carry their ``tokens``,
     rare ones first. The texts are read three times: to count tokens, to find
     the shared ones among the first, and to collect the lines.
     """
     sc = docs.sparkSession.sparkContext
-    counts = sc.broadcast(token_counts(docs, "text", lambda t: line_ngrams(t, k, least_words)[0], BITS))
+    counts = sc.broadcast(token_counts(docs, "text", lambda t: line_ngrams(t, k)[0], BITS))
 
     def ordered(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        token, line, text, number, item = line_ngrams(texts, k, least_words)
+        token, line, text, number, item = line_ngrams(texts, k)
         token, line = distinct(token, line, np.minimum(counts.value[bucket(token, BITS)], 65535))
         sizes = np.bincount(line, minlength=len(item))
         first = np.arange(len(token)) - (np.cumsum(sizes) - sizes)[line] < prefix_length(sizes, percent)[line]
@@ -106,10 +102,10 @@ def comparable_lines(docs: DataFrame, k: int, percent: int, least_words: int) ->
     return docs.mapInArrow(collect, "row long, doc_id long, line int, item long, size int, tokens array<long>")
 
 
-def matched_lines(docs: DataFrame, k: int = 5, percent: int = 80, least_words: int = 5) -> DataFrame:
+def matched_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """(``row``, ``lines``): the numbers of the lines to remove from each text; see ``dedup_lines``."""
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    lines = keep(comparable_lines(docs, k, percent, least_words), "lines")
+    lines = keep(comparable_lines(docs, k, percent), "lines")
     at = F.struct("doc_id", "row", "line")
     items = keep(lines.groupBy("item").agg(F.min(at).alias("at")), "items")
     sets = lines.filter(F.size("tokens") > 0).join(items, "item").filter(at == F.col("at")).dropDuplicates(["item"])
@@ -141,16 +137,16 @@ def matching_items(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return both.filter(100 * shared >= percent * (F.size("x") + F.size("h") - shared)).select(F.col("later").alias("item")).distinct()
 
 
-def dedup_lines(docs: DataFrame, k: int = 5, percent: int = 80, least_words: int = 5) -> DataFrame:
+def dedup_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with later matches of earlier lines taken out of ``text``, and ``removed_lines`` (their numbers from 0).
 
     Two lines match when the Jaccard similarity of their distinct k-word
-    n-grams is at least ``percent`` %. Lines of fewer than ``least_words``
-    words stay. Null texts stay null, and a text that loses all its lines
+    n-grams is at least ``percent`` %. Lines of fewer than k words match only
+    lines of the same words, and lines without words stay. Null texts stay null, and a text that loses all its lines
     becomes empty. Null ids come first. Repeated rows with equal id and text
     are one row here: all keep the same lines. Other columns are untouched.
     """
-    gone = matched_lines(docs, k, percent, least_words).toDF("__row", "__lines")
+    gone = matched_lines(docs, k, percent).toDF("__row", "__lines")
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("__lines", i)), "\n")
     found = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(gone, "__row", "left")

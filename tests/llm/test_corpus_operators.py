@@ -66,7 +66,7 @@ def test_one_near_duplicate_stays(spark):
 
 def brute_lines(texts, k=5, percent=80):
     """Numbers of the lines that match an earlier line, per (id, text)."""
-    lines = [(key, t, i, shingles(x, k)) for key, t in texts for i, x in enumerate((t or "").split("\n")) if len(WORD.findall(x)) >= 5]
+    lines = [(key, t, i, shingles(x, k)) for key, t in texts for i, x in enumerate((t or "").split("\n")) if WORD.search(x)]
     gone = defaultdict(set)
     for n, (key, text, i, a) in enumerate(lines):
         if any(100 * len(a & b) >= percent * len(a | b) for *_, b in lines[:n]):
@@ -76,7 +76,7 @@ def brute_lines(texts, k=5, percent=80):
 
 def test_later_matches_of_lines_go(spark):
     rng = random.Random(3)
-    common = [sentence(rng, n) for n in (5, 8, 40, 60)]
+    common = [sentence(rng, n) for n in (5, 8, 40, 60)] + ["All rights reserved."]
     texts = []
     for key in range(40):
         lines = [rng.choice(common) if rng.random() < 0.4 else sentence(rng, rng.randint(1, 30)) for _ in range(6)]
