@@ -3,7 +3,7 @@
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
 Each distinct one is a protected entity. A term discloses an entity when
 knowing the term all but tells the entity: their pointwise mutual information,
-from how often they occur together in the corpus, comes close to the entity's
+from how many texts of the corpus hold both, comes close to the entity's
 own information content. Such terms are generalised like the entities
 themselves, wherever they occur.
 """
@@ -72,35 +72,34 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.filter(bare, lambda w: w.rlike(r"^[\p{L}\p{N}_-]{3,}$") & w.rlike(r"\p{L}")))
 
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, reach: int = 80, least_contexts: int = 3, disclosure: float = 0.9) -> DataFrame:
+def disclosing_terms(found: DataFrame, docs: DataFrame, least_texts: int = 3, disclosure: float = 0.9) -> DataFrame:
     """(``term``) whose mutual information with an entity is at least ``disclosure`` of the entity's information.
 
-    Terms are counted within ``reach`` characters of an entity. They must stand
-    in ``least_contexts`` different surroundings of it, so copies of one text
-    prove nothing.
+    Terms are counted over whole texts, wherever they stand. Only distinct
+    texts count, so copies of one text prove nothing, and ``least_texts`` of
+    them must hold both the entity and the term.
     """
-    spans = docs.join(found.filter(F.size("spans") > 0), "row").select("row", "text", F.explode("spans").alias("s"))
-    left = F.expr(f"substring(text, greatest(s.start - {reach}, 0) + 1, least(s.start, {reach}))")
-    right = F.expr(f"substring(text, s.end + 1, {reach})")
-    near = spans.select("row", F.struct("s.kind", "s.value").alias("entity"),
-                        F.concat_ws(" ", F.regexp_replace(left, r"^\S+", ""), F.regexp_replace(right, r"\S+$", "")).alias("context")).distinct()
-    near = keep(near.select("row", "entity", F.xxhash64("context").alias("context"), F.explode(_terms(F.col("context"))).alias("term")), "near")
-    entities = found.select("row", F.explode("spans").alias("s")).select("row", F.struct("s.kind", "s.value").alias("entity")) \
-        .distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    n = F.lit(float(found.count()))
+    n = F.lit(float(found.select("content").distinct().count()))
+    texts = found.filter(F.size("spans") > 0).dropDuplicates(["content"]).select(
+        "content", "terms", F.array_distinct(F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["value"].alias("value")))).alias("entities"))
+    texts = keep(texts, "entity_texts")
     information = F.log(n / F.col("with_entity"))
 
     def discloses(with_term: str) -> Column:
         mutual = F.log(F.col("both") * n / (F.col(with_term) * F.col("with_entity")))
         return (information > 0) & (mutual >= disclosure * information)
 
-    # a term is at least as frequent as near entities alone, which already rules out the common ones
-    seen = near.groupBy("term").agg(F.count_distinct("row").alias("near_any"))
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both")) \
-        .filter(F.col("contexts") >= least_contexts).join(seen, "term").join(entities, "entity").filter(discloses("near_any"))
+    holders = texts.select("content", F.explode("entities").alias("entity"))
+    entities = holders.groupBy("entity").agg(F.count("*").alias("with_entity")).filter(F.col("with_entity") >= least_texts)
+    held = holders.join(entities, "entity").groupBy("content").agg(F.collect_list(F.struct("entity", "with_entity")).alias("held"))
+    near = texts.join(held, "content").select("terms", F.explode("held").alias("h")).select("h.*", F.explode("terms").alias("term"))
+    # a term is at least as frequent as in texts with entities alone, which already rules out the common ones
+    seen = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("near_any"))
+    pairs = near.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("both")) \
+        .filter(F.col("both") >= least_texts).join(seen, "term").filter(discloses("near_any"))
     pairs = keep(pairs, "term_pairs")
-    terms = docs.select(F.explode(_terms(F.col("text"))).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi") \
-        .groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = docs.select("content", F.explode(_terms(F.col("text"))).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi") \
+        .distinct().groupBy("term").agg(F.count("*").alias("with_term"))
     return pairs.join(terms, "term").filter(discloses("with_term")).select("term").distinct()
 
 
@@ -109,9 +108,13 @@ def private_spans(docs: DataFrame) -> DataFrame:
 
     Spans hold start, kind (place in KINDS), end and value; null text has none.
     """
-    docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    found = keep(docs.select("row", entity_spans(F.col("text")).alias("spans")), "entities").dropDuplicates(["row"])
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.xxhash64(text).alias("content"), text.alias("text"))
+    found = docs.withColumn("spans", entity_spans(F.col("text"))) \
+        .select("row", "content", "spans", F.when(F.size("spans") > 0, _terms(F.col("text"))).alias("terms"))
+    found = keep(found, "entities")
     terms = keep(disclosing_terms(found, docs), "terms")
+    found = found.select("row", "spans").dropDuplicates(["row"])
     holders = docs.select("row", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term") \
         .groupBy("row").agg(F.concat(F.lit(r"(?i)(?<![\p{L}\p{N}_-])(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"),
                                      F.lit(r")(?![\p{L}\p{N}_-])")).alias("pattern"))

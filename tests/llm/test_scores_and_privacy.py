@@ -105,3 +105,12 @@ def test_disclosing_terms_are_generalised(spark):
     assert got[200] == "ask [term]." and got[201] is None and got[202] == "" and got[20] == dict(texts)[20]
     assert got[100] == copy.replace("z@example.org", "[email]")
     assert private_terms.sanitise(documents(spark, [])).count() == 0
+
+
+def test_terms_far_from_their_entity_are_generalised(spark):
+    rng = random.Random(10)
+    # names and addresses made up for this test
+    texts = [(i, f"Dear Quillfeather {sentence(rng, 100)} q@example.org {sentence(rng, 20)}") for i in range(6)]
+    texts += [(i, sentence(rng, 120)) for i in range(20, 60)]
+    got = {r.doc_id: r.text for r in private_terms.sanitise(documents(spark, texts)).collect()}
+    assert got[0] == texts[0][1].replace("Dear Quillfeather", "[term] [term]").replace("q@example.org", "[email]")
