@@ -114,3 +114,12 @@ def test_terms_far_from_their_entity_are_generalised(spark):
     texts += [(i, sentence(rng, 120)) for i in range(20, 60)]
     got = {r.doc_id: r.text for r in private_terms.sanitise(documents(spark, texts)).collect()}
     assert got[0] == texts[0][1].replace("Dear Quillfeather", "[term] [term]").replace("q@example.org", "[email]")
+
+
+def test_outer_words_of_short_texts_are_generalised(spark):
+    rng = random.Random(11)
+    # names and addresses made up for this test
+    texts = [(i, f"Quillfeather q@example.org{' ' * i}") for i in range(4)] + [(i, f"z@example.org{' ' * i} Umberlane") for i in range(10, 14)]
+    texts += [(i, sentence(rng, 40)) for i in range(20, 60)]
+    got = {r.doc_id: r.text for r in private_terms.sanitise(documents(spark, texts)).collect()}
+    assert got[0] == "[term] [email]" and got[10].split() == ["[email]", "[term]"]
