@@ -61,6 +61,7 @@ SCHEMAS = {
     ),
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 
