@@ -12,7 +12,9 @@ task place them the same way again.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm.tables import batch_of, keep, utf8
+from tablelab.llm.token_alignment import byte_letters
 from tablelab.llm.words import blocks
 from tablelab.sources.tables import read_table
 
@@ -30,30 +33,73 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 END_ID = 0
 
 
+class WordCoder:
+    """Encodes many words at once by a merge vocabulary with word ends, for the tokenizers library.
+
+    The tiktoken library does the merging, about eight times as fast: a control character stands for the word end,
+    and joins the last letter before any other merge, as its pairs have the lowest ids. Words for which this or
+    Python's lower case could differ go to the tokenizers library.
+    """
+
+    END, MARK = "\x01", "\x02"
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import regex
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        self.tokenizer, letters, suffix = Tokenizer.from_file(path), byte_letters(), content["model"]["end_of_word_suffix"]
+        special = {t["content"] for t in content["added_tokens"]}
+        ranks = {}
+        for name, i in content["model"]["vocab"].items():
+            if name not in special:
+                stem = name.removesuffix(suffix)
+                piece = bytes(letters[c] for c in stem) + self.END.encode() * (stem != name)
+                ranks[piece] = min(i, ranks.get(piece, i))
+        self.pieces = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.coder = tiktoken.Encoding(path, pat_str=f"[^{self.END}]+{self.END}", mergeable_ranks=ranks, special_tokens={})
+        self.mark, = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        self.rare = regex.compile(f"[{self.END}{self.MARK}<Σİ]").search
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as little-endian 32-bit numbers; words hold no space."""
+        joined = " ".join(words)
+        odd = {i for i, w in enumerate(words) if self.rare(w)} if self.rare(joined) else set()
+        if odd:
+            joined = " ".join("" if i in odd else w for i, w in enumerate(words))
+        lower = unicodedata.normalize("NFC", joined).lower().split(" ")
+        split = [w if w.isalpha() else self.END.join(self.pieces(w)) for w in lower]  # letters alone are one piece
+        ids = np.array(self.coder.encode_ordinary(f"{self.END}{self.MARK}{self.END}".join([*split, ""])), "<u4")
+        data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark)).tolist()
+        found = [data[a + 4:b] for a, b in zip([-4, *ends], ends)]
+        for i in odd:
+            found[i] = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, "<u4").tobytes()
+        return found
+
+
+@functools.cache
+def word_coder(path: str) -> WordCoder:
+    return WordCoder(path)
+
+
 class WordIds(dict):
-    """Token ids of each white-space word, as little-endian 32-bit numbers.
+    """Token ids of each white-space word.
 
     The tokenizer never joins characters across white space, so a text's ids
     are those of its words in order. At most ``limit`` words are remembered.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+    def __init__(self, coder: WordCoder, limit: int = 400_000):
+        self.coder, self.limit = coder, limit
 
     def learn(self, words: set[bytes]) -> None:
         if len(self) > self.limit:
             self.clear()
         new = [w for w in words if w not in self]
-        coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
-
-
-@functools.cache
-def word_ids(path: str) -> WordIds:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordIds(path)
+        self.update(zip(new, self.coder.encode([w.decode("utf-8", "replace") for w in new])))
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
@@ -66,7 +112,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFra
     end, size = np.array([END_ID], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = word_ids(tokenizer)
+        ids = WordIds(word_coder(tokenizer))  # forgotten when the task ends
         for batch in batches:
             keys, out = batch.column(0).to_pylist(), []
             for first, texts in blocks(utf8(batch.column(1))):
