@@ -103,15 +103,8 @@ def matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percent
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
-def near_duplicate_classes(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id of the class) of every document.
-
-    Documents link when the Jaccard similarity of their distinct k-word
-    n-grams is at least ``percent`` %; classes are what links connect. Fewer
-    than k words count as one n-gram; null or empty texts have none and stay
-    alone. Repeated rows link like any other copies, and a class without any id
-    has a null ``component_id``. Columns other than ``doc_id`` and ``text`` are ignored.
-    """
+def linked_documents(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """``row`` (hash of id and text), ``doc_id``, ``size`` and ``component`` of every document; null without words."""
     signed = keep(signatures(docs, k, percent), "signatures")
     one = signed.filter("size > 0").groupBy("item").agg(F.min("row").alias("row"))
     sets = keep(signed.join(one.select("row"), "row").dropDuplicates(["row"]), "sets")
@@ -141,8 +134,20 @@ def near_duplicate_classes(docs: DataFrame, k: int = 5, percent: int = 80) -> Da
     classes = connected_components(keep(links.unionByName(more), "links"), "a", "b")
 
     # texts with equal sets are one item only if they are equal; empty ones stay alone
-    found = signed.select("doc_id", "item", "size").join(classes.withColumnRenamed("node", "item"), "item", "left") \
-        .withColumn("component", F.when(F.col("size") > 0, F.coalesce("component", "item")))
+    return signed.select("row", "doc_id", "item", "size").join(classes.withColumnRenamed("node", "item"), "item", "left") \
+        .select("row", "doc_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "item")).alias("component"))
+
+
+def near_duplicate_classes(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id of the class) of every document.
+
+    Documents link when the Jaccard similarity of their distinct k-word
+    n-grams is at least ``percent`` %; classes are what links connect. Fewer
+    than k words count as one n-gram; null or empty texts have none and stay
+    alone. Repeated rows link like any other copies, and a class without any id
+    has a null ``component_id``. Columns other than ``doc_id`` and ``text`` are ignored.
+    """
+    found = linked_documents(docs, k, percent)
     smallest = found.filter("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(smallest, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
@@ -155,10 +160,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without the later members of each class; the smallest id stays.
+    """The documents, with one row left of each class of near duplicates; rows without words stay.
 
-    Documents without an id stay when no document of their class has one.
+    The row with the smallest id stays (null ids last, then by a hash of id and
+    text), whatever other rows share that id. Of rows repeated with equal id and text, any one stays.
     """
-    classes = near_duplicate_classes(docs.select("doc_id", "text"), k, percent)
-    gone = classes.filter("doc_id != component_id").select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("__gone"), "left_anti")
+    found = keep(linked_documents(docs.select("doc_id", "text"), k, percent).filter("size > 0"), "linked")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    kept = found.groupBy("component").agg(first.alias("first")).select(F.col("first.row").alias("__row"))
+    times = found.groupBy(F.col("row").alias("__row")).agg(F.count("*").alias("__times"))
+    changed = times.join(kept.withColumn("__kept", F.lit(True)), "__row", "left").filter("__kept is null or __times > 1")
+    # most documents are in no class with others and pass; only rows that stay but are repeated are grouped
+    marked = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(changed, "__row", "left")
+    once = marked.filter("__kept").dropDuplicates(["__row"])
+    return marked.filter("__times is null").unionByName(once).select(*docs.columns)

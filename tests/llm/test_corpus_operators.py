@@ -61,7 +61,17 @@ def test_one_near_duplicate_stays(spark):
     kept = ngram_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = Counter(r.doc_id for r in kept.collect())
-    assert ids[7] == 1 and ids[8] == ids[10] == ids[13] == 0 and ids[1] == ids[2] == ids[3] == 1
+    assert ids[7] == ids[6] == 1 and ids[8] == ids[10] == ids[13] == ids[None] == 0 and ids[1] == ids[2] == ids[3] == 1
+
+
+def test_rows_of_one_id_stay_or_go_by_their_text(spark):
+    rng = random.Random(8)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    texts = [(5, a), (6, a), (6, b), (None, c), (None, c), (None, c + " more"), (7, d), (7, d), (None, None), (None, None)]
+    kept = [(r.doc_id, r.text) for r in ngram_join.drop_near_duplicates(documents(spark, texts)).collect()]
+    assert Counter(t for _, t in kept if t in (a, b, d)) == {a: 1, b: 1, d: 1}
+    assert sorted(i for i, t in kept if t in (a, b)) == [5, 6] and kept.count((None, None)) == 2
+    assert sum((t or "").startswith(c) for _, t in kept) == 1 and len(kept) == 6
 
 
 def brute_lines(texts, k=5, percent=80):
