@@ -166,3 +166,48 @@ def diff_consecutive(trials: DataFrame, fields: dict[str, str]) -> DataFrame:
         field_text(F.col(f), kind).alias("new_value")) for f, kind in fields.items()])
     out = p.select("run_id", "iteration", F.explode(stack).alias("__d"))
     return out.filter("__d.changed").select("run_id", "iteration", "__d.field", "__d.old_value", "__d.new_value")
+
+
+def recipe_lines(text: Column) -> Column:
+    """Distinct lines of a recipe in order of appearance, without line ends, trailing blanks and empty lines."""
+    bare = F.transform(F.split(text, r"\r?\n", -1), lambda line: F.regexp_replace(line, r"[ \t]+\z", ""))
+    return F.array_distinct(F.filter(bare, lambda line: line != ""))
+
+
+def explain_changes(trials: DataFrame, texts: DataFrame) -> DataFrame:
+    """What each trial changed against the latest trial kept before it, and what that gained (needs ``__sign``).
+
+    ``texts`` has one ``recipe_text`` per (``run_id``, ``iteration``). Trials without a
+    kept one before them are left out. ``gain`` is positive when better, whatever the metric.
+    """
+    before = Window.partitionBy("run_id").orderBy("iteration").rowsBetween(Window.unboundedPreceding, -1)
+    decided = keep_or_revert(trials).withColumn("kept", F.col("decision") == "keep")
+    base = F.last(F.when(F.col("kept"), F.struct("iteration", "primary_metric_value")), ignorenulls=True).over(before)
+    value = F.when(F.col("status") != "failed", F.col("primary_metric_value"))
+    found = decided.withColumn("__base", base).filter("__base is not null").select(
+        "run_id", "iteration", F.col("__base.iteration").alias("base_iteration"), "kept",
+        ((value - F.col("__base.primary_metric_value")) * F.col("__sign")).alias("gain"))
+    lines = texts.select("run_id", "iteration", recipe_lines(F.col("recipe_text")).alias("lines"))
+    found = found.join(lines, ["run_id", "iteration"], "left") \
+        .join(lines.toDF("run_id", "base_iteration", "base_lines"), ["run_id", "base_iteration"], "left")
+    return found.select("run_id", "iteration", "base_iteration", "kept", "gain",
+                        F.array_except("lines", "base_lines").alias("added_lines"),
+                        F.array_except("base_lines", "lines").alias("removed_lines"))
+
+
+def reconcile_events(ledger: DataFrame, events: DataFrame) -> DataFrame:
+    """Trials that the ledger and the ``trial_end`` events of the run log disagree on.
+
+    A trial is at odds when any of its events has another status than the ledger, or none.
+    ``log_status`` is that of the latest such event.
+    """
+    logged = ledger.select("run_id", "iteration", F.col("status").alias("ledger_status"), F.lit(True).alias("logged")).distinct()
+    ends = events.filter((F.col("event") == "trial_end") & F.col("iteration").isNotNull()) \
+        .select("run_id", "iteration", "status", "ts", F.lit(True).alias("ended"))
+    differs = F.col("ended") & (F.col("logged").isNull() | ~F.col("status").eqNullSafe(F.col("ledger_status")))
+    found = logged.join(ends, ["run_id", "iteration"], "full").groupBy("run_id", "iteration", "ledger_status", "logged").agg(
+        F.max("ended").alias("ended"), F.max(F.when(differs, F.struct("ts", "status"))).alias("last"))
+    issue = F.when(F.col("ended").isNull(), "missing_in_log").when(F.col("logged").isNull(), "missing_in_ledger") \
+        .when(F.col("last").isNotNull(), "status_mismatch")
+    return found.withColumn("issue", issue).filter("issue is not null") \
+        .select("run_id", "iteration", "issue", "ledger_status", F.col("last.status").alias("log_status"))
