@@ -15,9 +15,10 @@ cannot change another's score.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -25,7 +26,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
@@ -35,12 +36,13 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import nan_to_null
 from tablelab.operators.features import column_quantiles, scalar_row, training_mode
 from tablelab.operators.ordered import positions
+from tablelab.operators.svr import fit_linear_svr
 
 # Category dictionaries up to this many (column, value) rows are broadcast to
 # every task (a few MB); larger ones are joined by shuffle.
@@ -76,7 +78,8 @@ def fit_prep(train: DataFrame, numeric: list[str], categorical: list[str], scale
                    for c in numeric]
         t = train.select(*imputed)
         s = scalar_row(t.agg(*[F.avg(c).alias(f"m_{c}") for c in numeric],
-                             *[F.stddev_pop(c).alias(f"s_{c}") for c in numeric]))
+                             # rounding can leave a constant column with a tiny spread
+                             *[F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(f"s_{c}") for c in numeric]))
         prep.means = {c: s.get(f"m_{c}") or 0.0 for c in numeric}
         prep.stds = {c: (s.get(f"s_{c}") or 1.0) or 1.0 for c in numeric}
     if categorical:
@@ -144,6 +147,26 @@ class FittedModel:
         return p
 
 
+def save_model(fitted: FittedModel, spark: SparkSession, folder: str) -> str:
+    """Save a fitted model with its preparation below ``folder``, for ``load_model``."""
+    stages = [m for m in (fitted.model, fitted.calibrator) if m is not None]
+    PipelineModel(stages=stages).save(f"{folder}/stages")
+    if fitted.prep.vocab is not None:
+        fitted.prep.vocab.write.parquet(f"{folder}/categories")
+    state = {"prep": asdict(replace(fitted.prep, vocab=None)), "kind": fitted.kind, "log_target": fitted.log_target}
+    spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1).write.text(f"{folder}/state")
+    return folder
+
+
+def load_model(spark: SparkSession, folder: str) -> FittedModel:
+    """A model saved by ``save_model``; it scores as the saved one did."""
+    state = json.loads(spark.read.text(f"{folder}/state").first().value)
+    prep, stages = Prep(**state["prep"]), PipelineModel.load(f"{folder}/stages").stages
+    if prep.categorical:
+        prep.vocab = spark.read.parquet(f"{folder}/categories")
+    return FittedModel(prep, stages[0], state["kind"], stages[1] if len(stages) > 1 else None, state["log_target"])
+
+
 def _label_std(train: DataFrame, label: str) -> float:
     return scalar_row(train.agg(F.stddev_pop(F.col(label).cast("double")).alias("s"))).get("s") or 1.0
 
@@ -208,6 +231,11 @@ def _fit_estimator(x: DataFrame, model: str, task: str, seed: int, weight: str |
                                stepSize=params.get("stepSize", 0.1), seed=seed,
                                minInstancesPerNode=params.get("minInstancesPerNode", 1),
                                lossType=params.get("lossType", "squared"))
+    elif model == "svm" and task == "regression":
+        intercept, *weights = fit_linear_svr(x, params.get("epsilon", 0.1), params.get("penalty", 1.0))
+        terms = "".join(f" + {w!r}D * `{c}`" for w, c in zip(map(float, weights), prep.feature_columns))
+        statement = f"SELECT *, {float(intercept)!r}D{terms} AS prediction FROM __THIS__"
+        return FittedModel(prep, SQLTransformer(statement=statement), kind, None, log_target)
     elif model == "svm":
         est = LinearSVC(regParam=params.get("regParam", 1.0 / n), maxIter=200, standardization=False)
         kind = "svm"

@@ -33,7 +33,8 @@ def snapshot_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
 SNAPSHOT_ORDER_FEATURES_SQL = """
 WITH known AS (
   SELECT s.snapshot_id, s.snapshot_at, o.order_id, max_by(o, o.ingested_at) AS o
-  FROM account_snapshots s JOIN account_orders o ON o.ingested_at <= s.snapshot_at
+  FROM account_snapshots s JOIN (SELECT DISTINCT account_id, order_id FROM account_orders) a ON a.account_id = s.account_id
+  JOIN account_orders o ON o.order_id = a.order_id AND o.ingested_at <= s.snapshot_at
   GROUP BY ALL
 ), history AS (
   SELECT snapshot_id, snapshot_at, o.account_id, o.order_at, o.sku,
