@@ -75,18 +75,18 @@ def column_types(df: DataFrame, columns: list[str] | None = None) -> dict[str, s
     return out
 
 
-def profile_columns(df: DataFrame, target: str, key: str | None = None, task: str = "binary_classification",
+def profile_columns(df: DataFrame, target: str | None, key: str | None = None, task: str = "binary_classification",
                     types: dict | None = None) -> DataFrame:
     """One row per column (key and target left out) with type, missing fraction,
     distinct count, skewness, target association and flags.
 
     Types and per-column statistics come from two wide aggregates (moments and
     counts, then distinct counts); the correlation ratio of non-numeric columns
-    adds one grouped pass.
+    adds one grouped pass. Without a target there are no association and leak columns.
     """
     spark = df.sparkSession
     cols = [c for c in df.columns if c not in (target, key)]
-    y = nan_to_null(F.col(_q(target)).cast("double"))
+    y = nan_to_null(F.col(_q(target)).cast("double")) if target else None
     aggs = [F.count("*").alias("__rows")]
     distinct = []
     for i, c in enumerate(cols):
@@ -97,7 +97,7 @@ def profile_columns(df: DataFrame, target: str, key: str | None = None, task: st
         if isinstance(dt, NUMERIC_TYPES):
             aggs.append(F.count_if(v.isNotNull() & ~v.isin(0, 1)).alias(f"n01_{i}"))
             aggs.append(sample_skewness(v.cast("double")).alias(f"sk_{i}"))
-        if isinstance(dt, NUMERIC_TYPES + (T.BooleanType,)) and task != "other":
+        if isinstance(dt, NUMERIC_TYPES + (T.BooleanType,)) and target and task != "other":
             aggs.append(abs_pearson(v.cast("double"), y).alias(f"r_{i}"))
     # Distinct counts run as their own aggregate: mixed with the moments, Spark
     # would copy every row once per distinct column and carry all moment inputs along.
@@ -118,7 +118,7 @@ def profile_columns(df: DataFrame, target: str, key: str | None = None, task: st
             else:
                 types[c] = "other"
     eta_cols = [c for c in cols if types[c] in ("categorical", "id-like", "datetime")]
-    etas = correlation_ratios(df, eta_cols, target) if eta_cols else {}
+    etas = correlation_ratios(df, eta_cols, target) if eta_cols and target else {}
     out = []
     for i, c in enumerate(cols):
         t = types[c]
@@ -132,7 +132,8 @@ def profile_columns(df: DataFrame, target: str, key: str | None = None, task: st
     schema = ("column_name string, semantic_type string, missing_fraction double, n_unique bigint, "
               "skewness double, target_association double, high_missing boolean, likely_id boolean, "
               "leak boolean, grouping_key boolean")
-    return spark.createDataFrame(out, schema)
+    found = spark.createDataFrame(out, schema)
+    return found if target else found.drop("target_association", "leak")
 
 
 def correlation_ratios(df: DataFrame, cols: list[str], target: str) -> dict[str, float]:
@@ -146,7 +147,9 @@ def correlation_ratios(df: DataFrame, cols: list[str], target: str) -> dict[str,
     y = nan_to_null(F.col(_q(target)).cast("double"))
     d = df.select(y.alias("__y"), *[F.col(_q(c)).alias(f"c{i}") for i, c in enumerate(cols)]) \
         .filter(F.col("__y").isNotNull())
-    tot = scalar_row(d.agg(F.avg("__y").alias("m"), (F.var_pop("__y") * F.count("*")).alias("sst")))
+    # rounding can leave a constant target with a tiny spread
+    spread = F.when(F.min("__y") < F.max("__y"), F.var_pop("__y") * F.count("*"))
+    tot = scalar_row(d.agg(F.avg("__y").alias("m"), spread.alias("sst")))
     mean, sst = tot.get("m"), tot.get("sst")
     if mean is None:
         return {c: None for c in cols}

@@ -276,13 +276,15 @@ def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("rank").alias("list_rank"))
 
 
-def ingest_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_order_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the feed into a current-orders table (newest arrival per order wins) and
-    set aside orders whose newest version has no order time."""
+    set aside orders whose newest version has no order time.
+
+    With the ``folder`` of an earlier run, the feed is merged into that run's table."""
     from tablelab.session import new_folder
     from tablelab.sources.feed import merge_feed_batch, quarantined_orders
     feed = read_table(spark, data_dir, "account_orders")
-    folder = new_folder(spark, "current_orders")
+    folder = folder or new_folder(spark, "current_orders")
     current = merge_feed_batch(spark, feed, f"{folder}/table")
     quarantined_orders(spark, f"{folder}/table").write.mode("overwrite").parquet(f"{folder}/quarantine")
     return current

@@ -45,6 +45,24 @@ def profile_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof
 
 
+def profile_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per column of the modelling table for next-month spend, saved with statistics and examples as a report."""
+    from tablelab.plans.reports import save_full_report
+    df = snapshots(spark, data_dir)
+    found = profile.profile_columns(df, "next_month_spend", KEY, "regression")
+    save_full_report(df, found, KEY, "account_snapshots", profile.target_stats(df, "next_month_spend"))
+    return found
+
+
+def profile_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per column of the account master, which has no target, saved with statistics and examples as a report."""
+    from tablelab.plans.reports import save_full_report
+    df = read_table(spark, data_dir, "accounts")
+    found = profile.profile_columns(df, None, "account_id")
+    save_full_report(df, found, "account_id", "accounts")
+    return found
+
+
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every numeric, non-0/1 column of the modelling table."""
     df = snapshots(spark, data_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import nan_to_null
+from tablelab.sources.files import path_exists
 from tablelab.sources.tables import SCHEMAS, read_table
 
 FEED_COLUMNS = ["order_id", "account_id", "order_at", "ingested_at", "sku", "quantity", "amount",
@@ -81,12 +82,10 @@ def merge_feed_batch(spark: SparkSession, batch: DataFrame, table_path: str) ->
     batch = batch.select(*FEED_COLUMNS).withColumn("amount", nan_to_null("amount"))
     batch = batch.withColumn("bucket", _bucket())
     touched = batch.select("bucket").distinct()
-    try:
+    merged_input = batch
+    if path_exists(spark, table_path):  # any other trouble in reading the table must not empty it
         existing = spark.read.schema(SCHEMAS["account_orders"] + ", bucket INT").parquet(table_path)
-        existing = existing.join(touched, "bucket", "left_semi")
-        merged_input = existing.unionByName(batch)
-    except Exception:
-        merged_input = batch
+        merged_input = existing.join(touched, "bucket", "left_semi").unionByName(batch)
     merged = latest_versions(merged_input, FEED_COLUMNS).withColumn("bucket", _bucket())
     # Cut lineage before overwriting partitions that the merge itself reads.
     merged = merged.checkpoint(eager=True)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Text tokens that a pandas CSV reader treats as missing by default.
 MISSING_TOKENS = [
@@ -18,13 +17,38 @@ class DataLoadError(ValueError):
     """Raised when a dataset path is missing, of an unknown kind, or unreadable."""
 
 
-def _check_path(path: str, suffix: str) -> None:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever storage Spark reads ``path`` from."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def _check_path(spark: SparkSession, path: str, suffix: str) -> None:
     if not path.lower().endswith(suffix):
         raise DataLoadError(f"unsupported file type: {path}")
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         raise DataLoadError(f"no such file: {path}")
 
 
+def load_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a CSV file with a header into the columns and types of ``schema``.
+
+    Fields that equal one of MISSING_TOKENS are null. All other text comes back
+    as written: outer spaces, case, quotes (doubled inside quoted fields),
+    backslashes and line breaks. Columns are matched by name, in any order; a
+    missing one is a load error. A field that doesn't fit its type stops the job
+    that reads it, rather than turning into a null.
+    """
+    _check_path(spark, path, ".csv")
+    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
+    wanted = StructType.fromDDL(schema)
+    absent = [f.name for f in wanted if f.name not in raw.columns]
+    if absent:
+        raise DataLoadError(f"no columns {absent} in {path}")
+    field = lambda c: F.when(~F.col(f"`{c}`").isin(MISSING_TOKENS), F.col(f"`{c}`"))
+    return raw.select(*((field(f.name) if isinstance(f.dataType, StringType) else field(f.name).cast(f.dataType)).alias(f.name) for f in wanted))
+
+
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file with a header, treating the usual missing tokens as null.
 
@@ -32,7 +56,7 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     left as string by one aggregate over failed ``try_cast``s, so that a
     column holding ``NA`` stays numeric and date-like text stays text.
     """
-    _check_path(path, ".csv")
+    _check_path(spark, path, ".csv")
     raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
     cleaned = raw.select([
         F.when(F.col(f"`{c}`").isin(MISSING_TOKENS), None).otherwise(F.col(f"`{c}`")).alias(c)
@@ -65,7 +89,7 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read Parquet, optionally with a declared schema."""
-    _check_path(path, ".parquet")
+    _check_path(spark, path, ".parquet")
     reader = spark.read.schema(schema) if schema else spark.read
     try:
         return reader.parquet(path)
@@ -80,7 +104,7 @@ def load_dataset(spark: SparkSession, path: str) -> DataFrame:
         return scan_csv(spark, path)
     if lower.endswith(".parquet"):
         return scan_parquet(spark, path)
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         raise DataLoadError(f"no such file: {path}")
     raise DataLoadError(f"unsupported file type: {path}")
 
