@@ -97,7 +97,7 @@ def previous_value(df: DataFrame, by: list[str], order: list[Column], name: str,
 
 
 def exact_quantiles(df: DataFrame, by: list[str], value: Column, qs: dict[str, float],
-                    partitions: int | None = None, with_count: str | None = None) -> DataFrame:
+                    partitions: int | None = None, with_count: str | None = None, times: Column | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     The quantile q of n sorted values sits at position h = q (n - 1); the result
@@ -106,10 +106,11 @@ def exact_quantiles(df: DataFrame, by: list[str], value: Column, qs: dict[str, f
     row per group with a column per entry of ``qs`` (and the count when
     ``with_count`` names it). Equal values are counted first, so a value that
     fills the column is one row from then on; an order statistic is the value
-    whose running count reaches its position.
+    whose running count reaches its position. ``times`` tells how often each row's value counts (once by default).
     """
-    counted = (df.select(*by, value.cast("double").alias("__x")).filter(F.col("__x").isNotNull())
-               .groupBy(*by, "__x").agg(F.count("*").alias("__c")))
+    times = F.lit(1).cast("bigint") if times is None else times
+    counted = (df.select(*by, value.cast("double").alias("__x"), times.alias("__n")).filter(F.col("__x").isNotNull())
+               .groupBy(*by, "__x").agg(F.sum("__n").alias("__c")))
     ranked = running_sums(counted, by, [F.col("__x")], {"__upto": F.col("__c")}, partitions, total={"__n": "__upto"})
 
     def value_at(position: Column) -> Column:

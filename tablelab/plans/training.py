@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import utc_date, utc_ts
+from tablelab.operators.backtest import backtest_scores
 from tablelab.operators.drift import feature_drift
+from tablelab.operators.metrics import classification_metrics
 from tablelab.operators.policy import Encode, Fill, Limit, Policy, Scale, prepare_and_save
 from tablelab.plans.modelling import CATEGORICAL, NUMERIC
 from tablelab.sources.tables import read_table
 
 TRAIN_END = datetime(2022, 6, 1, tzinfo=timezone.utc)
+BACKTEST = "fold int, segment_column string, segment_value string, test_month date, n_test bigint, roc_auc double, " \
+    "average_precision double, ks_stat double, brier_score double, log_loss double"
 SCALED = ["orders_90d", "spend_90d", "days_since_last_order", "distinct_skus", "tenure_days", "support_tickets", "discount_share"]
 
 
@@ -41,6 +45,31 @@ def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_drift(rows, "segment", month, NUMERIC, [c for c in CATEGORICAL if c != "segment"]).withColumnRenamed("period", "month")
 
 
+def backtest_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline churn model as it would have done month by month, overall and by segment and region.
+
+    Each fold learns from all months before the one it is tested on. Folds that
+    have seen one class only are left out, and so are segments whose test rows hold one class.
+    """
+    month = F.trunc(utc_date("snapshot_at"), "month")
+    rows = read_table(spark, data_dir, "account_snapshots").filter("churned is not null").withColumn("month", month)
+    months = rows.groupBy("month").agg(F.min("churned").alias("low"), F.max("churned").alias("high")) \
+        .orderBy("month").collect()  # one row a month
+    if len(months) < 2:
+        return spark.createDataFrame([], BACKTEST)
+    number = F.array_position(F.array(*(F.lit(m.month) for m in months)), F.col("month")).cast("int")
+    both = [f for f in range(1, len(months)) if min(m.low for m in months[:f]) < max(m.high for m in months[:f])]
+    segments = [c for c in CATEGORICAL if c != "channel_mix"]
+    scores = backtest_scores(rows.withColumn("period", number), len(months), "churned", NUMERIC, CATEGORICAL, ["month", *segments])
+    scores = scores.filter(F.col("fold").isin(both)).checkpoint()
+    names = [F.struct(F.lit("all").alias("c"), F.lit("all").alias("v"))] + [F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in segments]
+    long = scores.select("fold", "month", "label", "score", F.explode(F.array(*names)).alias("s")).filter("s.v is not null") \
+        .select("fold", F.col("s.c").alias("segment_column"), F.col("s.v").alias("segment_value"), F.col("month").alias("test_month"), "label", "score")
+    found = classification_metrics(long, ["fold", "segment_column", "segment_value", "test_month"])
+    return found.filter("segment_column = 'all' or roc_auc is not null").select(
+        "fold", "segment_column", "segment_value", "test_month", F.col("n").alias("n_test"), "roc_auc", "average_precision", "ks_stat", "brier_score", "log_loss")
+
+
 def _number(c: str) -> str:
     """NaN as null, in DuckDB; tested by its text form, as Parquet statistics leave NaN out."""
     return f"CASE WHEN CAST({c} AS VARCHAR) <> 'nan' THEN CAST({c} AS DOUBLE) END"
