@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelab.functions.columns import nan_to_null, null_safe_join, seeded_hash
+from tablelab.functions.columns import nan_to_null, null_safe_join
 from tablelab.functions.stats import abs_pearson
 from tablelab.operators.features import scalar_row
-from tablelab.operators.ordered import exact_quantiles, positions
+from tablelab.operators.ordered import exact_quantiles
 
 
 def group_stats(df: DataFrame, by: list[str], value: str) -> DataFrame:
@@ -87,7 +92,12 @@ def binned_long(df: DataFrame, numeric: list[str], categorical: list[str], keep:
 def mutual_information_long(long: DataFrame, by: list[str], y: str) -> DataFrame:
     """MI = sum p(x,y) ln(p(x,y) / (p(x) p(y))) per (by..., feature), NULL x a value of its own."""
     keys = by + ["feature"]
-    joint = long.groupBy(*keys, "x", y).agg(F.count("*").cast("double").alias("__nxy"))
+    return joint_information(long.groupBy(*keys, "x", y).agg(F.count("*").alias("n")), keys, y)
+
+
+def joint_information(joint: DataFrame, keys: list[str], y: str) -> DataFrame:
+    """MI per ``keys`` from the counts ``n`` of every pair of ``x`` and ``y``."""
+    joint = joint.withColumn("__nxy", F.col("n").cast("double"))
     wx = Window.partitionBy(*[F.col(k) for k in keys], F.col("x"))
     wy = Window.partitionBy(*[F.col(k) for k in keys], F.col(y))
     wall = Window.partitionBy(*[F.col(k) for k in keys])
@@ -104,27 +114,59 @@ def mutual_information(df: DataFrame, numeric: list[str], categorical: list[str]
     return mutual_information_long(long, [], target)
 
 
-def null_importance(df: DataFrame, key: str, numeric: list[str], categorical: list[str], target: str,
+def null_importance(df: DataFrame, numeric: list[str], categorical: list[str], target: str,
                     runs: int = 20, seed: int = 3, q: float = 0.9, bins: int = 10) -> DataFrame:
     """Actual MI against the ``q`` quantile of MI under ``runs`` label permutations.
 
-    Each run permutes the target over rows: rows are ordered by a seeded hash
-    of (run, key) with distributed positions, and the sorted multiset of
-    labels is dealt along that order, which is a uniformly random
-    permutation that depends only on the seed, run and keys.
+    A permutation changes a feature's contingency table with the target, not its
+    margins, and the tables of random permutations follow the multivariate
+    hypergeometric distribution. So tables are drawn from the margins, and the
+    rows are read once, to count.
     """
-    long = binned_long(df, numeric, categorical, [key, target], bins)
-    actual = mutual_information_long(long, [], target)
-    labels = df.select(key, target)
-    runs_df = labels.select(key, target, F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run"))
-    ordered = positions(runs_df, ["run"], [seeded_hash(f"{seed}:perm", "run", key), F.col(key)], "__pos")
-    sorted_labels = positions(labels, [], [F.col(target), F.col(key)], "__pos").select(
-        "__pos", F.col(target).alias("__perm_y"))
-    perm = ordered.join(sorted_labels, "__pos").select("run", key, "__perm_y")
-    plong = long.select(key, "feature", "x").join(perm, key)
-    null_mi = mutual_information_long(plong, ["run"], "__perm_y")
-    p = exact_quantiles(null_mi, ["feature"], F.col("mutual_information"), {"null_p90": q})
+    joint = binned_long(df, numeric, categorical, [target], bins).groupBy("feature", "x", target).agg(F.count("*").alias("n")).checkpoint()
+    actual = joint_information(joint, ["feature"], target)
+    classes = [r.n for r in df.groupBy(target).agg(F.count("*").alias("n")).orderBy(target).collect()]
+    margins = joint.groupBy("feature", "x").agg(F.sum("n").alias("n"))
+    p = exact_quantiles(shuffled_information(margins, classes, runs, seed), ["feature"], F.col("mutual_information"), {"null_p90": q})
     out = actual.join(p, "feature", "left")
     return out.select("feature", F.col("mutual_information").alias("actual_mi"), "null_p90",
                       F.coalesce(F.col("mutual_information") > F.col("null_p90"), F.lit(False)).alias("keep"))
 
+
+def shuffled_information(margins: DataFrame, classes: list[int], runs: int, seed: int) -> DataFrame:
+    """(``feature``, ``run``, ``mutual_information``) of random tables with the margins (``feature``, ``x``, ``n``) and ``classes``.
+
+    Values of a feature are drawn one after the other from what the earlier ones
+    left, so a task holds a few numbers per run, however many values there are.
+    """
+    total = sum(classes)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, done = None, []
+        for batch in batches:
+            for feature, n in zip(batch.column("feature").to_pylist(), batch.column("n").to_pylist()):
+                if feature != last:
+                    last, rng = feature, np.random.default_rng([seed, zlib.crc32(feature.encode())])
+                    left, found = np.tile(np.array(classes, np.int64), (runs, 1)), np.zeros(runs)
+                    done.append((feature, found))
+                open_ = np.full(runs, n)
+                for y, size in enumerate(classes):
+                    taken = _hypergeometric(rng, left[:, y].copy(), left[:, y + 1:].sum(axis=1), open_)
+                    found += np.where(taken > 0, taken / total * np.log(np.maximum(taken, 1) / n * total / size), 0.0)
+                    left[:, y] -= taken
+                    open_ = open_ - taken
+        for feature, found in done:
+            yield pa.RecordBatch.from_arrays([pa.array([feature] * runs), pa.array(np.arange(1, runs + 1)), pa.array(found)], ["feature", "run", "mutual_information"])
+
+    return margins.repartition("feature").sortWithinPartitions("feature", "x").select("feature", "n") \
+        .mapInArrow(draw, "feature string, run long, mutual_information double")
+
+
+def _hypergeometric(rng: np.random.Generator, good: np.ndarray, bad: np.ndarray, sample: np.ndarray) -> np.ndarray:
+    """How many of ``sample`` rows are good. Beyond NumPy's limit of 10**9 rows, a normal draw with the same mean and variance."""
+    if max(good.max(), bad.max()) < 10 ** 9:
+        return rng.hypergeometric(good, bad, sample)
+    rows = (good + bad).astype(float)
+    share, rest = good / np.maximum(rows, 1), rows - sample
+    spread = np.sqrt(np.maximum(sample * share * (1 - share) * rest / np.maximum(rows - 1, 1), 0))
+    return np.clip(np.rint(rng.normal(sample * share, spread)), np.maximum(sample - bad, 0), np.minimum(good, sample)).astype(np.int64)

@@ -218,7 +218,8 @@ def _fit_estimator(x: DataFrame, model: str, task: str, seed: int, weight: str |
                                           regParam=params.get("regParam", 0.0))
     elif model == "tree":
         cls = DecisionTreeClassifier if task == "classification" else DecisionTreeRegressor
-        est = cls(maxDepth=params.get("maxDepth", 5), seed=seed)
+        est = cls(maxDepth=params.get("maxDepth", 5), minInstancesPerNode=max(1, int(params.get("leaf_share", 0) * n)),
+                  maxBins=params.get("maxBins", 32), seed=seed)
     elif model == "forest":
         cls = RandomForestClassifier if task == "classification" else RandomForestRegressor
         est = cls(numTrees=params.get("numTrees", 100), maxDepth=params.get("maxDepth", 5), seed=seed)

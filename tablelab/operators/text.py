@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IDF, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators.features import scalar_row
-from tablelab.operators.models import positive_probability
+from tablelab.operators.models import fit
 from tablelab.session import shared_dir
 
 # A term is a maximal run of Unicode letters and decimal digits.
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
-def terms(text) -> F.Column:
+def terms(text) -> Column:
     """Terms of the Unicode-lower-cased text, in order, repeats kept."""
     return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
 
@@ -43,41 +40,52 @@ def tfidf(docs: DataFrame, key: str, text: str) -> DataFrame:
     return w.select(key, "term", (F.col("__w") / norm).alias("weight"))
 
 
-def fit_text_classifier(train: DataFrame, text: str, label: str, categorical: list[str], numeric: list[str],
-                        vocab_size: int = 1 << 18, min_df: float = 2.0, C: float = 1.0):
-    """TF-IDF of terms plus one-hot categories and log1p numbers into an L2 logistic regression.
+def term_evidence(docs: DataFrame, key: str, text: str, label: str, categories: list[str], smoothing: float = 0.01) -> DataFrame:
+    """How strongly the terms and the categories of each document speak for label 1: (``key``, ``from_terms``, ``from_categories``).
 
-    Vocabulary and IDF come from training documents only. Returns a fitted
-    PipelineModel that reads ``text``, the categorical and numeric columns.
+    Rows with a null ``label`` are scored only. Every term of the labelled
+    documents gets a weight: the logarithm of how much larger a share it has of
+    all TF-IDF weights under label 1 than under label 0. The weights are a table
+    joined by term, so neither their number nor rare terms are limited. A
+    labelled document is left out of the weights that it is scored with itself;
+    otherwise its own rare terms would give its label away.
     """
-    n = train.count()
-    stages = [
-        CountVectorizer(inputCol="__terms", outputCol="__tf", vocabSize=vocab_size, minDF=min_df),
-        IDF(inputCol="__tf", outputCol="__tfidf"),
-    ]
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"__{c}_idx", handleInvalid="keep"))
-    if categorical:
-        stages.append(OneHotEncoder(inputCols=[f"__{c}_idx" for c in categorical],
-                                    outputCols=[f"__{c}_oh" for c in categorical], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=["__tfidf"] + [f"__{c}_oh" for c in categorical]
-                                  + [f"__{c}_log" for c in numeric], outputCol="features", handleInvalid="keep"))
-    stages.append(LogisticRegression(labelCol="__label", regParam=1.0 / (C * max(n, 1)), maxIter=100))
-    model = Pipeline(stages=stages).fit(prepare_text_rows(train, text, numeric, label))
-    return model
-
-
-def prepare_text_rows(df: DataFrame, text: str, numeric: list[str], label: str | None = None) -> DataFrame:
-    out = df.withColumn("__terms", terms(F.col(text)))
-    for c in numeric:
-        out = out.withColumn(f"__{c}_log", F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))))
-    if label:
-        out = out.withColumn("__label", F.col(label).cast("double"))
-    return out
-
-
-def score_text(model, df: DataFrame, text: str, numeric: list[str]) -> DataFrame:
-    p = model.transform(prepare_text_rows(df, text, numeric))
-    return positive_probability(p)
-
-
+    shared_dir(docs.sparkSession)
+    named = [F.array(F.struct(F.lit(c).alias("kind"), F.coalesce(F.col(c).cast("string"), F.lit("")).alias("term"))) for c in categories]
+    words = F.transform(terms(F.coalesce(F.col(text), F.lit(""))), lambda t: F.struct(F.lit("").alias("kind"), t.alias("term")))
+    tf = docs.select(key, F.col(label).alias("y"), F.explode(F.concat(words, *named)).alias("t")).groupBy(key, "y", "t.kind", "t.term") \
+        .agg(F.count("*").alias("tf")).checkpoint()
+    n = scalar_row(docs.agg(F.count(label).alias("n")))["n"]
+    df = tf.filter("y is not null").groupBy("kind", "term").agg(F.count("*").alias("df"))
+    idf = F.when(F.col("kind") == "", F.log((1.0 + n) / (F.col("df") + 1)) + 1).otherwise(1.0)
+    own = Window.partitionBy(key, F.col("kind") == "")
+    weighted = tf.join(df, ["kind", "term"]).withColumn("w", F.col("tf") * idf).withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w") * F.col("w")).over(own))) \
+        .withColumn("doc", F.sum("w").over(own)).select(key, "y", "kind", "term", "w", "doc").checkpoint()
+
+    side = lambda y: F.sum(F.when(F.col("y") == y, F.col("w")).otherwise(0.0))
+    sums = weighted.filter("y is not null").groupBy("kind", "term").agg(side(1).alias("s1"), side(0).alias("s0"))
+    totals = {r.words: r for r in sums.groupBy((F.col("kind") == "").alias("words")).agg(
+        F.sum("s1").alias("t1"), F.sum("s0").alias("t0"), F.count("*").alias("v")).collect()}
+
+    def share(y: int) -> Column:
+        mine = F.when(F.col("y") == y, 1.0).otherwise(0.0)
+        of = lambda name: F.when(F.col("kind") == "", float(totals[True][name]) if True in totals else 0.0).otherwise(float(totals[False][name]) if False in totals else 0.0)
+        left = F.greatest(F.col(f"s{y}") - mine * F.col("w"), F.lit(0.0))
+        return F.log((left + smoothing) / (F.greatest(of(f"t{y}") - mine * F.col("doc"), F.lit(0.0)) + smoothing * of("v")))
+
+    told = F.col("w") * (share(1) - share(0))
+    found = weighted.join(sums, ["kind", "term"]).groupBy(key).agg(
+        F.sum(F.when(F.col("kind") == "", told).otherwise(0.0)).alias("from_terms"), F.sum(F.when(F.col("kind") != "", told).otherwise(0.0)).alias("from_categories"))
+    return docs.select(key).join(found, key, "left").fillna(0.0, ["from_terms", "from_categories"])
+
+
+def classify_texts(docs: DataFrame, key: str, text: str, label: str, categories: list[str], numeric: list[str]) -> DataFrame:
+    """``key`` and ``score`` in [0, 1] of every row with a null ``label``, learned from the others.
+
+    A logistic model weighs what terms and categories tell (see ``term_evidence``)
+    and the logarithm of ``numeric`` columns. ``key`` must be unique.
+    """
+    logs = {f"log_{c}": F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) for c in numeric}
+    rows = docs.select(key, label, *(x.alias(c) for c, x in logs.items())).join(term_evidence(docs, key, text, label, categories), key).checkpoint()
+    model = fit(rows.filter(F.col(label).isNotNull()), label, ["from_terms", "from_categories", *logs], [], "logistic", task="classification")
+    return model.score(rows.filter(F.col(label).isNull())).select(key, "score")

@@ -21,6 +21,6 @@ def text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").filter(F.col("toxic").isNotNull()).select("doc_id", "toxic")
     d = docs.join(labels, "doc_id")
     is_test = F.pmod(F.col("doc_id"), F.lit(5)) == 0
-    model = text.fit_text_classifier(d.filter(~is_test), "text", "toxic", ["lang", "source"], ["n_chars"])
-    scored = text.score_text(model, d.filter(is_test), "text", ["n_chars"])
-    return scored.select("doc_id", F.col("toxic").cast("int").alias("label"), "score")
+    hidden = d.withColumn("known", F.when(~is_test, F.col("toxic")))
+    scored = text.classify_texts(hidden, "doc_id", "text", "known", ["lang", "source"], ["n_chars"])
+    return scored.join(labels, "doc_id").select("doc_id", F.col("toxic").cast("int").alias("label"), "score")

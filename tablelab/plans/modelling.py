@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.operators import features, models, splits, timeseries
+from tablelab.operators import features, metrics, models, splits, timeseries
 from tablelab.session import new_folder
 from tablelab.sources.feed import read_current_orders
 from tablelab.sources.ledger import log_event
@@ -29,12 +29,15 @@ EXCLUDED = ["snapshot_id", "account_id", "snapshot_at", "winback_offer", "churne
 NUMERIC = ["orders_90d", "spend_90d", "avg_basket", "days_since_last_order", "distinct_skus", "tenure_days",
            "support_tickets", "discount_share", "price_list"]
 CATEGORICAL = ["segment", "channel_mix", "region"]
+# Smallest shares of the training rows that a leaf of the churn tree may hold.
+LEAF_SHARES = [0.001, 0.003, 0.01]
 SPEND_NUMERIC = ["orders_90d", "spend_90d", "avg_basket", "days_since_last_order", "distinct_skus", "tenure_days",
                  "support_tickets", "discount_share"]
 
 
 def _split(spark, data_dir, label):
-    d = read_table(spark, data_dir, "account_snapshots").filter(F.col(label).isNotNull())
+    known = F.col(label).isNotNull() & ~F.isnan(F.col(label).cast("double"))
+    d = read_table(spark, data_dir, "account_snapshots").filter(known)
     is_train = F.col("snapshot_at") < utc_ts(TRAIN_END)
     return d.filter(is_train), d.filter(~is_train)
 
@@ -57,8 +60,21 @@ def baseline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A depth-5 decision tree for churn."""
-    return _classify(spark, data_dir, "tree", maxDepth=5)
+    """A decision tree of at most five levels for churn.
+
+    How large its leaves must be is chosen on the latest training month, with a tree fitted on the months before.
+    """
+    train, test = _split(spark, data_dir, CHURN)
+    last = F.trunc(utc_date("snapshot_at"), "month") == F.lit(train.agg(F.max(F.trunc(utc_date("snapshot_at"), "month"))).first()[0])
+    early, late = train.filter(~last), train.filter(last)
+    prep, scores = models.fit_prep(train, NUMERIC, CATEGORICAL, scale=False), None
+    fit = lambda rows, share: models.fit(rows, CHURN, NUMERIC, CATEGORICAL, "tree", task="classification", prep=prep,
+                                         maxDepth=5, maxBins=128, leaf_share=share)
+    for share in LEAF_SHARES:
+        found = fit(early, share).score(late).select(F.lit(share).alias("share"), F.col(CHURN).alias("label"), "score")
+        scores = found if scores is None else scores.unionByName(found)
+    best = metrics.rank_metrics(scores, ["share"]).orderBy(F.desc_nulls_last("roc_auc"), "share").first()
+    return fit(train, best.share if best else LEAF_SHARES[0]).score(test).select(KEY, F.col(CHURN).alias("label"), "score")
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +98,15 @@ def fit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gradient-boosted trees (squared loss) of next-month spend with coded categories."""
-    return _regress(spark, data_dir, "boosted", categorical=CATEGORICAL, maxIter=50, maxDepth=4, minInstancesPerNode=50)
+    """Gradient-boosted trees (squared loss) of next-month spend with coded categories.
+
+    Training spends count up to their 0.99 quantile: a single one a thousand times the usual would bend every tree.
+    """
+    train, test = _split(spark, data_dir, SPEND)
+    most = features.column_quantiles(train, [SPEND], {"most": 0.99}).get((SPEND, "most"))
+    limited = train.withColumn(SPEND, F.least(F.col(SPEND), F.lit(most)))
+    fitted = models.fit(limited, SPEND, SPEND_NUMERIC, CATEGORICAL, "boosted", task="regression", maxIter=50, maxDepth=4, minInstancesPerNode=50)
+    return fitted.score(test).select(KEY, F.col(SPEND).alias("label"), "prediction")
 
 
 def log_target_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -288,7 +288,7 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features whose mutual information with churn beats the 90th percentile under 20 shuffles."""
-    return eda.null_importance(_labelled(spark, data_dir), KEY, MI_NUMERIC, MI_CATEGORICAL, TARGET, 20, 3)
+    return eda.null_importance(_labelled(spark, data_dir), MI_NUMERIC, MI_CATEGORICAL, TARGET, 20, 3)
 
 
 def crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
