@@ -41,9 +41,9 @@ def fixed_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def candidates(text: str, known: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
-    """Strings of 12 or more credential characters, with letters and digits, that no fixed span touches."""
+    """Strings of 12 or more credential characters, with letters and digits, that no fixed span covers whole."""
     return [("format", *m.span(), m[0]) for m in _CANDIDATE.finditer(text)
-            if _MIXED(m[0]) and not any(s[1] < m.end() and m.start() < s[2] for s in known)]
+            if _MIXED(m[0]) and not any(s[1] <= m.start() and m.end() <= s[2] for s in known)]
 
 
 class FormatAutomaton:

@@ -209,6 +209,12 @@ def test_words_repeated_in_a_row_are_unusual(spark):
     assert len(kept & {i for i, _ in good}) >= 285 and not kept & {i for i, _ in stuck}
 
 
+def test_strings_around_a_fixed_match_are_candidates():
+    hexed = "0123456789abcdef" * 2  # made up for the test
+    text = f"SK{hexed}Xy token={hexed} {hexed}"
+    assert [c[1:3] for c in secrets.candidates(text, secrets.fixed_spans(text))] == [(0, 36)]
+
+
 def test_secret_formats_are_learned(spark):
     rng = random.Random(7)
     made_up = lambda n: "".join(rng.choice("0123456789ABCDEF") for _ in range(n))  # credentials made up for this test
