@@ -11,7 +11,7 @@ are settled without comparing all their members.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from tablelab.llm.words import Words, blocks, distinct, mix, ngrams, words_of
 from tablelab.sources.tables import read_table
 
 BITS = 20
+ITEM_BITS = np.uint64(36)
 
 
 def line_numbers(w: Words) -> np.ndarray:
@@ -52,89 +53,142 @@ def line_ngrams(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray, np.
     return token, line[at], text, in_text, item
 
 
-def shared_tokens(prefixes: DataFrame) -> np.ndarray:
-    """A bit table of fixed size with the leading bits of each ``token`` that at least two items have."""
-    return bit_table(prefixes.groupBy("token").agg(F.min("item").alias("low"), F.max("item").alias("high")).filter("low < high"))
+def _ends(pairs: np.ndarray) -> np.ndarray:
+    """Of sorted (token, item) pairs, the first and last of each token: they differ when two items have the token."""
+    if not len(pairs):
+        return pairs
+    new = pairs[1:] >> ITEM_BITS != pairs[:-1] >> ITEM_BITS
+    return np.unique(pairs[np.concatenate(([True], new)) | np.concatenate((new, [True]))])
 
 
-def _lists(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(tokens.view(np.int64)))
+def shared_tokens(docs: DataFrame, prefixes: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], ngrams_in_all: int) -> np.ndarray:
+    """A bit table of fixed size with the leading bits of each token that ``prefixes`` finds in at least two items.
+
+    Tokens are split by their leading bits into parts of at most about four
+    million n-grams. Within its part, a pair is one number: 28 more bits of
+    the token, which few other tokens of the part share, and 36 of the item.
+    Blocks and tasks send at most two pairs for each token, however many items have it.
+    """
+    part_bits = max(6, (ngrams_in_all >> 22).bit_length())
+    packed = pa.schema([("part", pa.int64()), ("pairs", pa.binary())])
+    shared = pa.schema([("token", pa.int64())])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in blocks(utf8(batch.column(0))):
+                token, item = prefixes(texts)
+                part = (token >> np.uint64(64 - part_bits)).astype(np.int64)
+                pairs = (token << np.uint64(part_bits)) >> ITEM_BITS << ITEM_BITS | item >> np.uint64(64 - int(ITEM_BITS))
+                order = np.argsort(part, kind="stable")
+                present, first = np.unique(part[order], return_index=True)
+                yield batch_of(packed, present, [_ends(np.sort(p)).tobytes() for p in np.split(pairs[order], first[1:])][:len(present)])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def of_part(part: int, held: np.ndarray) -> pa.RecordBatch:
+            token = held >> ITEM_BITS
+            twice = token[1:][token[1:] == token[:-1]]
+            token = np.uint64(part) << np.uint64(64 - part_bits) | twice << ITEM_BITS >> np.uint64(part_bits)
+            return batch_of(shared, token.view(np.int64))
+
+        current, held = None, np.zeros(0, np.uint64)
+        for batch in batches:
+            parts = batch.column(0).to_numpy()
+            for part in np.unique(parts):
+                if part != current and current is not None:
+                    yield of_part(current, held)
+                    held = held[:0]
+                rows = batch.column(1).filter(pa.array(parts == part)).to_pylist()
+                current, held = part, _ends(np.sort(np.concatenate((held, np.frombuffer(b"".join(rows), np.uint64)))))
+        if current is not None:
+            yield of_part(current, held)
+
+    parts = docs.select("text").mapInArrow(pack, "part long, pairs binary").repartition("part").sortWithinPartitions("part")
+    return bit_table(parts.mapInArrow(merge, "token long"))
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values))
 
 
 def comparable_lines(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """Every line with words: where it stands, its ``item`` (equal lines have one) and ``size``.
+    """Every line with words: where it stands (``at``), its ``item`` (equal lines have one) and ``size``.
 
     Lines whose first tokens occur in other lines also carry their ``tokens``,
-    rare ones first. The texts are read three times: to count tokens, to find
-    the shared ones among the first, and to collect the lines.
+    rare ones first, and the ``places`` of those first tokens, from 1. The
+    texts are read three times: to count tokens, to find the shared ones among
+    the first, and to collect the lines.
     """
     sc = docs.sparkSession.sparkContext
-    counts = sc.broadcast(token_counts(docs, "text", lambda t: line_ngrams(t, k)[0], BITS))
+    total = token_counts(docs, "text", lambda t: line_ngrams(t, k)[0], BITS)
+    counts = sc.broadcast(np.minimum(total, 65535).astype(np.uint16))
 
     def ordered(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         token, line, text, number, item = line_ngrams(texts, k)
-        token, line = distinct(token, line, np.minimum(counts.value[bucket(token, BITS)], 65535))
+        token, line = distinct(token, line, counts.value[bucket(token, BITS)])
         sizes = np.bincount(line, minlength=len(item))
-        first = np.arange(len(token)) - (np.cumsum(sizes) - sizes)[line] < prefix_length(sizes, percent)[line]
-        return token, line, first, sizes, text, number, item
+        place = np.arange(1, len(token) + 1) - (np.cumsum(sizes) - sizes)[line]
+        return token, line, place, place <= prefix_length(sizes, percent)[line], sizes, text, number, item
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("token", pa.int64()), ("item", pa.int64())])
-        for batch in batches:
-            for _, texts in blocks(utf8(batch.column(0))):
-                token, line, first, *_, item = ordered(texts)
-                yield batch_of(schema, token[first].view(np.int64), item[line[first]].view(np.int64))
+    def prefixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        token, line, _, first, *_, item = ordered(texts)
+        return token[first], item[line[first]]
 
-    table = sc.broadcast(shared_tokens(docs.select("text").mapInArrow(prefixes, "token long, item long")))
+    table = sc.broadcast(shared_tokens(docs, prefixes, int(total.sum())))
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32()), ("item", pa.int64()),
-                        ("size", pa.int32()), ("tokens", pa.list_(pa.int64()))])
+                        ("size", pa.int32()), ("places", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int64()))])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in blocks(utf8(batch.column("text"))):
-                token, line, first, sizes, text, number, item = ordered(texts)
+                token, line, place, first, sizes, text, number, item = ordered(texts)
                 shared = first & in_table(table.value, token)
-                use = np.bincount(line[shared], minlength=len(item)) > 0
+                found = np.bincount(line[shared], minlength=len(item))
                 where = pa.array(text + start)
                 yield batch_of(schema, batch.column("row").take(where), batch.column("doc_id").take(where), number,
-                               item.view(np.int64), sizes, _lists(token[use[line]], np.where(use, sizes, 0)))
+                               item.view(np.int64), sizes, _lists(place[shared], found),
+                               _lists(token[found[line] > 0].view(np.int64), np.where(found > 0, sizes, 0)))
 
-    return docs.mapInArrow(collect, "row long, doc_id long, line int, item long, size int, tokens array<long>")
+    lines = docs.mapInArrow(collect, "row long, doc_id long, line int, item long, size int, places array<int>, tokens array<long>")
+    return lines.select(F.struct("doc_id", "row", "line").alias("at"), "item", "size", "places", "tokens")
 
 
 def matched_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """(``row``, ``lines``): the numbers of the lines to remove from each text; see ``dedup_lines``."""
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     lines = keep(comparable_lines(docs, k, percent), "lines")
-    at = F.struct("doc_id", "row", "line")
-    items = keep(lines.groupBy("item").agg(F.min(at).alias("at")), "items")
-    sets = lines.filter(F.size("tokens") > 0).join(items, "item").filter(at == F.col("at")).dropDuplicates(["item"])
-    sets = keep(sets.select("item", "at", "size", "tokens"), "line_sets")
-    first = F.expr(f"slice(tokens, 1, size - cast(ceil({percent} * size / 100) as int) + 1)")
-    postings = keep(shared_postings(sets.select("item", "at", "size", F.posexplode(first).alias("place", "token"))
-                                    .withColumn("place", F.col("place") + 1)), "postings")
+    first = lines.select("at", "item", "size", "tokens", F.explode("places").alias("place")) \
+        .select("at", "item", "size", "place", F.element_at("tokens", F.col("place")).alias("token"))
+    postings = keep(shared_postings(first.groupBy("token", "item", "size", "place").agg(F.min("at").alias("at"))), "postings")
 
     # every item against the earliest with the same token, then those still unmatched against all earlier ones
     hubs = postings.groupBy("token").agg(F.min(F.struct("at", "item", "size", "place")).alias("hub")).select("token", "hub.*")
-    pair = F.col("x.item").alias("later"), F.col("h.item").alias("earlier")
+    pair = F.struct("x.item", "x.at").alias("later"), F.struct("h.item", "h.at").alias("earlier")
     earlier = can_match("x", "h", percent) & (F.col("h.at") < F.col("x.at"))
     tried = keep(postings.alias("x").join(hubs.alias("h"), "token").filter(earlier).select(*pair).distinct(), "tried")
-    gone = keep(matching_items(tried, sets, percent), "matched")
+    gone = keep(matching_items(tried, lines, percent), "matched")
     waiting = postings.join(gone, "item", "left_anti")
     rest = waiting.alias("x").join(postings.alias("h"), (F.col("x.token") == F.col("h.token")) & earlier).select(*pair).distinct()
-    gone = gone.unionByName(matching_items(rest.join(tried, ["later", "earlier"], "left_anti"), sets, percent))
+    rest = keep(rest.join(tried, ["later", "earlier"], "left_anti"), "tried")
+    near = gone.unionByName(matching_items(rest, lines, percent)).select("at.row", "at.line")
 
-    copies = lines.drop("tokens").join(items, "item").filter(at != F.col("at")).select("row", "line")
-    near = items.join(gone, "item", "left_semi").select("at.row", "at.line")
+    repeated = lines.groupBy("item").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    copies = lines.select("item", "at").join(keep(repeated.select("item", "first"), "repeated"), "item") \
+        .filter("at != first").select("at.row", "at.line")
     return copies.unionByName(near).groupBy("row").agg(F.collect_set("line").alias("lines"))
 
 
-def matching_items(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct ``later`` items, as ``item``, that are similar to their ``earlier`` partner in at least one pair."""
-    both = pairs.join(sets.select(F.col("item").alias("later"), F.col("tokens").alias("x")), "later") \
-        .join(sets.select(F.col("item").alias("earlier"), F.col("tokens").alias("h")), "earlier")
+def matching_items(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """(``item``, ``at``) of the distinct ``later`` items that are similar to their ``earlier`` partner in at least one pair.
+
+    Tokens are taken from ``lines``, at the places that the pairs name, and only for these.
+    """
+    wanted = keep(pairs.select(F.explode(F.array("later", "earlier")).alias("w")).select("w.*").distinct(), "compared")
+    sets = lines.select("item", "at", "tokens").join(wanted, ["item", "at"]).dropDuplicates(["item"])
+    sets = keep(sets.select("item", "tokens"), "line_sets")
+    both = pairs.join(sets.select(F.col("item").alias("later_item"), F.col("tokens").alias("x")), F.col("later.item") == F.col("later_item")) \
+        .join(sets.select(F.col("item").alias("earlier_item"), F.col("tokens").alias("h")), F.col("earlier.item") == F.col("earlier_item"))
     shared = F.size(F.array_intersect("x", "h"))
-    return both.filter(100 * shared >= percent * (F.size("x") + F.size("h") - shared)).select(F.col("later").alias("item")).distinct()
+    return both.filter(100 * shared >= percent * (F.size("x") + F.size("h") - shared)).select("later.*").distinct()
 
 
 def dedup_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -146,7 +200,7 @@ def dedup_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     becomes empty. Null ids come first. Repeated rows with equal id and text
     are one row here: all keep the same lines. Other columns are untouched.
     """
-    gone = matched_lines(docs, k, percent).toDF("__row", "__lines")
+    gone = keep(matched_lines(docs, k, percent), "removed_lines").toDF("__row", "__lines")
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("__lines", i)), "\n")
     found = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(gone, "__row", "left")
