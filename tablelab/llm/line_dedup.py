@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm.rarity import bit_table, bucket, in_table, token_counts
-from tablelab.llm.set_join import can_match, prefix_length, shared_postings
+from tablelab.llm.rarity import bit_table, bucket, in_table, table_bits, token_counts
+from tablelab.llm.set_join import can_match, prefix_length
 from tablelab.llm.tables import batch_of, keep, utf8
 from tablelab.llm.words import Words, blocks, distinct, mix, ngrams, words_of
 from tablelab.sources.tables import read_table
@@ -62,7 +62,7 @@ def _ends(pairs: np.ndarray) -> np.ndarray:
 
 
 def shared_tokens(docs: DataFrame, prefixes: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], ngrams_in_all: int) -> np.ndarray:
-    """A bit table of fixed size with the leading bits of each token that ``prefixes`` finds in at least two items.
+    """A bit table with the leading bits of each token that ``prefixes`` finds in at least two items.
 
     Tokens are split by their leading bits into parts of at most about four
     million n-grams. Within its part, a pair is one number: 28 more bits of
@@ -103,7 +103,7 @@ def shared_tokens(docs: DataFrame, prefixes: Callable[[list[bytes]], tuple[np.nd
             yield of_part(current, held)
 
     parts = docs.select("text").mapInArrow(pack, "part long, pairs binary").repartition("part").sortWithinPartitions("part")
-    return bit_table(parts.mapInArrow(merge, "token long"))
+    return bit_table(parts.mapInArrow(merge, "token long"), table_bits(ngrams_in_all))
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -158,7 +158,7 @@ def matched_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     lines = keep(comparable_lines(docs, k, percent), "lines")
     first = lines.select("at", "item", "size", "tokens", F.explode("places").alias("place")) \
         .select("at", "item", "size", "place", F.element_at("tokens", F.col("place")).alias("token"))
-    postings = keep(shared_postings(first.groupBy("token", "item", "size", "place").agg(F.min("at").alias("at"))), "postings")
+    postings = keep(first.groupBy("token", "item", "size", "place").agg(F.min("at").alias("at")), "postings")
 
     # every item against the earliest with the same token, then those still unmatched against all earlier ones
     hubs = postings.groupBy("token").agg(F.min(F.struct("at", "item", "size", "place")).alias("hub")).select("token", "hub.*")
@@ -180,10 +180,18 @@ def matched_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
 def matching_items(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """(``item``, ``at``) of the distinct ``later`` items that are similar to their ``earlier`` partner in at least one pair.
 
-    Tokens are taken from ``lines``, at the places that the pairs name, and only for these.
+    Tokens are taken from ``lines``, at the places that the pairs name, and only for these: a bit table of the
+    compared items drops most other lines before the join, so that their tokens are not shuffled.
     """
     wanted = keep(pairs.select(F.explode(F.array("later", "earlier")).alias("w")).select("w.*").distinct(), "compared")
-    sets = lines.select("item", "at", "tokens").join(wanted, ["item", "at"]).dropDuplicates(["item"])
+    table = lines.sparkSession.sparkContext.broadcast(bit_table(wanted.select(F.col("item").alias("token"))))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_table(table.value, batch.column("item").to_numpy().view(np.uint64))))
+
+    found = lines.select("item", "at", "tokens")
+    sets = found.mapInArrow(compared, found.schema).join(wanted, ["item", "at"]).dropDuplicates(["item"])
     sets = keep(sets.select("item", "tokens"), "line_sets")
     both = pairs.join(sets.select(F.col("item").alias("later_item"), F.col("tokens").alias("x")), F.col("later.item") == F.col("later_item")) \
         .join(sets.select(F.col("item").alias("earlier_item"), F.col("tokens").alias("h")), F.col("earlier.item") == F.col("earlier_item"))

@@ -61,18 +61,23 @@ def token_counts(docs: DataFrame, text: str, tokens: Callable[[list[bytes]], np.
     return total.reshape(-1)
 
 
-def bit_table(tokens: DataFrame) -> np.ndarray:
-    """A bit table of fixed size with the leading bits of each ``token``; see ``in_table``."""
-    slot = F.shiftrightunsigned("token", 64 - TABLE_BITS)
-    bits = tokens.groupBy(F.shiftright(slot, 3).alias("byte")) \
-        .agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(token, {64 - TABLE_BITS}) % 8 as int))")).alias("bits"))
-    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    for part in bits.toArrow().to_batches():
-        table[part.column(0).to_numpy()] = part.column(1).to_numpy()
+def table_bits(tokens: int) -> int:
+    """Size of a bit table in which few other tokens look present, when up to a few percent of ``tokens`` are entered: 8 to 128 MB."""
+    return min(max(TABLE_BITS, int(tokens).bit_length() - 1), 30)
+
+
+def bit_table(tokens: DataFrame, bits: int = TABLE_BITS) -> np.ndarray:
+    """A table of ``2**bits`` bits with the leading bits of each ``token``; see ``in_table``."""
+    slot = F.shiftrightunsigned("token", 64 - bits)
+    entered = tokens.groupBy(F.shiftright(slot, 3).cast("int").alias("byte")) \
+        .agg((F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(token, {64 - bits}) % 8 as int))")) - 128).cast("tinyint").alias("bits"))
+    table = np.zeros(1 << (bits - 3), np.uint8)
+    for part in entered.toArrow().to_batches():
+        table[part.column(0).to_numpy()] = part.column(1).to_numpy().astype(np.int16) + 128
     return table
 
 
 def in_table(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """True for every token of the table, and for the few others with the same leading bits."""
-    slot = bucket(tokens, TABLE_BITS)
+    slot = bucket(tokens, len(table).bit_length() + 2)
     return (table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
