@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablelab.sources.runlog import parse_lines
 from tablelab.sources.tables import SCHEMAS
+from tablelab.streaming.files import follow
 
 
 def run_state(log: DataFrame) -> DataFrame:
@@ -28,19 +29,7 @@ def run_state(log: DataFrame) -> DataFrame:
 def run_status_stream(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str = "*.parquet",
                       available_now: bool = True):
     """Run (or resume) the stream over the Parquet files of folder ``source`` matching ``glob``."""
-    log = (spark.readStream.schema(SCHEMAS["run_log"]).option("pathGlobFilter", glob)
-           .option("maxFilesPerTrigger", 1).parquet(source))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    writer = (run_state(log).writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return follow(spark, SCHEMAS["run_log"], run_state, source, out, checkpoint, glob, available_now)
 
 
 def read_run_status(spark: SparkSession, out: str) -> DataFrame:
