@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelab.operators.features import scalar_row
 from tablelab.operators.models import fit
-from tablelab.session import shared_dir
+from tablelab.session import new_folder, shared_dir
 
 # A term is a maximal run of Unicode letters and decimal digits.
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
@@ -22,17 +22,19 @@ def tfidf(docs: DataFrame, key: str, text: str) -> DataFrame:
     """L2-normalised tf * (ln((1 + N) / (1 + df)) + 1) per (document, term).
 
     N counts every document; documents without terms have no rows. Texts are
-    tokenised once: the (document, term, count) table is written to the shared
-    checkpoint folder and both document frequencies and weights read it.
+    dealt by document and tokenised once, so that counting their terms moves
+    no single terms. The (document, term, count) table is written to the shared
+    folder as Parquet, and both document frequencies and weights read it.
     Document frequencies are a hash aggregate with map-side combining, so
     frequent terms do not concentrate work; the norm is a window over one
     document's own terms, which are bounded by that document's length.
     """
     n_docs = scalar_row(docs.agg(F.count("*").alias("n")))["n"]
-    shared_dir(docs.sparkSession)
-    tf = (docs.select(key, F.explode(terms(F.col(text))).alias("term"))
-          .groupBy(key, "term").agg(F.count("*").alias("tf"))
-          .checkpoint(eager=True))
+    counts = (docs.select(key, text).repartition(key).select(key, F.explode(terms(F.col(text))).alias("term"))
+              .groupBy(key, "term").agg(F.count("*").alias("tf")))
+    folder = new_folder(docs.sparkSession, "term_counts")
+    counts.write.parquet(folder)
+    tf = docs.sparkSession.read.schema(counts.schema).parquet(folder)
     df = tf.groupBy("term").agg(F.count("*").alias("df"))
     w = tf.join(df, "term").withColumn(
         "__w", F.col("tf") * (F.log(F.lit(1.0 + n_docs) / (F.col("df") + 1)) + 1))
