@@ -194,7 +194,10 @@ def test_rule_statistics_and_forest(spark):
     kept = {r.doc_id for r in got if r.kept}
     assert len(kept & {i for i, _ in good}) >= 285 and not kept & {i for i, _ in junk}
     docs = documents(spark, texts)
-    assert quality.drop_low_quality(docs, labels).columns == docs.columns
+    kept = quality.drop_low_quality(docs, labels)
+    assert kept.columns == docs.columns and Counter(r.doc_id for r in kept.collect()) == Counter(r.doc_id for r in got if r.kept)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1  # each one is a Python process of its own in every task
     assert quality.drop_low_quality(docs, labels.limit(0)).count() == sum(not r.base_failed for r in got)
 
 
