@@ -23,7 +23,7 @@ def version_intervals(feed: DataFrame, key: str, arrived: str) -> DataFrame:
 
 
 def history_at(versions: DataFrame, moments: DataFrame, entity: str, moment: str, happened: str, arrived: str,
-               recent: str, totals: dict[str, Column], recents: dict[str, Column]) -> DataFrame:
+               recent: str, totals: dict[str, Column], recents: dict[str, Column], partitions: int | None = None) -> DataFrame:
     """Features of each distinct (``entity``, ``moment``) from what was known then.
 
     A version counts at a moment when it had arrived, was not yet replaced, and
@@ -35,6 +35,7 @@ def history_at(versions: DataFrame, moments: DataFrame, entity: str, moment: str
 
     A newest version counts from one moment on for good, so it is added once, at
     the first, and carried forward. Only replaced versions and recent events are listed for every moment.
+    Listing and counting them takes memory in proportion to a task's events; ``partitions`` deals these to so many tasks.
     """
     times = moments.select(entity, moment).distinct()
     own = times.groupBy(entity).agg(F.array_sort(F.collect_list(moment)).alias("__times"))
@@ -58,5 +59,8 @@ def history_at(versions: DataFrame, moments: DataFrame, entity: str, moment: str
     out = out.select(*at, *(F.col(f"__t_{n}").alias(n) for n in totals))
 
     since = F.col(happened) + F.expr(f"interval {recent}")
-    late = seen.withColumn("__end", since).withColumn(moment, F.explode(F.filter("__known", lambda t: t < F.col("__end"))))
+    late = seen.withColumn("__end", since).withColumn("__known", F.filter("__known", lambda t: t < F.col("__end"))).filter(F.size("__known") > 0)
+    if partitions:
+        late = late.repartition(partitions, entity, happened)  # by time too, as one entity may have most events
+    late = late.withColumn(moment, F.explode("__known"))
     return out.join(late.groupBy(*at).agg(*(a.alias(n) for n, a in recents.items())), at, "left")

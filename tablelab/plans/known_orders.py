@@ -9,6 +9,8 @@ from tablelab.functions.columns import nan_to_null, utc_date
 from tablelab.operators.asof import history_at, version_intervals
 from tablelab.sources.tables import read_table
 
+ROWS_PER_TASK = 250_000
+
 
 def snapshot_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order history of every snapshot's account, without anything that the feed delivered later.
@@ -18,11 +20,12 @@ def snapshot_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shots = read_table(spark, data_dir, "account_snapshots").select("snapshot_id", "account_id", "snapshot_at")
     feed = read_table(spark, data_dir, "account_orders").select("order_id", "account_id", "order_at", "ingested_at", "sku", "amount")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + feed.count() // ROWS_PER_TASK)
     found = history_at(
         version_intervals(feed, "order_id", "ingested_at"), shots, "account_id", "snapshot_at", "order_at", "ingested_at", "90 days",
         totals={"n_orders_total": F.count("*"), "last_order_at": F.max("order_at")},
         recents={"n_orders_90d": F.count("*"), "spend_90d": F.sum(nan_to_null("amount")),
-                 "n_skus_90d": F.count_distinct("sku"), "order_days_90d": F.count_distinct(utc_date("order_at"))})
+                 "n_skus_90d": F.count_distinct("sku"), "order_days_90d": F.count_distinct(utc_date("order_at"))}, partitions=tasks)
     age = F.unix_micros("snapshot_at") - F.unix_micros("last_order_at")
     count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
     return shots.join(found, ["account_id", "snapshot_at"], "left").select(

@@ -1,6 +1,7 @@
 """Order features as known at each snapshot, and what trials changed. All rows built here are made up."""
 
 import os
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -46,6 +47,14 @@ def test_corrections_count_from_their_arrival(spark, tmp_path):
     assert later == got  # nothing that arrives after a snapshot changes it
 
 
+def test_recent_events_go_to_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(known_orders, "ROWS_PER_TASK", 2)
+    got = features(spark, str(tmp_path), [(o, 7, -o, 1 - o, "abc"[o % 3], 1.0) for o in range(1, 21)])
+    assert got == {1: (20, 20, 20.0, 3, 20, 1), 2: (20, 20, 20.0, 3, 20, 61), 3: (0, 0, None, 0, 0, None)}
+    plan = known_orders.snapshot_order_features(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[account_id#\d+L, order_at#\d+\], 11", plan), plan
+
+
 def test_changes_against_the_latest_kept_trial(spark):
     rows = [(1, 0, True, "feasible", 0.5), (1, 1, True, "feasible", 0.4), (1, 2, True, "feasible", 0.7), (1, 3, False, "failed", 0.0),
             (1, 4, True, "feasible", None), (1, 5, True, "feasible", 0.7), (2, 0, False, "failed", 0.0), (2, 1, True, "feasible", 0.9)]
