@@ -35,6 +35,15 @@ def test_weights_match_numpy(spark, epsilon, penalty):
     assert np.allclose(fit_linear_svr(data, epsilon, penalty), descent(x, y, epsilon, penalty), atol=1e-5)
 
 
+@pytest.mark.parametrize("model", ["ridge", "tree", "svm", "poisson"])
+def test_counted_rows_fit_like_repeated_ones(spark, model):
+    counted = spark.createDataFrame([(float(i % 7), float(i % 5), i % 4 + i % 7, 1 + i % 3) for i in range(35)], "x double, z double, y long, n long")
+    repeated = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
+    scores = [[r.prediction for r in models.fit(rows, "y", ["x", "z"], [], model, task="regression", times=times).score(counted).orderBy("x", "z").collect()]
+              for rows, times in ((counted, "n"), (repeated, None))]
+    assert np.allclose(*scores, rtol=1e-6)
+
+
 @pytest.mark.parametrize("model, task", [("svm", "regression"), ("svm", "classification"), ("tree", "regression")])
 def test_loaded_model_scores_as_before(spark, tmp_path, model, task):
     rows = [(i, float(i % 7), "ab"[i % 2], float(i % 2 if task == "classification" else i % 7)) for i in range(60)] + [(60, None, None, 1.0)]
