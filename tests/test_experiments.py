@@ -2,6 +2,7 @@
 
 import os
 
+from tablelab.operators import metrics
 from tablelab.plans import experiments
 from tablelab.sources.tables import read_table
 
@@ -16,3 +17,12 @@ def test_missions_have_metrics_by_segment(spark, data_root):
     for r in parts:
         assert r.segment_column in columns[r.mission_id] and r.metrics.keys() <= overall[r.mission_id].metrics.keys()
         assert r.primary_metric_value == r.metrics[r.primary_metric]
+
+
+def test_search_ranks_all_candidates_in_one_pass(spark, small_dir, monkeypatch):
+    passes, rank = [], metrics.rank_metrics
+    monkeypatch.setattr(metrics, "rank_metrics", lambda preds, by: passes.append(by) or rank(preds, by))
+    rows = experiments.search_experiments(spark, small_dir).orderBy("iteration").collect()
+    assert len(passes) == 2 and len(rows) == 6  # the candidates together, then the winner
+    best = max(r.valid_roc_auc for r in rows)
+    assert [r.valid_roc_auc for r in rows if r.is_winner] == [best] and rows[-1].best_so_far == best
