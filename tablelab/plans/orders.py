@@ -16,6 +16,7 @@ from tablelab.functions.columns import epoch_seconds, nan_to_null, seeded_unit,
 from tablelab.operators import features, ranking, timeseries
 from tablelab.operators.features import scalar_row
 from tablelab.sources.feed import first_arrivals, read_current_orders
+from tablelab.session import new_folder
 from tablelab.sources.tables import read_table
 
 TRAIN_END = datetime(2022, 7, 1, tzinfo=timezone.utc)
@@ -258,14 +259,20 @@ def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tablelab.operators import models
     from tablelab.operators.errors import top_k
-    o = _interactions(spark, data_dir)
+    folder = new_folder(spark, "rerank")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    o = stored(_interactions(spark, data_dir), "orders")  # read many times below
     july = datetime(2022, 7, 1, tzinfo=timezone.utc)
     feats = ranking.CANDIDATE_FEATURES
     train = ranking.candidate_features(
         o, ranking.popular_recent_candidates(o, "account_id", "sku", "order_at", july),
         "account_id", "sku", "order_at", july)
     bought = ranking.purchased_in(o, "account_id", "sku", "order_at", july, AUGUST).withColumn("bought", F.lit(1))
-    train = train.join(bought, ["account_id", "sku"], "left").withColumn("bought", F.coalesce("bought", F.lit(0)))
+    train = stored(train.join(bought, ["account_id", "sku"], "left").select(*feats, F.coalesce("bought", F.lit(0)).alias("bought")), "train")
     fitted = models.fit(train, "bought", feats, [], "boosted", task="classification", maxIter=30, maxDepth=3)
     aug = ranking.candidate_features(
         o, ranking.popular_recent_candidates(o, "account_id", "sku", "order_at", AUGUST),

@@ -3,7 +3,7 @@
 import os
 
 from tablelab.operators import metrics
-from tablelab.plans import experiments
+from tablelab.plans import experiments, orders
 from tablelab.sources.tables import read_table
 
 
@@ -26,3 +26,9 @@ def test_search_ranks_all_candidates_in_one_pass(spark, small_dir, monkeypatch):
     assert len(passes) == 2 and len(rows) == 6  # the candidates together, then the winner
     best = max(r.valid_roc_auc for r in rows)
     assert [r.valid_roc_auc for r in rows if r.is_winner] == [best] and rows[-1].best_so_far == best
+
+
+def test_reranking_reads_the_feed_once(spark, small_dir):
+    found = orders.rerank_candidates(spark, small_dir)
+    assert found.count() == found.select("account_id", "sku").distinct().count() > 0
+    assert not any("account_orders" in f for f in found.inputFiles())  # later steps read the stored orders
