@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablelab.llm.rarity import bit_table, bucket, in_table, table_bits, token_counts
 from tablelab.llm.set_join import can_match, prefix_length
-from tablelab.llm.tables import batch_of, keep, utf8
+from tablelab.llm.tables import Steps, batch_of, keep, utf8
 from tablelab.llm.words import Words, blocks, distinct, mix, ngrams, words_of
 from tablelab.sources.tables import read_table
 
@@ -33,6 +33,12 @@ def line_numbers(w: Words) -> np.ndarray:
     return np.cumsum(w.data == 10)[w.start]
 
 
+def line_tokens(texts: list[bytes], k: int) -> np.ndarray:
+    """The n-grams of all lines, as in ``line_ngrams``, without what belongs to the lines."""
+    w = words_of(texts)
+    return ngrams(w.hash, line_numbers(w), k)[0]
+
+
 def line_ngrams(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct n-grams of the lines with words; a line of fewer than k words has its whole sequence as one.
 
@@ -58,7 +64,8 @@ def _ends(pairs: np.ndarray) -> np.ndarray:
     if not len(pairs):
         return pairs
     new = pairs[1:] >> ITEM_BITS != pairs[:-1] >> ITEM_BITS
-    return np.unique(pairs[np.concatenate(([True], new)) | np.concatenate((new, [True]))])
+    ends = pairs[np.concatenate(([True], new)) | np.concatenate((new, [True]))]
+    return ends[np.concatenate(([True], ends[1:] != ends[:-1]))]
 
 
 def shared_tokens(docs: DataFrame, prefixes: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], ngrams_in_all: int) -> np.ndarray:
@@ -77,7 +84,7 @@ def shared_tokens(docs: DataFrame, prefixes: Callable[[list[bytes]], tuple[np.nd
         for batch in batches:
             for _, texts in blocks(utf8(batch.column(0))):
                 token, item = prefixes(texts)
-                part = (token >> np.uint64(64 - part_bits)).astype(np.int64)
+                part = (token >> np.uint64(64 - part_bits)).astype(np.min_scalar_type((1 << part_bits) - 1))  # few bytes sort faster
                 pairs = (token << np.uint64(part_bits)) >> ITEM_BITS << ITEM_BITS | item >> np.uint64(64 - int(ITEM_BITS))
                 order = np.argsort(part, kind="stable")
                 present, first = np.unique(part[order], return_index=True)
@@ -106,20 +113,25 @@ def shared_tokens(docs: DataFrame, prefixes: Callable[[list[bytes]], tuple[np.nd
     return bit_table(parts.mapInArrow(merge, "token long"), table_bits(ngrams_in_all))
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values))
+def _offsets(sizes: np.ndarray) -> pa.Array:
+    return pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+
+
+def _packed(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The tokens of each line as one binary value, which Spark copies whole, not number by number."""
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, _offsets(8 * sizes).buffers()[1], pa.py_buffer(tokens.tobytes())])
 
 
 def comparable_lines(docs: DataFrame, k: int, percent: int) -> DataFrame:
     """Every line with words: where it stands (``at``), its ``item`` (equal lines have one) and ``size``.
 
-    Lines whose first tokens occur in other lines also carry their ``tokens``,
-    rare ones first, and the ``places`` of those first tokens, from 1. The
-    texts are read three times: to count tokens, to find the shared ones among
+    Lines whose first tokens occur in other lines also carry all their
+    ``tokens`` (8 bytes each), and in ``first`` those first tokens with their
+    places, rare ones first, from 1. The texts are read three times: to count tokens, to find the shared ones among
     the first, and to collect the lines.
     """
     sc = docs.sparkSession.sparkContext
-    total = token_counts(docs, "text", lambda t: line_ngrams(t, k)[0], BITS)
+    total = token_counts(docs, "text", lambda t: line_tokens(t, k), BITS)
     counts = sc.broadcast(np.minimum(total, 65535).astype(np.uint16))
 
     def ordered(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -134,8 +146,9 @@ def comparable_lines(docs: DataFrame, k: int, percent: int) -> DataFrame:
         return token[first], item[line[first]]
 
     table = sc.broadcast(shared_tokens(docs, prefixes, int(total.sum())))
+    posting = pa.struct([("place", pa.int32()), ("token", pa.int64())])
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32()), ("item", pa.int64()),
-                        ("size", pa.int32()), ("places", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int64()))])
+                        ("size", pa.int32()), ("first", pa.list_(posting)), ("tokens", pa.binary())])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,46 +157,48 @@ def comparable_lines(docs: DataFrame, k: int, percent: int) -> DataFrame:
                 shared = first & in_table(table.value, token)
                 found = np.bincount(line[shared], minlength=len(item))
                 where = pa.array(text + start)
+                postings = pa.StructArray.from_arrays([pa.array(place[shared], pa.int32()), pa.array(token[shared].view(np.int64))],
+                                                      fields=list(posting))
                 yield batch_of(schema, batch.column("row").take(where), batch.column("doc_id").take(where), number,
-                               item.view(np.int64), sizes, _lists(place[shared], found),
-                               _lists(token[found[line] > 0].view(np.int64), np.where(found > 0, sizes, 0)))
+                               item.view(np.int64), sizes, pa.ListArray.from_arrays(_offsets(found), postings),
+                               _packed(token[found[line] > 0], np.where(found > 0, sizes, 0)))
 
-    lines = docs.mapInArrow(collect, "row long, doc_id long, line int, item long, size int, places array<int>, tokens array<long>")
-    return lines.select(F.struct("doc_id", "row", "line").alias("at"), "item", "size", "places", "tokens")
+    lines = docs.mapInArrow(collect, "row long, doc_id long, line int, item long, size int, "
+                                     "first array<struct<place: int, token: long>>, tokens binary")
+    return lines.select(F.struct("doc_id", "row", "line").alias("at"), "item", "size", "first", "tokens")
 
 
-def matched_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+def matched_lines(docs: DataFrame, k: int, percent: int, steps: Steps) -> DataFrame:
     """(``row``, ``lines``): the numbers of the lines to remove from each text; see ``dedup_lines``."""
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    lines = keep(comparable_lines(docs, k, percent), "lines")
-    first = lines.select("at", "item", "size", "tokens", F.explode("places").alias("place")) \
-        .select("at", "item", "size", "place", F.element_at("tokens", F.col("place")).alias("token"))
-    postings = keep(first.groupBy("token", "item", "size", "place").agg(F.min("at").alias("at")), "postings")
+    lines = steps.keep(comparable_lines(docs, k, percent), "lines")
+    first = lines.select("at", "item", "size", F.inline("first"))
+    postings = steps.keep(first.groupBy("token", "item", "size", "place").agg(F.min("at").alias("at")), "postings")
 
     # every item against the earliest with the same token, then those still unmatched against all earlier ones
     hubs = postings.groupBy("token").agg(F.min(F.struct("at", "item", "size", "place")).alias("hub")).select("token", "hub.*")
     pair = F.struct("x.item", "x.at").alias("later"), F.struct("h.item", "h.at").alias("earlier")
     earlier = can_match("x", "h", percent) & (F.col("h.at") < F.col("x.at"))
-    tried = keep(postings.alias("x").join(hubs.alias("h"), "token").filter(earlier).select(*pair).distinct(), "tried")
-    gone = keep(matching_items(tried, lines, percent), "matched")
+    tried = steps.keep(postings.alias("x").join(hubs.alias("h"), "token").filter(earlier).select(*pair).distinct(), "tried")
+    gone = steps.keep(matching_items(tried, lines, percent, steps), "matched")
     waiting = postings.join(gone, "item", "left_anti")
     rest = waiting.alias("x").join(postings.alias("h"), (F.col("x.token") == F.col("h.token")) & earlier).select(*pair).distinct()
-    rest = keep(rest.join(tried, ["later", "earlier"], "left_anti"), "tried")
-    near = gone.unionByName(matching_items(rest, lines, percent)).select("at.row", "at.line")
+    rest = steps.keep(rest.join(tried, ["later", "earlier"], "left_anti"), "tried")
+    near = gone.unionByName(matching_items(rest, lines, percent, steps)).select("at.row", "at.line")
 
     repeated = lines.groupBy("item").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    copies = lines.select("item", "at").join(keep(repeated.select("item", "first"), "repeated"), "item") \
+    copies = lines.select("item", "at").join(steps.keep(repeated.select("item", "first"), "repeated"), "item") \
         .filter("at != first").select("at.row", "at.line")
     return copies.unionByName(near).groupBy("row").agg(F.collect_set("line").alias("lines"))
 
 
-def matching_items(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+def matching_items(pairs: DataFrame, lines: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """(``item``, ``at``) of the distinct ``later`` items that are similar to their ``earlier`` partner in at least one pair.
 
     Tokens are taken from ``lines``, at the places that the pairs name, and only for these: a bit table of the
     compared items drops most other lines before the join, so that their tokens are not shuffled.
     """
-    wanted = keep(pairs.select(F.explode(F.array("later", "earlier")).alias("w")).select("w.*").distinct(), "compared")
+    wanted = steps.keep(pairs.select(F.explode(F.array("later", "earlier")).alias("w")).select("w.*").distinct(), "compared")
     table = lines.sparkSession.sparkContext.broadcast(bit_table(wanted.select(F.col("item").alias("token"))))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,11 +207,22 @@ def matching_items(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFram
 
     found = lines.select("item", "at", "tokens")
     sets = found.mapInArrow(compared, found.schema).join(wanted, ["item", "at"]).dropDuplicates(["item"])
-    sets = keep(sets.select("item", "tokens"), "line_sets")
+    sets = steps.keep(sets.select("item", "tokens"), "line_sets")
     both = pairs.join(sets.select(F.col("item").alias("later_item"), F.col("tokens").alias("x")), F.col("later.item") == F.col("later_item")) \
         .join(sets.select(F.col("item").alias("earlier_item"), F.col("tokens").alias("h")), F.col("earlier.item") == F.col("earlier_item"))
-    shared = F.size(F.array_intersect("x", "h"))
-    return both.filter(100 * shared >= percent * (F.size("x") + F.size("h") - shared)).select("later.*").distinct()
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 1024):
+                part = batch.slice(i, 1024)
+                sets = [s for side in "xh" for s in part.column(side).to_pylist()]
+                sizes = np.fromiter(map(len, sets), np.int64, len(sets)) // 8
+                pair = np.repeat(np.tile(np.arange(part.num_rows), 2), sizes)
+                union = np.bincount(distinct(np.frombuffer(b"".join(sets), np.uint64), pair)[1], minlength=part.num_rows)
+                shared = sizes[:part.num_rows] + sizes[part.num_rows:] - union
+                yield part.select(["item", "at"]).filter(pa.array(100 * shared >= percent * union))
+
+    return both.select("later.*", "x", "h").mapInArrow(verify, lines.select("item", "at").schema).distinct()
 
 
 def dedup_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -208,7 +234,8 @@ def dedup_lines(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     becomes empty. Null ids come first. Repeated rows with equal id and text
     are one row here: all keep the same lines. Other columns are untouched.
     """
-    gone = keep(matched_lines(docs, k, percent), "removed_lines").toDF("__row", "__lines")
+    with Steps(docs.sparkSession) as steps:
+        gone = keep(matched_lines(docs, k, percent, steps), "removed_lines").toDF("__row", "__lines")
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("__lines", i)), "\n")
     found = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(gone, "__row", "left")

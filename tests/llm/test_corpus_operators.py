@@ -4,12 +4,16 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablelab.llm import line_dedup, ngram_join, packing, pieces, quality, secrets, unit_dedup
+from tablelab import session
+from tablelab.llm import line_dedup, ngram_join, packing, pieces, quality, secrets, tables, unit_dedup
 from tests.llm.rows import VOCABULARY, documents, odd_texts, sentence
 
 MODELS = os.environ.get("TOKENIZER_DIR", "")
@@ -103,6 +107,28 @@ def test_later_matches_of_lines_go(spark):
     assert result[50].text is None and result[51].text == "" and "row" in got.columns
 
 
+@pytest.mark.parametrize("remove, stays", [(line_dedup.dedup_lines, "removed_lines")])
+def test_only_the_result_stays_on_disk(spark, tmp_path, monkeypatch, remove, stays):
+    monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
+    cleanup = spark.conf.get(tables.SHUFFLE_CLEANUP)
+    result = remove(documents(spark, odd_texts()))
+    assert {f.parent.parent.name for f in tmp_path.rglob("*.parquet")} == {stays}
+    assert spark.conf.get(tables.SHUFFLE_CLEANUP) == cleanup and result.count() > 0
+
+
+def test_shuffle_files_go_with_their_query(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
+    local = Path(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0])
+    before = set(local.rglob("shuffle_*"))
+    with tables.Steps(spark) as steps:
+        counts = steps.keep(spark.range(1000).groupBy(F.col("id") % 7).count(), "counts")
+        assert counts.count() == 7
+        deadline = time.time() + 20  # executors delete the files a moment later
+        while (left := set(local.rglob("shuffle_*")) - before) and time.time() < deadline:
+            time.sleep(0.1)
+        assert not left
+
+
 def test_repeated_passages_go_and_offsets_hold(spark):
     rng = random.Random(4)
     passage = ". ".join(sentence(rng, 9).capitalize() for _ in range(7)) + "."
