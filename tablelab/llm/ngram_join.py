@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablelab.llm.rarity import bucket, token_counts
 from tablelab.llm.set_join import can_match, prefix_length, shared_postings, similar
-from tablelab.llm.tables import batch_of, keep, utf8
+from tablelab.llm.tables import Steps, batch_of, keep, utf8
 from tablelab.llm.words import blocks, distinct, mix, ngrams, words_of
 from tablelab.operators.families import connected_components
 from tablelab.sources.tables import read_table
@@ -75,7 +75,7 @@ def signatures(docs: DataFrame, k: int, percent: int) -> DataFrame:
     return keyed.mapInArrow(sign, SIGNATURE)
 
 
-def matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+def matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percent: int, steps: Steps) -> DataFrame:
     """The pairs (``a``, ``b``) of items whose sets share tokens under every order and are similar."""
     orders = [f"order{i}" for i in range(len(HASH_ORDERS))]
     for side in "ab":
@@ -83,7 +83,7 @@ def matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percent
                                        *(F.col(o).alias(f"{o}_{side}") for o in orders)), side)
     for o in orders:
         pairs = pairs.filter(F.arrays_overlap(f"{o}_a", f"{o}_b"))
-    pairs = keep(pairs.select("a", "b", "row_a", "row_b"), "pairs")
+    pairs = steps.keep(pairs.select("a", "b", "row_a", "row_b"), "pairs")
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("row").alias(f"row_{side}"), F.col("text").alias(f"text_{side}")), f"row_{side}")
@@ -103,20 +103,20 @@ def matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percent
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
-def linked_documents(docs: DataFrame, k: int, percent: int) -> DataFrame:
+def linked_documents(docs: DataFrame, k: int, percent: int, steps: Steps) -> DataFrame:
     """``row`` (hash of id and text), ``doc_id``, ``size`` and ``component`` of every document; null without words."""
-    signed = keep(signatures(docs, k, percent), "signatures")
+    signed = steps.keep(signatures(docs, k, percent), "signatures")
     one = signed.filter("size > 0").groupBy("item").agg(F.min("row").alias("row"))
-    sets = keep(signed.join(one.select("row"), "row").dropDuplicates(["row"]), "sets")
-    postings = keep(shared_postings(sets.select("item", "size", F.posexplode("prefix").alias("place", "token"))
+    sets = steps.keep(signed.join(one.select("row"), "row").dropDuplicates(["row"]), "sets")
+    postings = steps.keep(shared_postings(sets.select("item", "size", F.posexplode("prefix").alias("place", "token"))
                                     .withColumn("place", F.col("place") + 1)), "postings")
 
     hubs = postings.groupBy("token").agg(F.min(F.struct("place", "size", "item")).alias("hub")).select("token", "hub.*")
     pairs = postings.alias("x").join(hubs.alias("h"), "token") \
         .filter(can_match("x", "h", percent) & (F.col("x.item") != F.col("h.item")))
     near = F.least("x.item", "h.item").alias("a"), F.greatest("x.item", "h.item").alias("b")
-    tried = keep(pairs.select(*near).distinct(), "tried")
-    links = keep(matching(tried, sets, docs, k, percent), "links")
+    tried = steps.keep(pairs.select(*near).distinct(), "tried")
+    links = steps.keep(matching(tried, sets, docs, k, percent, steps), "links")
 
     # what is left to compare: sets of different classes that share a token and could match
     classes = connected_components(links, "a", "b")
@@ -124,14 +124,14 @@ def linked_documents(docs: DataFrame, k: int, percent: int) -> DataFrame:
         .withColumn("class", F.coalesce("class", "item"))
     profile = placed.groupBy("token", "place", "size").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     several = profile.groupBy("token").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
-    placed = keep(placed.join(several.select("token"), "token"), "placed")
+    placed = steps.keep(placed.join(several.select("token"), "token"), "placed")
     open_ = placed.alias("x").join(profile.alias("p"), (F.col("x.token") == F.col("p.token")) & can_match("x", "p", percent)
                                    & ((F.col("p.low") != F.col("x.class")) | (F.col("p.high") != F.col("x.class"))), "left_semi")
-    open_ = keep(open_, "open")
+    open_ = steps.keep(open_, "open")
     rest = open_.alias("x").join(open_.alias("h"), (F.col("x.token") == F.col("h.token")) & can_match("x", "h", percent)
                                  & (F.col("x.class") < F.col("h.class"))).select(*near).distinct()
-    more = matching(rest.join(tried, ["a", "b"], "left_anti"), sets, docs, k, percent)
-    classes = connected_components(keep(links.unionByName(more), "links"), "a", "b")
+    more = matching(rest.join(tried, ["a", "b"], "left_anti"), sets, docs, k, percent, steps)
+    classes = connected_components(steps.keep(links.unionByName(more), "links"), "a", "b")
 
     # texts with equal sets are one item only if they are equal; empty ones stay alone
     return signed.select("row", "doc_id", "item", "size").join(classes.withColumnRenamed("node", "item"), "item", "left") \
@@ -147,7 +147,8 @@ def near_duplicate_classes(docs: DataFrame, k: int = 5, percent: int = 80) -> Da
     alone. Repeated rows link like any other copies, and a class without any id
     has a null ``component_id``. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    found = linked_documents(docs, k, percent)
+    with Steps(docs.sparkSession) as steps:
+        found = keep(linked_documents(docs, k, percent, steps), "linked")
     smallest = found.filter("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(smallest, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
@@ -165,7 +166,8 @@ def drop_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
     The row with the smallest id stays (null ids last, then by a hash of id and
     text), whatever other rows share that id. Of rows repeated with equal id and text, any one stays.
     """
-    found = keep(linked_documents(docs.select("doc_id", "text"), k, percent).filter("size > 0"), "linked")
+    with Steps(docs.sparkSession) as steps:
+        found = keep(linked_documents(docs.select("doc_id", "text"), k, percent, steps).filter("size > 0"), "linked")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     kept = found.groupBy("component").agg(first.alias("first")).select(F.col("first.row").alias("__row"))
     times = found.groupBy(F.col("row").alias("__row")).agg(F.count("*").alias("__times"))

@@ -107,7 +107,7 @@ def test_later_matches_of_lines_go(spark):
     assert result[50].text is None and result[51].text == "" and "row" in got.columns
 
 
-@pytest.mark.parametrize("remove, stays", [(line_dedup.dedup_lines, "removed_lines")])
+@pytest.mark.parametrize("remove, stays", [(line_dedup.dedup_lines, "removed_lines"), (ngram_join.drop_near_duplicates, "linked")])
 def test_only_the_result_stays_on_disk(spark, tmp_path, monkeypatch, remove, stays):
     monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
     cleanup = spark.conf.get(tables.SHUFFLE_CLEANUP)
