@@ -105,9 +105,11 @@ def matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percent
 
 def linked_documents(docs: DataFrame, k: int, percent: int, steps: Steps) -> DataFrame:
     """``row`` (hash of id and text), ``doc_id``, ``size`` and ``component`` of every document; null without words."""
-    signed = steps.keep(signatures(docs, k, percent), "signatures")
-    one = signed.filter("size > 0").groupBy("item").agg(F.min("row").alias("row"))
-    sets = steps.keep(signed.join(one.select("row"), "row").dropDuplicates(["row"]), "sets")
+    with Steps(docs.sparkSession) as first:  # of texts that occur often, one signature is enough from here on
+        signed = first.keep(signatures(docs, k, percent), "signatures")
+        one = signed.filter("size > 0").groupBy("item").agg(F.min("row").alias("row"))
+        sets = steps.keep(signed.join(one.select("row"), "row").dropDuplicates(["row"]), "sets")
+        rows = steps.keep(signed.select("row", "doc_id", "item", "size"), "rows")
     postings = steps.keep(shared_postings(sets.select("item", "size", F.posexplode("prefix").alias("place", "token"))
                                     .withColumn("place", F.col("place") + 1)), "postings")
 
@@ -134,7 +136,7 @@ def linked_documents(docs: DataFrame, k: int, percent: int, steps: Steps) -> Dat
     classes = connected_components(steps.keep(links.unionByName(more), "links"), "a", "b")
 
     # texts with equal sets are one item only if they are equal; empty ones stay alone
-    return signed.select("row", "doc_id", "item", "size").join(classes.withColumnRenamed("node", "item"), "item", "left") \
+    return rows.join(classes.withColumnRenamed("node", "item"), "item", "left") \
         .select("row", "doc_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "item")).alias("component"))
 
 

@@ -116,6 +116,19 @@ def test_only_the_result_stays_on_disk(spark, tmp_path, monkeypatch, remove, sta
     assert spark.conf.get(tables.SHUFFLE_CLEANUP) == cleanup and result.count() > 0
 
 
+def test_signatures_go_before_texts_are_compared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
+    stored, compare = [], ngram_join.matching
+
+    def matching(*args):
+        stored.append({f.parent.parent.name for f in tmp_path.rglob("*.parquet")})
+        return compare(*args)
+
+    monkeypatch.setattr(ngram_join, "matching", matching)
+    ngram_join.drop_near_duplicates(documents(spark, odd_texts()))
+    assert len(stored) == 2 and all("sets" in names and "signatures" not in names for names in stored)
+
+
 def test_shuffle_files_go_with_their_query(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
     local = Path(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0])
