@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tablelab.llm.rarity import bit_table, bucket, in_table, table_bits, token_counts
 from tablelab.llm.set_join import can_match, prefix_length
 from tablelab.llm.tables import Steps, batch_of, keep, utf8
-from tablelab.llm.words import Words, blocks, distinct, mix, ngrams, words_of
+from tablelab.llm.words import Words, blocks, distinct, mix, ngrams, passed, words_of
 from tablelab.sources.tables import read_table
 
 BITS = 20
@@ -30,7 +30,7 @@ ITEM_BITS = np.uint64(36)
 
 def line_numbers(w: Words) -> np.ndarray:
     """For each word, the number of its line, counted over all texts; texts begin new lines."""
-    return np.cumsum(w.data == 10)[w.start]
+    return passed(np.flatnonzero(w.data == 10), w.start)
 
 
 def line_tokens(texts: list[bytes], k: int) -> np.ndarray:
@@ -55,7 +55,7 @@ def line_ngrams(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray, np.
     item = mix(np.add.reduceat(mix(w.hash + mix(within.astype(np.uint64))), first))
     token, at = ngrams(w.hash, line, k)
     text = w.text[first]
-    in_text = number[first] - np.cumsum(w.data == 10)[w.offset - 1][text]
+    in_text = number[first] - np.searchsorted(np.flatnonzero(w.data == 10), w.offset)[text]
     return token, line[at], text, in_text, item
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 BLOCK_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 16  # hashing takes 8 bytes for each of the text; these fit into a processor's cache
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ODD = 0x9E3779B97F4A7C15
@@ -64,14 +65,19 @@ class Words:
 
 def _segment(a: np.ndarray, letter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, starts and ends of the words in bytes that start and end with white space."""
-    space = _SPACE[a]
+    space = _SPACE.take(a, mode="clip")
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     start, end = edges[::2], edges[1::2]
     up, down = _scales(len(a))
-    sums = np.cumsum(letter[a] * up[:len(a)], dtype=np.uint64)
+    sums = np.cumsum(letter.take(a, mode="clip") * up[:len(a)], dtype=np.uint64)
     return mix((sums[end - 1] - sums[start - 1]) * down[start]), start, end
 
 
+def passed(marks: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each of the ascending ``start``, how many of the ascending ``marks`` are not after it."""
+    return np.repeat(np.arange(len(marks) + 1), np.diff(np.concatenate(([0], np.searchsorted(start, marks), [len(start)]))))
+
+
 def words_of(texts: list[bytes], lower: bool = True) -> Words:
     """Hash the words of the texts; long input is worked through in segments cut at white space."""
     data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
@@ -79,14 +85,14 @@ def words_of(texts: list[bytes], lower: bool = True) -> Words:
     offset = 1 + np.concatenate(([0], np.cumsum(sizes + 1)[:-1])) if len(texts) else np.zeros(0, np.int64)
     parts, low = [], 0
     while low < len(data) - 1:
-        high = min(low + BLOCK_BYTES, len(data) - 1)
+        high = min(low + SEGMENT_BYTES, len(data) - 1)
         while not _SPACE[data[high]]:
             high += 1
         h, s, e = _segment(data[low:high + 1], _LOWERED if lower else _LETTER)
         parts.append((h, s + low, e + low))
         low = high
     h, s, e = (np.concatenate(x) for x in zip(*parts))
-    return Words(h, np.searchsorted(offset, s, side="right") - 1, s, e, data, offset)
+    return Words(h, passed(offset, s) - 1, s, e, data, offset)
 
 
 def blocks(texts: Iterable[bytes]) -> Iterator[tuple[int, list[bytes]]]:
