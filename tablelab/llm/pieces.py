@@ -5,8 +5,9 @@ is in the vocabulary, the pair with the best score is merged first, the
 leftmost on ties, until none is left. The open pairs wait in an agenda ordered
 by score. Pieces hardly ever join punctuation with other characters, so every run of
 either is worked out once per task and remembered, and so is every word made of
-such runs. The sentencepiece library encodes the same batch, and each row tells
-whether both agree.
+such runs. New runs of equal length are merged side by side, as rows of an array.
+The sentencepiece library encodes the same batch, and each row tells whether both
+agree.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ import hashlib
 import heapq
 import os
 import re
+import sys
 import unicodedata
-from collections.abc import Callable
+from itertools import accumulate, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +32,51 @@ SPACE = "▁"
 RESULT = "n_tokens long, ids_sha256 string, decoded_sha256 string, agrees boolean"
 
 
-class Remembered(dict):
-    """Results of a function of a string; all are forgotten when there are more than ``limit``."""
+class PairTable:
+    """All pairs of symbols that can be merged, for merging many strings at once.
 
-    def __init__(self, work: Callable[[str], str], limit: int = 1_000_000):
-        self.work, self.limit = work, limit
+    A symbol is the id of its piece or, for a character that is no piece, its code point plus ``size``.
+    """
 
-    def __missing__(self, key: str) -> str:
-        if len(self) > self.limit:
-            self.clear()
-        found = self[key] = self.work(key)
-        return found
+    def __init__(self, ids: dict[str, int], cost: dict[str, float], size: int):
+        self.end = size + sys.maxunicode + 1  # stands after the last symbol of a string and is in no pair
+        self.of_character = np.arange(size, self.end)
+        for character in filter(lambda piece: len(piece) == 1, ids):
+            self.of_character[ord(character)] = ids[character]
+        symbols = {c: int(self.of_character[ord(c)]) for piece in ids for c in piece} | ids
+        found = sorted((self.key(symbols[a], symbols[b]), ids[piece], cost[piece]) for piece in ids
+                       for a, b in ((piece[:k], piece[k:]) for k in range(1, len(piece))) if a in symbols and b in symbols)
+        # the last row stands for all pairs that stay apart
+        self.keys, self.joined, self.costs = map(np.array, zip(*found, (self.key(self.end, self.end), -1, np.inf)))
+
+    def key(self, left, right):
+        return left * (self.end + 1) + right
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rows of these pairs in the table."""
+        keys = self.key(left, right)
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, at, len(self.keys) - 1)
+
+    def merge(self, strings: list[str]) -> list[list[int]]:
+        """The symbols of strings of one length when the best pair, the leftmost on ties, is merged until none is left."""
+        characters = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).reshape(len(strings), -1)
+        symbols = np.pad(self.of_character[characters], ((0, 0), (0, 1)), constant_values=self.end)
+        pairs = self.find(symbols, np.roll(symbols, -1, 1))  # each symbol with the next one
+        rows, merged = np.arange(len(strings)), [[]] * len(strings)
+        while len(rows):
+            at = self.costs[pairs].argmin(1)
+            best = pairs[np.arange(len(rows)), at]
+            more = best < len(self.keys) - 1
+            for row, left in zip(rows[~more].tolist(), symbols[~more, :-1].tolist()):
+                merged[row] = left
+            symbols, pairs, rows, at, best = (x[more] for x in (symbols, pairs, rows, at, best))
+            each, stay = np.arange(len(rows)), np.ones(symbols.shape, bool)
+            symbols[each, at], stay[each, at + 1] = self.joined[best], False
+            symbols, pairs = (x[stay].reshape(len(rows), x.shape[1] - 1) for x in (symbols, pairs))
+            for first in (at - 1, at):  # before the first symbol comes the end, which is in no pair
+                pairs[each, first] = self.find(symbols[each, first], symbols[each, first + 1])
+        return merged
 
 
 class MergeVocabulary:
@@ -56,18 +93,23 @@ class MergeVocabulary:
         self.cost = {piece: -self.library.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         marks = {c for piece in self.ids for c in piece if unicodedata.category(c)[0] not in "LMN"} - {SPACE, "\n"}
-        marks = re.escape("".join(sorted(marks)))
+        # one range is matched faster than single characters beyond U+FFFF
+        marks = re.escape("".join(sorted(c for c in marks if c <= "\uFFFF"))) + "\U00010000-\U0010FFFF"
         # a line break, or a run of marks or of other characters with the space marks before it
         self.parts = re.compile(rf"{SPACE}*[{marks}]+|{SPACE}*[^{SPACE}\n{marks}]+|{SPACE}+|\n").findall
         self.crossing = [piece for piece in self.ids if len(self.parts(piece)) > 1]
-        self.of_part = Remembered(lambda part: self.join(self.merge(part)))
-        self.of_word = Remembered(lambda word: self.of_parts(SPACE + word))
+        self.of_part: dict[str, str] = {}
+        self.of_word: dict[str, str] = {}
+        self.pairs = PairTable(self.ids, self.cost, len(numbers))
 
     def join(self, ids: list[int]) -> str:
         return ",".join(map(self.decimal.__getitem__, ids))
 
-    def of_parts(self, marked: str) -> str:
-        return ",".join(map(self.of_part.__getitem__, self.parts(marked)))
+    def of_parts(self, parts: list[str]) -> str:
+        for part in parts:
+            if part not in self.of_part:
+                self.of_part[part] = self.join(self.merge(part))
+        return ",".join([self.of_part[p] for p in parts])
 
     def merge(self, part: str) -> list[int]:
         symbols: list[str | None] = list(part)
@@ -92,16 +134,42 @@ class MergeVocabulary:
         return [i for s in symbols if s is not None
                 for i in ([self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()])]
 
-    def encode(self, text: str) -> str:
-        """The ids of a whole text, comma-joined."""
+    def named(self, symbols: list[int]) -> str:
+        """The ids of symbols as the pair table numbers them; a character that is no piece becomes its bytes."""
+        if max(symbols) < (size := len(self.decimal)):
+            return ",".join([self.decimal[s] for s in symbols])
+        return self.join([i for s in symbols for i in ([s] if s < size else [self.bytes[b] for b in chr(s - size).encode()])])
+
+    def learn(self, words: set[str], limit: int = 1_000_000) -> None:
+        """Remember the ids of these words. What was known before is forgotten when it is more than ``limit``."""
+        for known in (self.of_part, self.of_word):
+            if len(known) > limit:
+                known.clear()
+        new = [w for w in words if w not in self.of_word]
+        plain, mixed = [w for w in new if w.isalnum()], {w: self.parts(SPACE + w) for w in new if not w.isalnum()}
+        parts = {SPACE + w for w in plain}.union(*mixed.values())
+        for size, same in groupby(sorted((p for p in parts if p not in self.of_part), key=len), len):
+            same = list(same)
+            if size <= 32 <= len(same):  # arrays gain nothing for rare lengths, which are left to the agenda
+                self.of_part.update(zip(same, map(self.named, self.pairs.merge(same))))
+        self.of_word.update((w, self.of_parts([SPACE + w])) for w in plain)
+        self.of_word.update((w, self.of_parts(some)) for w, some in mixed.items())
+
+    def encode(self, texts: list[str]) -> list[str]:
+        """The ids of whole texts, comma-joined."""
+        words = [t.split(" ") for t in texts]
+        self.learn(set().union(*words))
+        return list(map(self.of_text, texts, words))
+
+    def of_text(self, text: str, words: list[str]) -> str:
         if not text:
             return ""
         marked = SPACE + text.replace(" ", SPACE)
         if any(piece in marked for piece in self.crossing):  # merges could then cross the parts
             return self.join(self.merge(marked))
         if SPACE * 2 in marked or SPACE in text or text[-1] == " ":  # a part can then begin with several spaces
-            return self.of_parts(marked)
-        return ",".join(map(self.of_word.__getitem__, text.split(" ")))
+            return self.of_parts(self.parts(marked))
+        return ",".join([self.of_word[w] for w in words])
 
 
 @functools.cache
@@ -118,13 +186,15 @@ def encode_texts(docs: DataFrame, text: str, model: str) -> DataFrame:
     @F.arrow_udf(RESULT)
     def encode(texts: pa.Array) -> pa.Array:
         known, out = vocabulary(model), []
-        for t in texts.to_pylist():
-            t = t or ""
-            theirs, ours = known.library.encode(t), known.encode(t)
-            agrees = ours == known.join(theirs)
-            ids = theirs if agrees else [int(i) for i in ours.split(",") if i]
-            out.append({"n_tokens": len(ids), "ids_sha256": hashlib.sha256(ours.encode()).hexdigest(), "agrees": agrees,
-                        "decoded_sha256": hashlib.sha256(known.library.decode(ids).encode()).hexdigest()})
+        texts = [t or "" for t in texts.to_pylist()]
+        for _, some in groupby(zip(texts, accumulate(map(len, texts))), lambda x: x[1] // 2_000_000):  # bounds the words in memory
+            some = [t for t, _ in some]
+            for t, ours in zip(some, known.encode(some)):
+                theirs = known.library.encode(t)
+                agrees = ours == known.join(theirs)
+                ids = theirs if agrees else [int(i) for i in ours.split(",") if i]
+                out.append({"n_tokens": len(ids), "ids_sha256": hashlib.sha256(ours.encode()).hexdigest(), "agrees": agrees,
+                            "decoded_sha256": hashlib.sha256(known.library.decode(ids).encode()).hexdigest()})
         return pa.array(out, pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
                                         ("decoded_sha256", pa.string()), ("agrees", pa.bool_())]))
 

@@ -209,6 +209,35 @@ def test_merging_agrees_with_the_library(spark):
     assert got == {(key, sha(",".join(map(str, e))), sha(library.decode(e)), len(e), True) for key, e in coded}
 
 
+def merged_one_by_one(string, cost):
+    symbols = list(string)
+    while any(a + b in cost for a, b in zip(symbols, symbols[1:])):
+        _, i = min((cost[a + b], i) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in cost)
+        symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+    return symbols
+
+
+def test_strings_merged_together_end_as_when_merged_alone():
+    rng = random.Random(12)
+    for _ in range(20):  # few letters, any order of costs and many ties; "d" and "é" are no pieces, but "d" is in some
+        pieces_ = sorted({"".join(rng.choices("abcd", k=rng.randint(2, 5))) for _ in range(60)} | set("abc"))
+        ids, cost = {p: i for i, p in enumerate(pieces_)}, {p: float(rng.randint(0, 15)) for p in pieces_}
+        table, size = pieces.PairTable(ids, cost, len(ids)), len(ids)
+        for length in (1, 2, 3, 9):
+            strings = ["".join(rng.choices("abcdé", [9, 9, 9, 9, 1], k=length)) for _ in range(50)]
+            assert table.merge(strings) == [[ids.get(s, size + ord(s[0])) for s in merged_one_by_one(x, cost)] for x in strings]
+
+
+def test_new_words_are_merged_together():
+    known, rng = pieces.MergeVocabulary(os.path.join(MODELS, "piece_bpe_32k.model")), random.Random(13)
+    words = ["".join(rng.choices("aeiounrstlé☃", [9] * 11 + [1], k=rng.randint(3, 12))) for _ in range(4000)]
+    texts = [" ".join(words[i:i + 100]) + ".\n" for i in range(0, 4000, 100)]
+    alone, merge = [], known.merge
+    known.merge = lambda part: alone.append(part) or merge(part)
+    assert known.encode(texts) == [known.join(known.library.encode(t)) for t in texts]
+    assert len(alone) < 100  # rare lengths and line breaks
+
+
 def brute_rules(text):
     words = WORD.findall(text or "")
     lines = [x for x in (text or "").split("\n") if WORD.search(x)]
