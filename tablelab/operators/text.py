text_tfidf: terms are counted in small tasks, without spilling

Symptom: text_tfidf spilled 4,249 MB to disk on 0.51 GB of documents (3 GB heap, 6 cores).
Evidence: Spark's event log shows the spill where terms are counted (1,963 MB, 838 MB held in one task), in the sort before the join with document frequencies (486 MB) and in the sort for the norms (1,800 MB). Tasks were sized by compressed text, which grows many times when split into terms.
Fix: The amount of text now sets the number of tasks. Counts are stored in order of their terms, so they pack more tightly, and the join holds the document frequencies instead of sorting all counts.
Effect: at 1 GB of input CPU 1630 -> 1458 s, shuffle 5.52 -> 5.14 GB, spill 3.68 -> 0.00 GB, read 2.75 -> 2.92 GB, longest task 55 -> 14 s, peak JVM execution memory of a task 2248 -> 169 MB; at 6 GB of input CPU 6527 -> 6443 s, shuffle 31.04 -> 31.40 GB, spill 0.49 -> 0.00 GB, read 17.11 -> 17.73 GB, longest task 42 -> 9 s, peak JVM execution memory of a task 1678 -> 606 MB; with hot keys, at 1 GB of input CPU 427 -> 438 s, shuffle 1.22 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.55 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 671 -> 168 MB.

@@ -11,6 +11,7 @@ from tablelab.session import new_folder, shared_dir
 
 # A term is a maximal run of Unicode letters and decimal digits.
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
+TEXT_BYTES_PER_TASK = 16_000_000
 
 
 def terms(text) -> Column:
@@ -28,15 +29,25 @@ def tfidf(docs: DataFrame, key: str, text: str) -> DataFrame:
     Document frequencies are a hash aggregate with map-side combining, so
     frequent terms do not concentrate work; the norm is a window over one
     document's own terms, which are bounded by that document's length.
+
+    Counting terms and taking norms hold every term of a task's documents, far
+    more than the shuffled texts, so the number of tasks follows the amount of
+    text. Counting takes four times the memory of the sort for the norms, hence
+    four times as many tasks: an exact multiple, so that the documents of one
+    counting task stay together later. The counts are stored in order of their
+    terms, which packs them and both later shuffles more tightly. The join by term
+    holds one row per term and does not sort the much longer table of counts.
     """
-    n_docs = scalar_row(docs.agg(F.count("*").alias("n")))["n"]
-    counts = (docs.select(key, text).repartition(key).select(key, F.explode(terms(F.col(text))).alias("term"))
-              .groupBy(key, "term").agg(F.count("*").alias("tf")))
+    size = scalar_row(docs.agg(F.count("*").alias("n"), F.sum(F.octet_length(text)).alias("text_bytes")))
+    n_docs = size["n"]
+    tasks = 1 + (size["text_bytes"] or 0) // TEXT_BYTES_PER_TASK
+    counts = (docs.select(key, text).repartition(4 * tasks, key).select(key, F.explode(terms(F.col(text))).alias("term"))
+              .groupBy(key, "term").agg(F.count("*").alias("tf")).sortWithinPartitions("term"))
     folder = new_folder(docs.sparkSession, "term_counts")
     counts.write.parquet(folder)
     tf = docs.sparkSession.read.schema(counts.schema).parquet(folder)
     df = tf.groupBy("term").agg(F.count("*").alias("df"))
-    w = tf.join(df, "term").withColumn(
+    w = tf.join(df.hint("shuffle_hash"), "term").repartition(tasks, key).withColumn(
         "__w", F.col("tf") * (F.log(F.lit(1.0 + n_docs) / (F.col("df") + 1)) + 1))
     norm = F.sqrt(F.sum(F.col("__w") * F.col("__w")).over(Window.partitionBy(key)))
     return w.select(key, "term", (F.col("__w") / norm).alias("weight"))
