@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from datetime import date, datetime, timezone
 
 import numpy as np
 import pandas as pd
@@ -157,3 +158,14 @@ def test_category_codes_agree_with_and_without_broadcast(spark, monkeypatch):
     # the rows meet the dictionary in a broadcast join, never shuffled by category value
     plan = broadcast_plan._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin [__raw_seg" in plan and "SortMergeJoin [__raw_seg" not in plan
+
+
+def test_panel_is_filled_without_shuffling_idle_days(spark):
+    at = lambda day: None if day is None else datetime(2022, 3, day, 12, tzinfo=timezone.utc)
+    events = [(1, 2, 5.0), (1, 2, float("nan")), (1, 4, 1.0), (1, 9, 7.0), (2, 5, None), (2, None, 3.0), (3, 6, 2.0), (4, None, 2.0), (None, 4, 2.0)]
+    rows = spark.createDataFrame([(e, at(day), x) for e, day, x in events], "entity long, at timestamp, amount double")
+    panel = timeseries.daily_panel(rows, "entity", "at", "amount", date(2022, 3, 5))
+    assert sorted(((r.entity or 0, r.day.day, r.n_orders, r.amount) for r in panel.collect())) == [
+        (0, 4, 0, 0.0), (0, 5, 0, 0.0), (1, 2, 2, 5.0), (1, 3, 0, 0.0), (1, 4, 1, 1.0), (1, 5, 0, 0.0), (2, 5, 1, 0.0)]
+    plan = timeseries.rolling_features(panel, "entity", "day", "n_orders", [7])._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 2
