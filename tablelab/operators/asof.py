@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 def version_intervals(feed: DataFrame, key: str, arrived: str) -> DataFrame:
     """Distinct versions of every record, with ``replaced_at``: when the next one arrived, null for the newest.
 
-    Rows with equal ``key`` and ``arrived`` are copies of one version.
+    Rows with equal ``key`` and ``arrived`` are copies of one version. They stand
+    next to each other in order of arrival, so the last one of them is found by the
+    same look at the next row that tells ``replaced_at``, with one shuffle for both.
     """
-    w = Window.partitionBy(key).orderBy(arrived)
-    return feed.dropDuplicates([key, arrived]).withColumn("replaced_at", F.lead(arrived).over(w))
+    following = F.lead(F.struct(arrived)).over(Window.partitionBy(key).orderBy(arrived))
+    is_copy = F.col("__next").isNotNull() & F.col("__next")[arrived].eqNullSafe(F.col(arrived))
+    return feed.withColumn("__next", following).filter(~is_copy).withColumn("replaced_at", F.col("__next")[arrived]).drop("__next")
 
 
 def history_at(versions: DataFrame, moments: DataFrame, entity: str, moment: str, happened: str, arrived: str,
@@ -44,10 +47,13 @@ def history_at(versions: DataFrame, moments: DataFrame, entity: str, moment: str
     seen = versions.filter(F.col(happened).isNotNull()).join(own, entity).withColumn("__known", known).filter(F.size("__known") > 0).drop("__times")
 
     at = [entity, moment]
-    lasting = seen.filter("replaced_at is null").withColumn(moment, F.get("__known", F.lit(0))).groupBy(*at).agg(*(a.alias(n) for n, a in totals.items()))
-    passing = seen.filter("replaced_at is not null").withColumn(moment, F.explode("__known")).groupBy(*at).agg(*(a.alias(f"__p_{n}") for n, a in totals.items()))
+    newest = F.col("replaced_at").isNull()
+    counted = seen.withColumn("__newest", newest).withColumn(moment, F.explode(F.when(newest, F.slice("__known", 1, 1)).otherwise(F.col("__known")))) \
+        .groupBy(*at, "__newest").agg(*(a.alias(n) for n, a in totals.items()))
+    of = lambda name, kind: F.max(F.when(kind, F.col(name)))
+    parts = counted.groupBy(*at).agg(*(of(n, F.col("__newest")).alias(n) for n in totals), *(of(n, ~F.col("__newest")).alias(f"__p_{n}") for n in totals))
     w = Window.partitionBy(entity).orderBy(moment).rowsBetween(Window.unboundedPreceding, 0)
-    out = times.join(lasting, at, "left").join(passing, at, "left")
+    out = times.join(parts, at, "left")
     for name in totals:
         if name.startswith(("n_", "sum_")):
             both = F.coalesce(F.sum(name).over(w), F.lit(0)) + F.coalesce(f"__p_{name}", F.lit(0))

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from tablelab.operators.asof import version_intervals
 from tablelab.operators.trials import explain_changes, reconcile_events
 from tablelab.plans import known_orders, trials
 from tablelab.sources.tables import SCHEMAS
@@ -55,6 +56,16 @@ def test_recent_events_go_to_tasks_of_a_bounded_size(spark, tmp_path, monkeypatc
     assert re.search(r"RepartitionByExpression \[account_id#\d+L, order_at#\d+\], 11", plan), plan
 
 
+def test_versions_are_found_with_one_shuffle(spark):
+    rows = [(1, 3, "b"), (1, 2, "a"), (1, 2, "a"), (1, 3, "b"), (2, 5, None), (2, None, "x"), (2, None, "x"), (3, None, "y"), (3, None, "y"),
+            (None, 1, "n"), (None, 4, "m"), (None, 1, "n")]
+    found = version_intervals(spark.createDataFrame(rows, "id long, seen long, text string"), "id", "seen")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found.columns == ["id", "seen", "text", "replaced_at"]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(1, 2, "a", 3), (1, 3, "b", None), (2, None, "x", 5), (2, 5, None, None), (3, None, "y", None), (None, 1, "n", 4), (None, 4, "m", None)], key=str)
+
+
 def test_changes_against_the_latest_kept_trial(spark):
     rows = [(1, 0, True, "feasible", 0.5), (1, 1, True, "feasible", 0.4), (1, 2, True, "feasible", 0.7), (1, 3, False, "failed", 0.0),
             (1, 4, True, "feasible", None), (1, 5, True, "feasible", 0.7), (2, 0, False, "failed", 0.0), (2, 1, True, "feasible", 0.9)]
