@@ -20,9 +20,9 @@ def version_intervals(feed: DataFrame, key: str, arrived: str) -> DataFrame:
     next to each other in order of arrival, so the last one of them is found by the
     same look at the next row that tells ``replaced_at``, with one shuffle for both.
     """
-    following = F.lead(F.struct(arrived)).over(Window.partitionBy(key).orderBy(arrived))
-    is_copy = F.col("__next").isNotNull() & F.col("__next")[arrived].eqNullSafe(F.col(arrived))
-    return feed.withColumn("__next", following).filter(~is_copy).withColumn("replaced_at", F.col("__next")[arrived]).drop("__next")
+    w = Window.partitionBy(key).orderBy(arrived)
+    is_copy = F.col("__more").isNotNull() & F.col("replaced_at").eqNullSafe(F.col(arrived))
+    return feed.withColumn("replaced_at", F.lead(arrived).over(w)).withColumn("__more", F.lead(F.lit(1)).over(w)).filter(~is_copy).drop("__more")
 
 
 def history_at(versions: DataFrame, moments: DataFrame, entity: str, moment: str, happened: str, arrived: str,
